@@ -4,7 +4,10 @@ Unique entries are first reduced to one row per folder (the folder's own
 directory entry and the files directly in it), then to one row per batch copy.
 Both steps are aggregations with map-side combining, so a batch or folder
 holding a large share of the files never lands whole in one task; only
-folder- and batch-level rows are shuffled after the first step.
+folder- and batch-level rows are shuffled after the first step.  Every
+per-copy table (details, folder sizes, developed location, invalid folders)
+is derived from that one folder-level table, so the entries are scanned and
+de-duplicated once per run.
 """
 
 from __future__ import annotations
@@ -16,8 +19,8 @@ from batchledger.functions.paths import base_name, below, first_part, parent, st
 from batchledger.functions.sidecar import format_type as sidecar_format
 from batchledger.functions.units import gib_or_zero
 from batchledger.rules import Rules
-from batchledger.session import broadcast_dimension
-from batchledger.sources.archive import lts_batch_folders
+from batchledger.functions.dates import batch_date_text, batch_state
+from batchledger.sources.archive import is_batch_name
 
 
 def _ends(name: Column, *suffixes: str) -> Column:
@@ -29,11 +32,17 @@ def _ends(name: Column, *suffixes: str) -> Column:
 
 def folder_stats(unique: DataFrame) -> DataFrame:
     """One row per (location, stage, folder): whether the folder is a directory
-    entry, and counts and bytes of the files directly in it by kind."""
+    entry, and counts and bytes of the files directly in it by kind.
+
+    A directory is keyed by its own path, a file by its parent folder.  A file
+    directly below the stage root is keyed by its own name, so every top-level
+    entry, file or directory, has a row of its own.
+    """
     is_file = ~F.col("is_dir")
     name = base_name("rel_path")
     size = F.coalesce(F.col("size_bytes"), F.lit(0))
-    folder = F.when(F.col("is_dir"), F.col("rel_path")).otherwise(parent("rel_path"))
+    top = ~F.col("rel_path").contains("/")
+    folder = F.when(F.col("is_dir") | top, F.col("rel_path")).otherwise(parent("rel_path"))
 
     def n(cond: Column) -> Column:
         return F.count_if(is_file & cond)
@@ -121,11 +130,35 @@ _ZERO_FILLED = (
 _FALSE_FILLED = ("has_subdir", "has_images_dir", "has_metadata_dir", "has_masks_dir")
 
 
-def archive_copies(unique: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Every valid batch folder (empty ones included) with its statistics."""
-    folders = lts_batch_folders(unique, rules)
-    stats = copy_stats(folder_stats(unique))
-    joined = folders.join(stats, ["location", "stage", "batch"], "left")
+def top_level(folders: DataFrame) -> DataFrame:
+    """(location, stage, name, is_dir) of every entry directly below a stage root."""
+    return folders.where(~F.col("folder").contains("/") & (F.col("folder") != "")).select(
+        "location", "stage", F.col("folder").alias("name"), F.col("dir_exists").alias("is_dir")
+    )
+
+
+def batch_folders(folders: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """(location, stage, batch, state, date) of valid batch folders, from the
+    folder-level table; same rows as ``sources.archive.lts_batch_folders``."""
+    return top_level(folders).where(F.col("is_dir") & is_batch_name("name", rules)).select(
+        "location", "stage", F.col("name").alias("batch"),
+        batch_state("name").alias("state"), batch_date_text("name").alias("date"),
+    )
+
+
+def invalid_dirs(folders: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """(location, stage, name) of top-level directories failing the batch rule."""
+    return top_level(folders).where(F.col("is_dir") & ~is_batch_name("name", rules)).select(
+        "location", "stage", "name"
+    )
+
+
+def archive_copies(folders: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Every valid batch folder (empty ones included) with its statistics,
+    from the folder-level table of :func:`folder_stats`."""
+    valid = batch_folders(folders, rules)
+    stats = copy_stats(folders.where(F.col("folder").contains("/") | F.col("dir_exists")))
+    joined = valid.join(stats, ["location", "stage", "batch"], "left")
     return joined.select(
         "location", "stage", "batch", "state", "date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _ZERO_FILLED],
@@ -134,7 +167,7 @@ def archive_copies(unique: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
-def folder_size(unique: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def folder_size(folders: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(location, stage, rel_path, size_gib) of every directory of every valid
     batch copy, the batch folder included: bytes of all files below it at any
     depth; 0 for an empty folder.
@@ -143,7 +176,7 @@ def folder_size(unique: DataFrame, rules: Rules = Rules()) -> DataFrame:
     so the work grows with the number of folders times their depth, never with
     pairs of folders.
     """
-    direct = folder_stats(unique).select("location", "stage", "folder", "b_files")
+    direct = folders.select("location", "stage", "folder", "b_files")
     parts = F.split(F.col("folder"), "/", -1)
     ancestors = F.transform(
         F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/")
@@ -154,8 +187,10 @@ def folder_size(unique: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .groupBy("location", "stage", "rel_path")
         .agg(F.sum("b_files").alias("bytes"))
     )
-    batches = lts_batch_folders(unique, rules).select("location", "stage", "batch")
-    dirs = unique.where(F.col("is_dir")).select("location", "stage", "rel_path", first_part("rel_path").alias("batch"))
+    batches = batch_folders(folders, rules).select("location", "stage", "batch")
+    dirs = folders.where(F.col("dir_exists")).select(
+        "location", "stage", F.col("folder").alias("rel_path"), first_part("folder").alias("batch")
+    )
     dirs = dirs.join(batches, ["location", "stage", "batch"], "left_semi")
     return dirs.join(recursive, ["location", "stage", "rel_path"], "left").select(
         "location", "stage", "rel_path", gib_or_zero(F.col("bytes")).alias("size_gib")
@@ -170,17 +205,17 @@ def upload_subfolder_size(copies: DataFrame) -> DataFrame:
     )
 
 
-def developed_location(unique: DataFrame, locations: DataFrame, copies: DataFrame) -> DataFrame:
+def developed_location(folders: DataFrame, locations: DataFrame, copies: DataFrame) -> DataFrame:
     """(path, batch, developed_lts_loc, IsPreprocessed) for each upload copy.
 
     ``developed_lts_loc`` is the mount of lowest rank holding a developed
     entry named like the batch, even an empty folder or a file; null if none.
     """
-    ranks = broadcast_dimension(locations.select("location", "location_rank"))
+    ranks = locations.select("location", "location_rank")
     dev = (
-        unique.where((F.col("stage") == "developed") & ~F.col("rel_path").contains("/"))
+        top_level(folders).where(F.col("stage") == "developed")
         .join(ranks, "location")
-        .groupBy(F.col("rel_path").alias("batch"))
+        .groupBy(F.col("name").alias("batch"))
         .agg(F.min_by("location", "location_rank").alias("developed_lts_loc"))
     )
     up = copies.where(F.col("stage") == "uploads").select(F.col("location").alias("path"), "batch")
@@ -416,7 +451,7 @@ def copy_divergence(unique: DataFrame, locations: DataFrame, copies: DataFrame)
     """(stage, batch, rel_path, present_on) of files that some but not all
     copies of a batch hold, for batches with folders on two or more mounts.
     ``present_on`` lists the holding mounts in search order; sizes do not matter."""
-    ranks = broadcast_dimension(locations.select("location", "location_rank"))
+    ranks = locations.select("location", "location_rank")
     held = copies.join(ranks, "location").groupBy("stage", "batch").agg(
         F.array_sort(F.collect_list(F.struct("location_rank", "location"))).alias("_copies")
     ).where(F.size("_copies") >= 2)

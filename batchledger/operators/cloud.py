@@ -16,7 +16,6 @@ from batchledger.functions.dates import batch_state, lenient_date
 from batchledger.functions.paths import extension, file_name, segments
 from batchledger.functions.units import gib, gib_or_zero
 from batchledger.rules import Rules
-from batchledger.session import broadcast_dimension
 from batchledger.sources.listing import listing_parse
 
 LIFECYCLES = ("unpreprocessed", "preprocessed", "unprocessed", "processed")
@@ -44,7 +43,7 @@ def cloud_batch_key(parsed: DataFrame) -> DataFrame:
 
 def site_allowlist(keyed: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows whose state is, case-sensitively, a state on the site list."""
-    listed = broadcast_dimension(sites.where(F.col("on_site_list")).select("state").distinct())
+    listed = sites.where(F.col("on_site_list")).select("state")
     return keyed.join(listed, "state", "left_semi").select("stage", "path", "batch", "state", "size_bytes")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchledger.session import broadcast_dimension
 
 _UPLOAD_COUNTS = ("raw_count", "jpg_count")
 _DEVELOPED_COUNTS = ("images", "metadata", "meta_masks")
@@ -85,9 +84,30 @@ def joined_uploads(lts_uploads: DataFrame, cloud_uploads: DataFrame) -> DataFram
     return _suffixed(lts, "_lts", keep=("developed_lts_loc",)).join(_suffixed(cloud_uploads, "_az"), "batch", "full")
 
 
+def _kept(joined: DataFrame, counts: tuple[str, ...]) -> DataFrame:
+    """Rows of a joined stage whose archive side is absent or not all zero.
+
+    The removal condition is null-safe: a cloud-only row (archive side null)
+    always stays.
+    """
+    return joined.where(~F.coalesce(_empty_archive_side(counts), F.lit(False)))
+
+
+def without_empty_uploads(joined: DataFrame) -> DataFrame:
+    return _kept(joined, _UPLOAD_COUNTS)
+
+
+def without_empty_developed(joined: DataFrame) -> DataFrame:
+    return _kept(joined, _DEVELOPED_COUNTS)
+
+
+def without_empty_cutouts(joined: DataFrame) -> DataFrame:
+    return _kept(joined, _CUTOUT_COUNTS)
+
+
 def reconcile_uploads(lts_uploads: DataFrame, cloud_uploads: DataFrame) -> DataFrame:
     """Reconciled uploads: one row per batch, without empty archive batches."""
-    return joined_uploads(lts_uploads, cloud_uploads).where(~_empty_archive_side(_UPLOAD_COUNTS))
+    return without_empty_uploads(joined_uploads(lts_uploads, cloud_uploads))
 
 
 def dedupe_developed(lts_developed: DataFrame, locations: DataFrame) -> DataFrame:
@@ -97,7 +117,7 @@ def dedupe_developed(lts_developed: DataFrame, locations: DataFrame) -> DataFram
     masks, ties to the mount searched first.  A batch held three or more times
     keeps none and looks undeveloped on the archive.
     """
-    ranks = broadcast_dimension(locations.select(F.col("location").alias("path"), "location_rank"))
+    ranks = locations.select(F.col("location").alias("path"), "location_rank")
     score = F.col("images") + F.col("metadata") + F.col("meta_masks")
     order = Window.partitionBy("batch").orderBy(score.desc(), F.col("location_rank").asc_nulls_last(), F.col("path"))
     ranked = (
@@ -124,9 +144,7 @@ def joined_developed(lts_developed: DataFrame, cloud_developed: DataFrame, locat
 def reconcile_developed(lts_developed: DataFrame, cloud_developed: DataFrame, locations: DataFrame) -> DataFrame:
     """Reconciled developed rows without empty archive batches.  An empty
     archive folder removes the batch even when the cloud copy is full."""
-    return joined_developed(lts_developed, cloud_developed, locations).where(
-        ~_empty_archive_side(_DEVELOPED_COUNTS)
-    )
+    return without_empty_developed(joined_developed(lts_developed, cloud_developed, locations))
 
 
 def exclude_duplicate_cutouts(lts_cutouts: DataFrame, cloud_cutouts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,21 +161,21 @@ def joined_cutouts(lts_cutouts: DataFrame, cloud_cutouts: DataFrame) -> DataFram
 
 def reconcile_cutouts(lts_cutouts: DataFrame, cloud_cutouts: DataFrame) -> DataFrame:
     """Reconciled cutouts without duplicated and empty archive batches."""
-    return joined_cutouts(lts_cutouts, cloud_cutouts).where(~_empty_archive_side(_CUTOUT_COUNTS))
+    return without_empty_cutouts(joined_cutouts(lts_cutouts, cloud_cutouts))
 
 
 def drop_empty_batches(uploads_joined: DataFrame, developed_joined: DataFrame, cutouts_joined: DataFrame) -> DataFrame:
     """(stage, batch) of every reconciled row removed because its archive side
     is present with all counts 0, whatever the cloud holds."""
     return (
-        uploads_joined.where(_empty_archive_side(_UPLOAD_COUNTS)).select(F.lit("uploads").alias("stage"), "batch")
+        uploads_joined.where(F.coalesce(_empty_archive_side(_UPLOAD_COUNTS), F.lit(False))).select(F.lit("uploads").alias("stage"), "batch")
         .unionByName(
-            developed_joined.where(_empty_archive_side(_DEVELOPED_COUNTS)).select(
+            developed_joined.where(F.coalesce(_empty_archive_side(_DEVELOPED_COUNTS), F.lit(False))).select(
                 F.lit("developed").alias("stage"), "batch"
             )
         )
         .unionByName(
-            cutouts_joined.where(_empty_archive_side(_CUTOUT_COUNTS)).select(F.lit("cutouts").alias("stage"), "batch")
+            cutouts_joined.where(F.coalesce(_empty_archive_side(_CUTOUT_COUNTS), F.lit(False))).select(F.lit("cutouts").alias("stage"), "batch")
         )
     )
 

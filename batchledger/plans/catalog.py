@@ -28,7 +28,6 @@ from batchledger.sources import listing as L
 from batchledger.sources import snapshots
 from batchledger.sources.archive import lts_batch_folders, lts_invalid_dirs as _invalid_dirs
 from batchledger.sources.tables import Inventory, load_inventory
-from batchledger.streaming import listing_rollup as stream
 
 RULES = Rules()
 
@@ -148,16 +147,20 @@ def _archive(spark: SparkSession, data_dir: str) -> views.ArchiveView:
     return views.archive_view(_inv(spark, data_dir), RULES)
 
 
+def _listed_entries(inv: Inventory) -> DataFrame:
+    return inv.entries.join(inv.locations.select("location"), "location", "left_semi")
+
+
 def lts_batch_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lts_batch_folders(_archive(spark, data_dir).unique, RULES)
+    return lts_batch_folders(_listed_entries(_inv(spark, data_dir)), RULES)
 
 
 def lts_invalid_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _invalid_dirs(_archive(spark, data_dir).unique, RULES)
+    return _invalid_dirs(_listed_entries(_inv(spark, data_dir)), RULES)
 
 
 def folder_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.folder_size(_archive(spark, data_dir).unique, RULES)
+    return A.folder_size(_archive(spark, data_dir).folders, RULES)
 
 
 def upload_subfolder_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,15 +426,3 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAU
 
 def scheduled_inventory_run(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     return jobs.scheduled_inventory_run(spark, _inv(spark, data_dir), run_folder(spark, "scheduled_run"), as_of, RULES)
-
-
-def listing_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the streaming rollup over the listing table to completion and
-    return the published rollup."""
-    root = run_folder(spark, "listing_stream_rollup")
-    inv = _inv(spark, data_dir)
-    query = stream.start_listing_rollup(
-        spark, f"{data_dir.rstrip('/')}/object_listing.parquet", inv.sites, f"{root}/checkpoint", f"{root}/rollup", RULES
-    )
-    query.awaitTermination()
-    return stream.read_rollup(spark, f"{root}/rollup")

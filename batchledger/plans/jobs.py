@@ -28,7 +28,7 @@ from batchledger.rules import DEFAULT_AS_OF, Rules
 from batchledger.schemas import DETAIL_TABLES
 from batchledger.session import checkpoint_root
 from batchledger.sources import snapshots
-from batchledger.sources.archive import lts_invalid_dirs, unique_entries
+from batchledger.sources.archive import unique_entries
 from batchledger.sources.listing import clean_lines, listing_stage_lines, parse_lines
 from batchledger.sources.tables import Inventory
 
@@ -85,17 +85,17 @@ def archive_inventory_job(
     ``lts_invalid_dirs`` as warnings and never stop the job.
     """
     checkpoint_root(spark)
-    unique = unique_entries(inv.entries, inv.locations).checkpoint()
-    invalid = lts_invalid_dirs(unique, rules)
+    unique = unique_entries(inv.entries, inv.locations)
+    folders = archive.folder_stats(unique).checkpoint()
+    invalid = archive.invalid_dirs(folders, rules).checkpoint()
     snapshots.write_table(invalid, out_root, "lts_invalid_dirs", as_of)
     for row in invalid.limit(20).collect():
         log.warning("not a batch folder: %s %s %r", row.location, row.stage, row.name)
 
-    view = views.archive_view(inv, rules, unique=unique)
-    copies = view.copies.checkpoint()
+    copies = archive.archive_copies(folders, rules).checkpoint()
     view = views.ArchiveView(
-        unique=unique, copies=copies, formats=archive.copy_format_types(copies, inv.sidecars, rules),
-        locations=inv.locations,
+        unique=unique, folders=folders, copies=copies,
+        formats=archive.copy_format_types(copies, inv.sidecars, rules), locations=inv.locations,
     )
     for name, df in view.details().items():
         snapshots.write_table(df, out_root, name, as_of)

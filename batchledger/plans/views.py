@@ -1,7 +1,12 @@
 """Intermediate views shared by many queries of one run.
 
-Each view is built once per run and reused by reference, so Spark plans the
-common scans and shuffles once and reuses their exchanges.
+The file-level inputs are reduced once to small tables: per (stage, batch)
+statistics of the cloud listing, per folder statistics of the archive walk
+and per batch copy statistics derived from those.  These reduced tables have
+several consumers inside one plan (three detail tables, lifecycle classes,
+format types), so they are persisted: the file-level scans and shuffles run
+once, and a lost executor recomputes only its cached blocks from lineage.
+Their size grows with the number of batches and folders, not of files.
 """
 
 from __future__ import annotations
@@ -9,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from batchledger.operators import archive, cloud, reconcile, status
@@ -32,22 +38,29 @@ class CloudView:
         }
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Persist a reduced table that several parts of one plan read."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def cloud_view(inv: Inventory, rules: Rules = Rules()) -> CloudView:
     files = cloud.cloud_files(inv.listing, inv.sites, rules)
-    return CloudView(files=files, stats=cloud.cloud_batch_stats(files, rules))
+    return CloudView(files=files, stats=shared(cloud.cloud_batch_stats(files, rules)))
 
 
 @dataclass(frozen=True)
 class ArchiveView:
-    """Unique archive entries, per-copy statistics and copy format types."""
+    """Unique archive entries, per-folder and per-copy statistics and copy
+    format types."""
 
     unique: DataFrame
+    folders: DataFrame
     copies: DataFrame
     formats: DataFrame
     locations: DataFrame
 
     def developed_location(self) -> DataFrame:
-        return archive.developed_location(self.unique, self.locations, self.copies)
+        return archive.developed_location(self.folders, self.locations, self.copies)
 
     def details(self) -> dict[str, DataFrame]:
         return {
@@ -57,11 +70,14 @@ class ArchiveView:
         }
 
 
-def archive_view(inv: Inventory, rules: Rules = Rules(), unique: DataFrame | None = None) -> ArchiveView:
+def archive_view(
+    inv: Inventory, rules: Rules = Rules(), unique: DataFrame | None = None, folders: DataFrame | None = None
+) -> ArchiveView:
     unique = unique if unique is not None else unique_entries(inv.entries, inv.locations)
-    copies = archive.archive_copies(unique, rules)
+    folders = folders if folders is not None else shared(archive.folder_stats(unique))
+    copies = shared(archive.archive_copies(folders, rules))
     formats = archive.copy_format_types(copies, inv.sidecars, rules)
-    return ArchiveView(unique=unique, copies=copies, formats=formats, locations=inv.locations)
+    return ArchiveView(unique=unique, folders=folders, copies=copies, formats=formats, locations=inv.locations)
 
 
 @dataclass(frozen=True)
@@ -84,9 +100,9 @@ def reconciled(details: dict[str, DataFrame], locations: DataFrame) -> Reconcile
         uploads_joined=uj,
         developed_joined=dj,
         cutouts_joined=cj,
-        uploads=reconcile.reconcile_uploads(details["lts_uploads"], details["cloud_uploads"]),
-        developed=reconcile.reconcile_developed(details["lts_developed"], details["cloud_developed"], locations),
-        cutouts=reconcile.reconcile_cutouts(details["lts_cutouts"], details["cloud_cutouts"]),
+        uploads=reconcile.without_empty_uploads(uj),
+        developed=reconcile.without_empty_developed(dj),
+        cutouts=reconcile.without_empty_cutouts(cj),
     )
 
 

@@ -1,5 +1,12 @@
-"""Session helpers: recommended settings, the shared work folder and
-size-checked broadcasts."""
+"""Session helpers: recommended settings and the shared work folder.
+
+No operator hints a broadcast.  Small dimension tables (mounts, sites, rig
+versions) and batch-level rollups are broadcast by the planner only when
+their estimated or, with adaptive execution, measured size is below
+``spark.sql.autoBroadcastJoinThreshold``; above it the same joins run as
+shuffled sort-merge joins.  The size check is therefore Spark's own and costs
+no extra job.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution coalesces small
 # shuffles, splits skewed join partitions (one batch may hold a large share of
@@ -18,14 +24,15 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
-# Largest row count of a dimension table that is broadcast to every task.
-DIMENSION_ROW_LIMIT = 100_000
-
-
 def build_session(master: str | None = None, app_name: str = "batchledger", **conf: str) -> SparkSession:
     """Create or fetch a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
@@ -60,13 +67,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared work folder for one run."""
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def broadcast_dimension(df: DataFrame, limit: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Broadcast a dimension table after checking its row count.
-
-    Tables above ``limit`` rows are returned as they are, and the planner
-    chooses the join strategy from measured sizes.
-    """
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchledger.functions.dates import batch_date_text, batch_state
-from batchledger.functions.paths import depth
 from batchledger.rules import Rules
-from batchledger.session import broadcast_dimension
 
 
 def unique_entries(entries: DataFrame, locations: DataFrame | None = None) -> DataFrame:
@@ -25,23 +23,37 @@ def unique_entries(entries: DataFrame, locations: DataFrame | None = None) -> Da
     """
     rows = entries
     if locations is not None:
-        rows = rows.join(broadcast_dimension(locations.select("location")), "location", "left_semi")
+        rows = rows.join(locations.select("location"), "location", "left_semi")
     return rows.groupBy("location", "stage", "rel_path").agg(
         F.bool_or("is_dir").alias("is_dir"),
         F.max("size_bytes").alias("size_bytes"),
     )
 
 
-def lts_batch_folders(unique: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def _top_level_dirs(entries: DataFrame) -> DataFrame:
+    """Distinct (location, stage, rel_path) of directories directly below a
+    stage root.  The directory filter is pushed to the scan and only the few
+    top-level rows are shuffled."""
+    return (
+        entries.where(F.col("is_dir") & ~F.col("rel_path").contains("/") & (F.col("rel_path") != ""))
+        .select("location", "stage", "rel_path")
+        .distinct()
+    )
+
+
+def is_batch_name(name: str = "rel_path", rules: Rules = Rules()) -> F.Column:
+    """True when a top-level folder name obeys the strict batch naming rule."""
+    return F.col(name).rlike(rules.archive_batch_pattern)
+
+
+def lts_batch_folders(entries: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(location, stage, batch, state, date) of every valid batch folder.
 
     A batch folder is a top-level directory matching the strict rule: two
     upper-case letters, '_', and a YYYY-MM-DD date.  Neither the calendar nor
-    the state is checked.
+    the state is checked.  Works on raw or unique entries.
     """
-    return unique.where(
-        F.col("is_dir") & ~F.col("rel_path").contains("/") & F.col("rel_path").rlike(rules.archive_batch_pattern)
-    ).select(
+    return _top_level_dirs(entries).where(is_batch_name("rel_path", rules)).select(
         "location",
         "stage",
         F.col("rel_path").alias("batch"),
@@ -50,9 +62,9 @@ def lts_batch_folders(unique: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
-def lts_invalid_dirs(unique: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def lts_invalid_dirs(entries: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(location, stage, name) of top-level directories that are not valid
     batch folders.  They are warnings: the jobs report them and go on."""
-    return unique.where(
-        F.col("is_dir") & (depth("rel_path") == 1) & ~F.col("rel_path").rlike(rules.archive_batch_pattern)
-    ).select("location", "stage", F.col("rel_path").alias("name"))
+    return _top_level_dirs(entries).where(~is_batch_name("rel_path", rules)).select(
+        "location", "stage", F.col("rel_path").alias("name")
+    )

@@ -68,10 +68,16 @@ def start_listing_rollup(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the streaming rollup over the listing files under ``source``.
+    """Start the streaming rollup over the listing files landing in the folder
+    ``source`` (parquet with the ``object_listing`` columns).
 
     The current rollup is rewritten at ``output`` (parquet) after every
-    trigger.  ``checkpoint`` holds the stream's offsets and state.
+    trigger.  ``checkpoint`` holds the stream's offsets and state; restarting
+    with the same checkpoint resumes after the last committed trigger, so no
+    file is counted twice.  The de-duplication state holds one entry per
+    distinct cleaned line; on a cluster it belongs in the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``), which keeps it on local
+    disk and in the checkpoint instead of the executor heap.
     """
     reader = spark.readStream.schema(OBJECT_LISTING)
     if files_per_trigger:
