@@ -114,3 +114,8 @@ def all_details(inv: Inventory, rules: Rules = Rules()) -> dict[str, DataFrame]:
 def status_of(rec: Reconciled, versions: DataFrame, as_of: _dt.date) -> DataFrame:
     calendar = status.version_calendar(versions, as_of)
     return status.batch_status(rec.uploads, rec.developed, rec.cutouts, calendar)
+
+
+def status_from_inventory(inv: Inventory, as_of: _dt.date, rules: Rules = Rules()) -> DataFrame:
+    """The batch status table computed straight from the six input tables."""
+    return status_of(reconciled(all_details(inv, rules), inv.locations), inv.versions, as_of)
