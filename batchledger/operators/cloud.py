@@ -31,14 +31,17 @@ def cloud_batch_key(parsed: DataFrame) -> DataFrame:
 
     The date may be padded or not and the name keeps its spelling, so
     ``NC_2024-5-7`` and ``NC_2024-05-07`` are different batches.  Impossible
-    dates, dashed names and names with more parts are dropped.
+    dates, dashed names and names with more parts are dropped.  Every test is
+    a cheap string function; the calendar check runs only on names of the
+    right shape.
     """
-    batch = F.try_element_at(segments("path"), F.lit(1))
-    parts = F.split(batch, "_", -1)
-    keyed = parsed.withColumn("batch", batch).withColumn("_parts", parts)
-    return keyed.where(
-        (F.size("_parts") == 2) & lenient_date(F.get(F.col("_parts"), 1)).isNotNull()
-    ).select("stage", "path", "batch", F.get(F.col("_parts"), 0).alias("state"), "size_bytes")
+    batch = F.regexp_extract(F.col("path"), r"^/*([^/]+)", 1)
+    underscores = F.length(batch) - F.length(F.replace(batch, F.lit("_"), F.lit("")))
+    keyed = parsed.select("stage", "path", batch.alias("batch"), "size_bytes")
+    valid = (underscores == 1) & lenient_date(F.substring_index(F.col("batch"), "_", -1)).isNotNull()
+    return keyed.where(valid).select(
+        "stage", "path", "batch", batch_state("batch").alias("state"), "size_bytes"
+    )
 
 
 def site_allowlist(keyed: DataFrame, sites: DataFrame) -> DataFrame:
@@ -67,20 +70,18 @@ def cloud_files(listing: DataFrame, sites: DataFrame, rules: Rules = Rules()) ->
     return allowed.where((F.col("stage") != "developed") | in_developed_folder(rules))
 
 
-def cloud_batch_stats(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """One row per (stage, batch) with every count and byte sum the three
-    cloud detail tables need."""
+def cloud_file_kinds(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Per cloud file: stage, batch, bytes and one flag per kind it counts as.
+
+    Every flag is derived once per file here, so the aggregate above only
+    sums plain columns.
+    """
     lp = F.lower(F.col("path"))
     segs = segments("path")
+    ext = extension(F.element_at(segs, -1))
     n = F.size(segs)
     f1 = F.when(n >= 3, F.lower(F.get(segs, 1)))
     f2 = F.when(n >= 4, F.lower(F.get(segs, 2)))
-    ext = extension(file_name("path"))
-    size = F.col("size_bytes")
-
-    is_image = (f1 == "images") & (ext == ".jpg")
-    is_meta = (f1 == "metadata") & (ext == ".json")
-    is_mask = (f1 == "meta_masks") & (f2 == "semantic_masks") & (ext == ".png")
     kind = (
         F.when(lp.endswith(".jpg"), "jpg")
         .when(lp.endswith(".json"), "json")
@@ -88,33 +89,63 @@ def cloud_batch_stats(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
         .when(lp.endswith(".png"), "png")
     )
 
-    def count(cond: Column) -> Column:
-        return F.count_if(F.coalesce(cond, F.lit(False)))
+    def flag(cond: Column) -> Column:
+        return F.coalesce(cond, F.lit(False))
+
+    shaped = files.select(
+        "stage", "batch", F.col("size_bytes").alias("size"), lp.alias("lp"), segs.alias("segs"),
+        ext.alias("ext"), f1.alias("f1"), f2.alias("f2"), kind.alias("kind"),
+    )
+    return shaped.select(
+        "stage", "batch", "size",
+        F.arrays_overlap(F.col("segs"), _folder_array(rules.processed_folders)).alias("processed"),
+        F.col("lp").endswith(".arw").alias("is_arw"),
+        F.col("lp").endswith(".raw").alias("is_raw"),
+        F.col("lp").endswith(".jpg").alias("is_jpg_any"),
+        flag((F.col("f1") == "images") & (F.col("ext") == ".jpg")).alias("is_image"),
+        flag((F.col("f1") == "metadata") & (F.col("ext") == ".json")).alias("is_meta"),
+        flag((F.col("f1") == "meta_masks") & (F.col("f2") == "semantic_masks") & (F.col("ext") == ".png")).alias(
+            "is_mask"
+        ),
+        "kind",
+    )
+
+
+def cloud_batch_stats(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """One row per (stage, batch) with every count and byte sum the three
+    cloud detail tables need."""
+    size = F.col("size")
+
+    def count(c: str) -> Column:
+        return F.count_if(F.col(c))
 
     def total(cond: Column) -> Column:
         return F.sum(F.when(cond, size))
 
-    return files.groupBy("stage", "batch").agg(
+    def of_kind(k: str) -> Column:
+        return F.col("kind") == k
+
+    return cloud_file_kinds(files, rules).groupBy("stage", "batch").agg(
         F.count(F.lit(1)).alias("file_count"),
         F.sum(size).alias("bytes"),
-        F.bool_or(F.arrays_overlap(segs, _folder_array(rules.processed_folders))).alias("processed"),
-        count(lp.endswith(".arw")).alias("n_arw"),
-        count(lp.endswith(".raw")).alias("n_raw"),
-        count(lp.endswith(".jpg")).alias("n_jpg_any"),
-        count(is_image).alias("images"),
-        count(is_meta).alias("metadata"),
-        count(is_mask).alias("meta_masks"),
-        total(is_image).alias("images_bytes"),
-        total(is_meta).alias("metadata_bytes"),
-        total(is_mask).alias("masks_bytes"),
-        count(kind == "jpg").alias("c_jpg"),
-        count(kind == "png").alias("c_png"),
-        count(kind == "json").alias("c_json"),
-        count(kind == "mask").alias("c_mask"),
-        total(kind == "jpg").alias("cb_jpg"),
-        total(kind == "png").alias("cb_png"),
-        total(kind == "json").alias("cb_json"),
-        total(kind == "mask").alias("cb_mask"),
+        F.bool_or("processed").alias("processed"),
+        count("is_arw").alias("n_arw"),
+        count("is_raw").alias("n_raw"),
+        count("is_jpg_any").alias("n_jpg_any"),
+        count("is_image").alias("images"),
+        count("is_meta").alias("metadata"),
+        count("is_mask").alias("meta_masks"),
+        total(F.col("is_image")).alias("images_bytes"),
+        total(F.col("is_meta")).alias("metadata_bytes"),
+        total(F.col("is_mask")).alias("masks_bytes"),
+        F.count_if(of_kind("jpg")).alias("c_jpg"),
+        F.count_if(of_kind("png")).alias("c_png"),
+        F.count_if(of_kind("json")).alias("c_json"),
+        F.count_if(of_kind("mask")).alias("c_mask"),
+        total(of_kind("jpg")).alias("cb_jpg"),
+        total(of_kind("png")).alias("cb_png"),
+        total(of_kind("json")).alias("cb_json"),
+        total(of_kind("mask")).alias("cb_mask"),
     )
 
 

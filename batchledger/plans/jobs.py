@@ -9,8 +9,9 @@
 
 Each job writes only under ``<out_root>/<name>/snapshot_date=<as_of>``, one
 folder per output, replaced whole on rerun.  Intermediate tables with several
-consumers are checkpointed to the shared checkpoint folder, which cuts their
-lineage so a lost executor costs a re-read rather than a recomputation.
+consumers are written once to the shared work folder and read back, which
+cuts their lineage so a lost executor costs a re-read rather than a
+recomputation of the file-level work.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from batchledger.operators import archive, cloud, reconcile, reports, summary
 from batchledger.plans import views
 from batchledger.rules import DEFAULT_AS_OF, Rules
 from batchledger.schemas import DETAIL_TABLES
-from batchledger.session import checkpoint_root
+from batchledger.session import checkpoint_root, materialize
 from batchledger.sources import snapshots
 from batchledger.sources.archive import unique_entries
-from batchledger.sources.listing import clean_lines, listing_stage_lines, parse_lines
+from batchledger.sources.listing import listing_clean, parse_lines
 from batchledger.sources.tables import Inventory
 
 log = logging.getLogger(__name__)
@@ -57,14 +58,14 @@ def cloud_inventory_job(
     table ``listing_rejects`` with their reason.
     """
     checkpoint_root(spark)
-    parsed = parse_lines(clean_lines(listing_stage_lines(inv.listing, rules)).dropDuplicates(["stage", "line"]), rules)
-    parsed = parsed.checkpoint()
+    parsed = parse_lines(listing_clean(inv.listing, rules), rules)
+    parsed = materialize(parsed, "parsed_listing")
     snapshots.write_table(parsed.where(F.col("reason").isNotNull()).select("stage", "line", "reason"), out_root, "listing_rejects", as_of)
 
     good = parsed.where(F.col("reason").isNull()).select("stage", "path", "size_bytes")
     allowed = cloud.site_allowlist(cloud.cloud_batch_key(good), inv.sites)
     files = allowed.where((F.col("stage") != "developed") | cloud.in_developed_folder(rules))
-    stats = cloud.cloud_batch_stats(files, rules).checkpoint()
+    stats = materialize(cloud.cloud_batch_stats(files, rules), "cloud_batch_stats")
     view = views.CloudView(files=files, stats=stats)
     for name, df in view.details().items():
         snapshots.write_table(df, out_root, name, as_of)
@@ -86,20 +87,16 @@ def archive_inventory_job(
     """
     checkpoint_root(spark)
     unique = unique_entries(inv.entries, inv.locations)
-    folders = archive.folder_stats(unique).checkpoint()
-    invalid = archive.invalid_dirs(folders, rules).checkpoint()
+    folders = materialize(archive.folder_stats(unique), "archive_folders")
+    invalid = archive.invalid_dirs(folders, rules)
     snapshots.write_table(invalid, out_root, "lts_invalid_dirs", as_of)
     for row in invalid.limit(20).collect():
         log.warning("not a batch folder: %s %s %r", row.location, row.stage, row.name)
 
-    copies = archive.archive_copies(folders, rules).checkpoint()
-    view = views.ArchiveView(
-        unique=unique, folders=folders, copies=copies,
-        formats=archive.copy_format_types(copies, inv.sidecars, rules), locations=inv.locations,
-    )
+    view = views.archive_view(inv, rules, unique=unique, folders=folders)
     for name, df in view.details().items():
         snapshots.write_table(df, out_root, name, as_of)
-    return archive.archive_stage_totals(copies)
+    return archive.archive_stage_totals(view.copies)
 
 
 def daily_report_job(
@@ -114,7 +111,7 @@ def daily_report_job(
     checkpoint_root(spark)
     details = snapshots.select_snapshot(spark, out_root, as_of, tuple(DETAIL_TABLES))
     rec = views.reconciled(details, locations)
-    status = views.status_of(rec, versions, as_of).checkpoint()
+    status = materialize(views.status_of(rec, versions, as_of), "batch_status")
 
     snapshots.write_table(reconcile.developed_duplicates(details["lts_developed"]), out_root, "developed_duplicates", as_of)
     snapshots.write_table(status, out_root, "batch_status", as_of)

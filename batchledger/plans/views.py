@@ -1,12 +1,14 @@
 """Intermediate views shared by many queries of one run.
 
 The file-level inputs are reduced once to small tables: per (stage, batch)
-statistics of the cloud listing, per folder statistics of the archive walk
-and per batch copy statistics derived from those.  These reduced tables have
-several consumers inside one plan (three detail tables, lifecycle classes,
-format types), so they are persisted: the file-level scans and shuffles run
-once, and a lost executor recomputes only its cached blocks from lineage.
-Their size grows with the number of batches and folders, not of files.
+statistics of the cloud listing, per folder statistics of the archive walk,
+per batch copy statistics and copy format types derived from those.  These
+reduced tables have several consumers (three detail tables, lifecycle
+classes, reconciliation), so each is written once to the shared work folder
+and read back (:func:`batchledger.session.materialize`): the file-level scans
+and shuffles run once, lineage is cut, and the joins above them are planned
+from real sizes.  Their size grows with the number of batches and folders,
+not of files.
 """
 
 from __future__ import annotations
@@ -14,11 +16,11 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from batchledger.operators import archive, cloud, reconcile, status
 from batchledger.rules import Rules
+from batchledger.session import materialize
 from batchledger.sources.archive import unique_entries
 from batchledger.sources.tables import Inventory
 
@@ -38,14 +40,9 @@ class CloudView:
         }
 
 
-def shared(df: DataFrame) -> DataFrame:
-    """Persist a reduced table that several parts of one plan read."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def cloud_view(inv: Inventory, rules: Rules = Rules()) -> CloudView:
     files = cloud.cloud_files(inv.listing, inv.sites, rules)
-    return CloudView(files=files, stats=shared(cloud.cloud_batch_stats(files, rules)))
+    return CloudView(files=files, stats=materialize(cloud.cloud_batch_stats(files, rules), "cloud_batch_stats"))
 
 
 @dataclass(frozen=True)
@@ -74,9 +71,9 @@ def archive_view(
     inv: Inventory, rules: Rules = Rules(), unique: DataFrame | None = None, folders: DataFrame | None = None
 ) -> ArchiveView:
     unique = unique if unique is not None else unique_entries(inv.entries, inv.locations)
-    folders = folders if folders is not None else shared(archive.folder_stats(unique))
-    copies = shared(archive.archive_copies(folders, rules))
-    formats = archive.copy_format_types(copies, inv.sidecars, rules)
+    folders = folders if folders is not None else materialize(archive.folder_stats(unique), "archive_folders")
+    copies = materialize(archive.archive_copies(folders, rules), "archive_copies")
+    formats = materialize(archive.copy_format_types(copies, inv.sidecars, rules), "copy_format_types")
     return ArchiveView(unique=unique, folders=folders, copies=copies, formats=formats, locations=inv.locations)
 
 

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution coalesces small
 # shuffles, splits skewed join partitions (one batch may hold a large share of
@@ -67,3 +67,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared work folder for one run."""
     return os.path.join(checkpoint_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write a reduced table once to a new folder in the shared work folder
+    and read it back.
+
+    Used for batch- and folder-level tables that several parts of a plan
+    read.  The work that produced them runs once, their lineage is cut (a lost
+    executor costs a re-read, not a rescan of the file-level inputs), the
+    planner sees their real size when it chooses between broadcast and
+    shuffled joins, and the plans built on them stay small.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -17,7 +17,15 @@ from batchledger.functions.units import SIZE_TYPE
 from batchledger.rules import Rules
 
 _SIZE_TEXT = r"^Content Length: ([0-9]+(?:\.[0-9]+)?) (\S+)$"
-_STRIP = r"(?U)^\s+|\s+$"
+
+# The characters Python's str.strip() removes: every code point up to U+3000
+# that str.isspace() accepts.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+
+def _strip(text: Column) -> Column:
+    """Remove surrounding white space; a plain character trim, no regex."""
+    return F.btrim(text, F.lit(WHITESPACE))
 
 
 def _stage_of(container: Column, rules: Rules) -> Column:
@@ -47,6 +55,19 @@ def listing_stage_lines(listing: DataFrame, rules: Rules = Rules()) -> DataFrame
     )
 
 
+def distinct_lines(cleaned: DataFrame) -> DataFrame:
+    """One row per distinct (stage, line), in one shuffle keyed by the line.
+
+    The line passed on is the group's own value (``any_value`` of a group of
+    equal lines), so filters on parsed fields stay above the shuffle: each
+    distinct line is parsed once, spread over all shuffle partitions, instead
+    of every repeat being parsed in the scan task.
+    """
+    return cleaned.groupBy("stage", F.col("line").alias("_line")).agg(F.any_value("line").alias("line")).select(
+        "stage", "line"
+    )
+
+
 def listing_clean(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Distinct cleaned (stage, line): a line listed with and without the
     ``INFO: `` prefix appears once.
@@ -54,25 +75,27 @@ def listing_clean(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Removing identical raw lines first would change nothing here, so the
     cleaned lines are made distinct in a single shuffle.
     """
-    return clean_lines(listing_stage_lines(listing, rules)).dropDuplicates(["stage", "line"])
+    return distinct_lines(clean_lines(listing_stage_lines(listing, rules)))
 
 
 def _parsed_fields(rules: Rules) -> list[Column]:
     line = F.col("line")
     separators = F.length(line) - F.length(F.replace(line, F.lit(";"), F.lit("")))
-    size_text = F.regexp_replace(F.substring_index(line, ";", -1), _STRIP, "")
-    matched = size_text.rlike(_SIZE_TEXT)
+    size_text = _strip(F.substring_index(line, ";", -1))
+    # regexp_extract gives '' when the text does not match, and the number
+    # group is never empty when it does.
     number = F.regexp_extract(size_text, _SIZE_TEXT, 1)
     unit = F.regexp_extract(size_text, _SIZE_TEXT, 2)
     units = F.create_map(*[F.lit(x) for pair in rules.size_units for x in pair])
     factor = F.try_element_at(units, unit)
-    size = (number.try_cast("decimal(24,6)") * factor.cast("decimal(14,0)")).cast(SIZE_TYPE)
+    amount = number.try_cast("decimal(24,6)")
+    size = (amount * factor.cast("decimal(14,0)")).cast(SIZE_TYPE)
     reason = (
         F.when(separators != 1, F.lit("separator"))
-        .when(~matched | number.try_cast("decimal(24,6)").isNull(), F.lit("size"))
+        .when(amount.isNull(), F.lit("size"))
         .when(factor.isNull(), F.lit("unit"))
     )
-    path = F.regexp_replace(F.substring_index(line, ";", 1), _STRIP, "")
+    path = _strip(F.substring_index(line, ";", 1))
     return [reason.alias("reason"), path.alias("path"), size.alias("size_bytes")]
 
 
