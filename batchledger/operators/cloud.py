@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from batchledger.functions.dates import batch_state, lenient_date
 from batchledger.functions.paths import extension, file_name, segments
-from batchledger.functions.units import gib, gib_or_zero
+from batchledger.functions.units import gib, gib_from_hundredths, gib_or_zero, hundredths
 from batchledger.rules import Rules
 from batchledger.sources.listing import listing_parse
 
@@ -93,7 +93,7 @@ def cloud_file_kinds(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
         return F.coalesce(cond, F.lit(False))
 
     shaped = files.select(
-        "stage", "batch", F.col("size_bytes").alias("size"), lp.alias("lp"), segs.alias("segs"),
+        "stage", "batch", hundredths(F.col("size_bytes")).alias("size"), lp.alias("lp"), segs.alias("segs"),
         ext.alias("ext"), f1.alias("f1"), f2.alias("f2"), kind.alias("kind"),
     )
     return shaped.select(
@@ -127,7 +127,7 @@ def cloud_batch_stats(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     return cloud_file_kinds(files, rules).groupBy("stage", "batch").agg(
         F.count(F.lit(1)).alias("file_count"),
-        F.sum(size).alias("bytes"),
+        F.sum(size).alias("size_cb"),
         F.bool_or("processed").alias("processed"),
         count("is_arw").alias("n_arw"),
         count("is_raw").alias("n_raw"),
@@ -135,17 +135,17 @@ def cloud_batch_stats(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
         count("is_image").alias("images"),
         count("is_meta").alias("metadata"),
         count("is_mask").alias("meta_masks"),
-        total(F.col("is_image")).alias("images_bytes"),
-        total(F.col("is_meta")).alias("metadata_bytes"),
-        total(F.col("is_mask")).alias("masks_bytes"),
+        total(F.col("is_image")).alias("images_cb"),
+        total(F.col("is_meta")).alias("metadata_cb"),
+        total(F.col("is_mask")).alias("masks_cb"),
         F.count_if(of_kind("jpg")).alias("c_jpg"),
         F.count_if(of_kind("png")).alias("c_png"),
         F.count_if(of_kind("json")).alias("c_json"),
         F.count_if(of_kind("mask")).alias("c_mask"),
-        total(of_kind("jpg")).alias("cb_jpg"),
-        total(of_kind("png")).alias("cb_png"),
-        total(of_kind("json")).alias("cb_json"),
-        total(of_kind("mask")).alias("cb_mask"),
+        total(of_kind("jpg")).alias("jpg_cb"),
+        total(of_kind("png")).alias("png_cb"),
+        total(of_kind("json")).alias("json_cb"),
+        total(of_kind("mask")).alias("mask_cb"),
     )
 
 
@@ -187,7 +187,7 @@ def cloud_upload_details(stats: DataFrame) -> DataFrame:
         "batch",
         F.when(F.col("n_arw") > 0, F.col("n_arw")).otherwise(F.col("n_raw")).alias("raw_count"),
         F.col("n_jpg_any").alias("jpg_count"),
-        gib_or_zero(F.col("bytes")).alias("totalSizeGiB"),
+        gib_from_hundredths(F.col("size_cb")).alias("totalSizeGiB"),
         F.coalesce(F.col("_dev"), F.lit(False)).alias("IsPreprocessed"),
     )
 
@@ -206,9 +206,9 @@ def cloud_developed_details(stats: DataFrame) -> DataFrame:
         "images",
         "metadata",
         "meta_masks",
-        gib_or_zero(F.col("images_bytes")).alias("ImagesFolderSizeGiB"),
-        gib_or_zero(F.col("metadata_bytes")).alias("MetadataFolderSizeGiB"),
-        gib_or_zero(F.col("masks_bytes")).alias("MetaMasksFolderSizeGiB"),
+        gib_from_hundredths(F.col("images_cb")).alias("ImagesFolderSizeGiB"),
+        gib_from_hundredths(F.col("metadata_cb")).alias("MetadataFolderSizeGiB"),
+        gib_from_hundredths(F.col("masks_cb")).alias("MetaMasksFolderSizeGiB"),
         (~F.col("processed")).alias("UnProcessed"),
     )
 
@@ -227,16 +227,16 @@ def cloud_cutout_details(stats: DataFrame) -> DataFrame:
         F.col("c_png").alias("png_count"),
         F.col("c_json").alias("json_count"),
         F.col("c_mask").alias("mask_count"),
-        gib_or_zero(F.col("cb_jpg")).alias("jpg_size_gib"),
-        gib_or_zero(F.col("cb_png")).alias("png_size_gib"),
-        gib_or_zero(F.col("cb_json")).alias("json_size_gib"),
-        gib_or_zero(F.col("cb_mask")).alias("mask_size_gib"),
+        gib_from_hundredths(F.col("jpg_cb")).alias("jpg_size_gib"),
+        gib_from_hundredths(F.col("png_cb")).alias("png_size_gib"),
+        gib_from_hundredths(F.col("json_cb")).alias("json_size_gib"),
+        gib_from_hundredths(F.col("mask_cb")).alias("mask_size_gib"),
     )
 
 
 def cloud_stage_totals(stats: DataFrame) -> DataFrame:
     """(stage, batch, file_count, size_gib) of every cloud batch."""
-    return stats.select("stage", "batch", "file_count", gib_or_zero(F.col("bytes")).alias("size_gib"))
+    return stats.select("stage", "batch", "file_count", gib_from_hundredths(F.col("size_cb")).alias("size_gib"))
 
 
 def batch_manifest(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -291,14 +291,14 @@ def lifecycle_totals(stats: DataFrame) -> DataFrame:
     adds 0.  Empty classes appear with zeros.
     """
     classes = lifecycle_classes(stats)
-    upload_bytes = stats.where(F.col("stage") == "uploads").select("batch", F.col("bytes").alias("_bytes"))
-    per_class = classes.join(upload_bytes, "batch", "left").groupBy("lifecycle").agg(
-        F.count("batch").alias("batch_count"), F.sum("_bytes").alias("_bytes")
+    upload_size = stats.where(F.col("stage") == "uploads").select("batch", F.col("size_cb").alias("_cb"))
+    per_class = classes.join(upload_size, "batch", "left").groupBy("lifecycle").agg(
+        F.count("batch").alias("batch_count"), F.sum("_cb").alias("_cb")
     )
     dim = F.broadcast(lifecycle_dimension(stats.sparkSession))
     return dim.join(per_class, "lifecycle", "left").select(
         "position",
         "lifecycle",
         F.coalesce(F.col("batch_count"), F.lit(0)).cast("bigint").alias("batch_count"),
-        (gib_or_zero(F.col("_bytes")) / 1024.0).alias("size_tib"),
+        (gib_from_hundredths(F.col("_cb")) / 1024.0).alias("size_tib"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from batchledger.functions.units import gib_or_zero
+from batchledger.functions.units import gib_from_hundredths
 from batchledger.operators import cloud
 from batchledger.rules import Rules
 from batchledger.sources.listing import clean_lines, listing_stage_lines, parse_lines
@@ -42,11 +42,13 @@ def rollup_rows(stats: DataFrame) -> DataFrame:
         .otherwise(F.col("c_jpg") + F.col("c_png") + F.col("c_json") + F.col("c_mask"))
     )
     size = (
-        F.when(stage == "uploads", zero("bytes"))
-        .when(stage == "developed", zero("images_bytes") + zero("metadata_bytes") + zero("masks_bytes"))
-        .otherwise(zero("cb_jpg") + zero("cb_png") + zero("cb_json") + zero("cb_mask"))
+        F.when(stage == "uploads", zero("size_cb"))
+        .when(stage == "developed", zero("images_cb") + zero("metadata_cb") + zero("masks_cb"))
+        .otherwise(zero("jpg_cb") + zero("png_cb") + zero("json_cb") + zero("mask_cb"))
+    )
+    return stats.select(
+        "stage", "batch", count.cast("bigint").alias("file_count"), gib_from_hundredths(size).alias("size_gib")
     )
-    return stats.select("stage", "batch", count.cast("bigint").alias("file_count"), gib_or_zero(size).alias("size_gib"))
 
 
 def listing_rollup(listing: DataFrame, sites: DataFrame, rules: Rules = Rules()) -> DataFrame:
