@@ -23,7 +23,7 @@ from batchledger.operators import summary as M
 from batchledger.plans import jobs, views
 from batchledger.rules import DEFAULT_AS_OF, Rules
 from batchledger.schemas import DETAIL_TABLES
-from batchledger.session import run_folder
+from batchledger.session import materialize, run_folder
 from batchledger.sources import listing as L
 from batchledger.sources import snapshots
 from batchledger.sources.archive import lts_batch_folders, lts_invalid_dirs as _invalid_dirs
@@ -32,6 +32,22 @@ from batchledger.sources.tables import Inventory, load_inventory
 RULES = Rules()
 
 
+def _dated_table(df: DataFrame, name: str, as_of: _dt.date) -> DataFrame:
+    """Compute ``df`` once, write it as the dated CSV table ``name`` into a
+    fresh run folder and return the computed rows."""
+    rows = materialize(df, name)
+    snapshots.write_table(rows, run_folder(rows.sparkSession, name), name, as_of)
+    return rows
+
+
+def _dated_text(df: DataFrame, name: str, as_of: _dt.date) -> DataFrame:
+    """Compute report rows once, write their (position, line) text under
+    ``as_of`` into a fresh run folder and return the computed rows."""
+    rows = materialize(df, name)
+    snapshots.write_lines(rows.select("position", "line"), run_folder(rows.sparkSession, name), name, as_of)
+    return rows
+
+
 def _inv(spark: SparkSession, data_dir: str) -> Inventory:
     return load_inventory(spark, data_dir)
 
@@ -124,8 +140,9 @@ def lifecycle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.lifecycle_totals(_cloud(spark, data_dir).stats).select("lifecycle", "batch_count", "size_tib")
 
 
-def lifecycle_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.lifecycle_report(C.lifecycle_totals(_cloud(spark, data_dir).stats))
+def lifecycle_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The four lifecycle lines, also written as dated text."""
+    return _dated_text(P.lifecycle_report(C.lifecycle_totals(_cloud(spark, data_dir).stats)), "lifecycle_report", as_of)
 
 
 def cloud_upload_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +278,10 @@ def dedupe_developed(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.dedupe_developed(d["lts_developed"], inv.locations)
 
 
-def developed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.developed_duplicates(_details(spark, data_dir)[1]["lts_developed"])
+def developed_duplicates(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The duplicate audit, also written as a dated table."""
+    audit = R.developed_duplicates(_details(spark, data_dir)[1]["lts_developed"])
+    return _dated_table(audit, "developed_duplicates", as_of)
 
 
 def exclude_duplicate_cutouts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,8 +319,8 @@ def _status(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF)
 
 
 def batch_status(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The flagship status table."""
-    return _status(spark, data_dir, as_of)
+    """The flagship status table, also written as a dated table."""
+    return _dated_table(_status(spark, data_dir, as_of), "batch_status", as_of)
 
 
 def version_lookup(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -339,12 +358,14 @@ def image_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     rec = _reconciled(spark, data_dir)[1]
-    return P.summary_report(M.storage_totals(rec.uploads, rec.developed, rec.cutouts), as_of)
+    report = P.summary_report(M.storage_totals(rec.uploads, rec.developed, rec.cutouts), as_of)
+    return _dated_text(report, "summary_report", as_of)
 
 
 def actionable_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    status = _status(spark, data_dir, as_of)
-    return P.actionable_report(M.backlog_counts(status), M.archive_gap_counts(status), M.image_totals(status), as_of)
+    status = materialize(_status(spark, data_dir, as_of), "batch_status")
+    report = P.actionable_report(M.backlog_counts(status), M.archive_gap_counts(status), M.image_totals(status), as_of)
+    return _dated_text(report, "actionable_report", as_of)
 
 
 # ---- outputs -------------------------------------------------------------
@@ -353,7 +374,9 @@ def actionable_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFA
 def report_text_write(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Write the action list as text under ``as_of`` and read it back."""
     root = run_folder(spark, "report_text_write")
-    lines = actionable_report(spark, data_dir, as_of).select("position", "line")
+    status = materialize(_status(spark, data_dir, as_of), "batch_status")
+    report = P.actionable_report(M.backlog_counts(status), M.archive_gap_counts(status), M.image_totals(status), as_of)
+    lines = materialize(report, "actionable_report").select("position", "line")
     snapshots.write_lines(lines, root, "actionable_report", as_of)
     return snapshots.read_lines(spark, root, "actionable_report", as_of, first_position=0)
 
