@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from batchledger.functions.dates import batch_state, lenient_date
 from batchledger.functions.paths import extension, file_name, segments
-from batchledger.functions.units import gib, gib_from_hundredths, gib_or_zero, hundredths
+from batchledger.functions.units import gib, gib_from_hundredths, gib_or_zero
 from batchledger.rules import Rules
-from batchledger.sources.listing import listing_parse
+from batchledger.sources.listing import parsed_files
 
 LIFECYCLES = ("unpreprocessed", "preprocessed", "unprocessed", "processed")
 
@@ -37,17 +37,19 @@ def cloud_batch_key(parsed: DataFrame) -> DataFrame:
     """
     batch = F.regexp_extract(F.col("path"), r"^/*([^/]+)", 1)
     underscores = F.length(batch) - F.length(F.replace(batch, F.lit("_"), F.lit("")))
-    keyed = parsed.select("stage", "path", batch.alias("batch"), "size_bytes")
+    extra = [c for c in parsed.columns if c not in ("stage", "path", "size_bytes")]
+    keyed = parsed.select("stage", "path", batch.alias("batch"), "size_bytes", *extra)
     valid = (underscores == 1) & lenient_date(F.substring_index(F.col("batch"), "_", -1)).isNotNull()
     return keyed.where(valid).select(
-        "stage", "path", "batch", batch_state("batch").alias("state"), "size_bytes"
+        "stage", "path", "batch", batch_state("batch").alias("state"), "size_bytes", *extra
     )
 
 
 def site_allowlist(keyed: DataFrame, sites: DataFrame) -> DataFrame:
     """Rows whose state is, case-sensitively, a state on the site list."""
     listed = sites.where(F.col("on_site_list")).select("state")
-    return keyed.join(listed, "state", "left_semi").select("stage", "path", "batch", "state", "size_bytes")
+    extra = [c for c in keyed.columns if c not in ("stage", "path", "batch", "state", "size_bytes")]
+    return keyed.join(listed, "state", "left_semi").select("stage", "path", "batch", "state", "size_bytes", *extra)
 
 
 def in_developed_folder(rules: Rules = Rules()) -> Column:
@@ -66,7 +68,7 @@ def developed_folder_filter(allowed: DataFrame, rules: Rules = Rules()) -> DataF
 def cloud_files(listing: DataFrame, sites: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every cloud file that reaches the per-batch details: site-listed rows of
     uploads and cutouts, and developed rows inside a developed folder."""
-    allowed = site_allowlist(cloud_batch_key(listing_parse(listing, rules)), sites)
+    allowed = site_allowlist(cloud_batch_key(parsed_files(listing, rules)), sites)
     return allowed.where((F.col("stage") != "developed") | in_developed_folder(rules))
 
 
@@ -93,7 +95,7 @@ def cloud_file_kinds(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
         return F.coalesce(cond, F.lit(False))
 
     shaped = files.select(
-        "stage", "batch", hundredths(F.col("size_bytes")).alias("size"), lp.alias("lp"), segs.alias("segs"),
+        "stage", "batch", F.col("size_cb").alias("size"), lp.alias("lp"), segs.alias("segs"),
         ext.alias("ext"), f1.alias("f1"), f2.alias("f2"), kind.alias("kind"),
     )
     return shaped.select(

@@ -97,13 +97,16 @@ def path_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- cloud ---------------------------------------------------------------
 
 
+_KEYED = ("stage", "path", "batch", "state", "size_bytes")
+
+
 def cloud_batch_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.cloud_batch_key(L.listing_parse(_inv(spark, data_dir).listing, RULES))
+    return C.cloud_batch_key(L.listing_parse(_inv(spark, data_dir).listing, RULES)).select(*_KEYED)
 
 
 def site_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = _inv(spark, data_dir)
-    return C.site_allowlist(C.cloud_batch_key(L.listing_parse(inv.listing, RULES)), inv.sites)
+    return C.site_allowlist(C.cloud_batch_key(L.listing_parse(inv.listing, RULES)), inv.sites).select(*_KEYED)
 
 
 def developed_folder_filter(spark: SparkSession, data_dir: str) -> DataFrame:

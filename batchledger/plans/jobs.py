@@ -60,9 +60,10 @@ def cloud_inventory_job(
     checkpoint_root(spark)
     parsed = parse_lines(listing_clean(inv.listing, rules), rules)
     parsed = materialize(parsed, "parsed_listing")
-    snapshots.write_table(parsed.where(F.col("reason").isNotNull()).select("stage", "line", "reason"), out_root, "listing_rejects", as_of)
+    rejects = parsed.where(F.col("reason").isNotNull()).select("stage", "line", "reason")
+    snapshots.write_table(rejects, out_root, "listing_rejects", as_of)
 
-    good = parsed.where(F.col("reason").isNull()).select("stage", "path", "size_bytes")
+    good = parsed.where(F.col("reason").isNull()).select("stage", "path", "size_bytes", "size_cb")
     allowed = cloud.site_allowlist(cloud.cloud_batch_key(good), inv.sites)
     files = allowed.where((F.col("stage") != "developed") | cloud.in_developed_folder(rules))
     stats = materialize(cloud.cloud_batch_stats(files, rules), "cloud_batch_stats")

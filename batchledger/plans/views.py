@@ -14,6 +14,7 @@ not of files.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -104,8 +105,16 @@ def reconciled(details: dict[str, DataFrame], locations: DataFrame) -> Reconcile
 
 
 def all_details(inv: Inventory, rules: Rules = Rules()) -> dict[str, DataFrame]:
-    """The six detail tables computed straight from the inputs."""
-    return {**cloud_view(inv, rules).details(), **archive_view(inv, rules).details()}
+    """The six detail tables computed straight from the inputs.
+
+    The cloud and archive reductions are independent Spark jobs; they are
+    submitted from two threads so that their stages share the cluster instead
+    of running one after the other.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cloud_side = pool.submit(cloud_view, inv, rules)
+        archive_side = pool.submit(archive_view, inv, rules)
+        return {**cloud_side.result().details(), **archive_side.result().details()}
 
 
 def status_of(rec: Reconciled, versions: DataFrame, as_of: _dt.date) -> DataFrame:

@@ -19,12 +19,13 @@ def unique_entries(entries: DataFrame, locations: DataFrame | None = None) -> Da
     """(location, stage, rel_path, is_dir, size_bytes), one row per entry.
 
     Only mounts listed in ``locations`` are kept when it is given.  Of repeated
-    rows the readable size wins.
+    rows the readable size wins.  Repeats are rare, so rows are hash-partitioned
+    by the full path and combined only after the exchange.
     """
     rows = entries
     if locations is not None:
         rows = rows.join(locations.select("location"), "location", "left_semi")
-    return rows.groupBy("location", "stage", "rel_path").agg(
+    return rows.repartition("location", "stage", "rel_path").groupBy("location", "stage", "rel_path").agg(
         F.bool_or("is_dir").alias("is_dir"),
         F.max("size_bytes").alias("size_bytes"),
     )

@@ -16,8 +16,6 @@ from batchledger.functions.paths import leading_prefix
 from batchledger.functions.units import SIZE_TYPE
 from batchledger.rules import Rules
 
-_SIZE_TEXT = r"^Content Length: ([0-9]+(?:\.[0-9]+)?) (\S+)$"
-
 # The characters Python's str.strip() removes: every code point up to U+3000
 # that str.isspace() accepts.
 WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
@@ -58,13 +56,18 @@ def listing_stage_lines(listing: DataFrame, rules: Rules = Rules()) -> DataFrame
 def distinct_lines(cleaned: DataFrame) -> DataFrame:
     """One row per distinct (stage, line), in one shuffle keyed by the line.
 
-    The line passed on is the group's own value (``any_value`` of a group of
-    equal lines), so filters on parsed fields stay above the shuffle: each
-    distinct line is parsed once, spread over all shuffle partitions, instead
-    of every repeat being parsed in the scan task.
+    Repeated lines are rare, so combining them before the shuffle would hash
+    almost every line for no reduction; the rows are hash-partitioned by the
+    line and de-duplicated after the exchange.  The line passed on is the
+    group's own value (``any_value`` of a group of equal lines), so filters on
+    parsed fields stay above the shuffle: each distinct line is parsed once,
+    spread over all shuffle partitions.
     """
-    return cleaned.groupBy("stage", F.col("line").alias("_line")).agg(F.any_value("line").alias("line")).select(
-        "stage", "line"
+    return (
+        cleaned.repartition("stage", "line")
+        .groupBy("stage", F.col("line").alias("_line"))
+        .agg(F.any_value("line").alias("line"))
+        .select("stage", "line")
     )
 
 
@@ -78,30 +81,69 @@ def listing_clean(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return distinct_lines(clean_lines(listing_stage_lines(listing, rules)))
 
 
+_SIZE_SHAPE = r"^Content Length: [0-9]+(\.[0-9]+)? \S+$"
+_SIZE_PREFIX = len("Content Length: ")
+
+
 def _parsed_fields(rules: Rules) -> list[Column]:
+    """reason, path and the exact size of a cleaned line.
+
+    The size is kept as a whole number of hundredths of a byte (``size_cb``),
+    computed with 64-bit integer arithmetic when the number has at most two
+    decimals (every size the listing tool prints); other numbers take the
+    exact decimal path.  ``size_bytes`` is the same value as a decimal and is
+    only computed where a result shows it.
+    """
     line = F.col("line")
     separators = F.length(line) - F.length(F.replace(line, F.lit(";"), F.lit("")))
     size_text = _strip(F.substring_index(line, ";", -1))
-    # regexp_extract gives '' when the text does not match, and the number
-    # group is never empty when it does.
-    number = F.regexp_extract(size_text, _SIZE_TEXT, 1)
-    unit = F.regexp_extract(size_text, _SIZE_TEXT, 2)
+    matched = size_text.rlike(_SIZE_SHAPE)
+    body = F.substr(size_text, F.lit(_SIZE_PREFIX + 1))
+    number = F.substring_index(body, " ", 1)
+    unit = F.substring_index(body, " ", -1)
     units = F.create_map(*[F.lit(x) for pair in rules.size_units for x in pair])
-    factor = F.try_element_at(units, unit)
-    amount = number.try_cast("decimal(24,6)")
-    size = (amount * factor.cast("decimal(14,0)")).cast(SIZE_TYPE)
+    factor = F.try_element_at(units, unit).cast("long")
+    whole = F.substring_index(number, ".", 1)
+    fraction = F.when(number.contains("."), F.substring_index(number, ".", -1)).otherwise(F.lit(""))
+    integer_path = F.when(
+        F.length(fraction) <= 2,
+        F.try_multiply(
+            F.try_add(F.try_multiply(whole.try_cast("long"), F.lit(100)), F.rpad(fraction, 2, "0").try_cast("long")),
+            factor,
+        ),
+    )
+    decimal_path = (
+        (number.try_cast("decimal(24,6)") * factor.cast("decimal(14,0)") * F.lit(100)).cast("decimal(38,0)")
+    ).try_cast("long")
+    size_cb = F.when(matched & factor.isNotNull(), F.coalesce(integer_path, decimal_path))
     reason = (
         F.when(separators != 1, F.lit("separator"))
-        .when(amount.isNull(), F.lit("size"))
+        .when(~matched, F.lit("size"))
         .when(factor.isNull(), F.lit("unit"))
+        .when(size_cb.isNull(), F.lit("size"))
     )
     path = _strip(F.substring_index(line, ";", 1))
-    return [reason.alias("reason"), path.alias("path"), size.alias("size_bytes")]
+    return [reason.alias("reason"), path.alias("path"), size_cb.alias("size_cb")]
+
+
+def with_size_bytes(df: DataFrame) -> DataFrame:
+    """Adds ``size_bytes``, the exact decimal size, from ``size_cb``."""
+    return df.withColumn("size_bytes", (F.col("size_cb").cast("decimal(38,0)") / F.lit(100)).cast(SIZE_TYPE))
 
 
 def parse_lines(cleaned: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """(stage, line, reason, path, size_bytes); reason is null for a parsed line."""
-    return cleaned.select("stage", "line", *_parsed_fields(rules))
+    """(stage, line, reason, path, size_cb, size_bytes); reason is null for a
+    parsed line."""
+    return with_size_bytes(cleaned.select("stage", "line", *_parsed_fields(rules)))
+
+
+def parsed_files(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """(stage, path, size_bytes, size_cb) of every cleaned line that parses."""
+    return (
+        parse_lines(listing_clean(listing, rules), rules)
+        .where(F.col("reason").isNull())
+        .select("stage", "path", "size_bytes", "size_cb")
+    )
 
 
 def listing_parse(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -109,11 +151,7 @@ def listing_parse(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     Sizes are exact: the number times 1024^k for B, KiB, MiB, GiB and TiB.
     """
-    return (
-        parse_lines(listing_clean(listing, rules), rules)
-        .where(F.col("reason").isNull())
-        .select("stage", "path", "size_bytes")
-    )
+    return parsed_files(listing, rules).select("stage", "path", "size_bytes")
 
 
 def listing_rejects(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:

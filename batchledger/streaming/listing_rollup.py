@@ -54,7 +54,7 @@ def rollup_rows(stats: DataFrame) -> DataFrame:
 def listing_rollup(listing: DataFrame, sites: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per-(stage, batch) statistics of a listing, batch or streaming alike."""
     cleaned = clean_lines(listing_stage_lines(listing, rules)).dropDuplicates(["stage", "line"])
-    good = parse_lines(cleaned, rules).where(F.col("reason").isNull()).select("stage", "path", "size_bytes")
+    good = parse_lines(cleaned, rules).where(F.col("reason").isNull()).select("stage", "path", "size_bytes", "size_cb")
     allowed = cloud.site_allowlist(cloud.cloud_batch_key(good), sites)
     files = allowed.where((F.col("stage") != "developed") | cloud.in_developed_folder(rules))
     return cloud.cloud_batch_stats(files, rules)

@@ -61,3 +61,18 @@ def test_cloud_batch_names(spark):
     assert {r.batch for r in keyed.collect()} == {"MD_2023-07-04", "MD_2023-7-4", "GA_2023-07-04", "md_2023-07-04"}
     allowed = cloud.site_allowlist(keyed, B.sites(spark))
     assert {r.batch for r in allowed.collect()} == {"MD_2023-07-04", "MD_2023-7-4"}
+
+
+def test_sizes_are_exact_to_the_hundredth(spark):
+    lines = [
+        ("uploads", "MD_2023-07-04/a.ARW; Content Length: 1.005 KiB"),
+        ("uploads", "MD_2023-07-04/b.ARW; Content Length: 0.333 MiB"),
+        ("uploads", "MD_2023-07-04/c.ARW; Content Length: 7 B"),
+        ("uploads", "MD_2023-07-04/d.ARW; Content Length: 2.5 GiB"),
+        ("uploads", "MD_2023-07-04/e.ARW; Content Length: 123456789012345678901 B"),
+    ]
+    df = B.listing(spark, lines)
+    sizes = {r.path.rsplit("/", 1)[1]: r.size_bytes for r in L.listing_parse(df).collect()}
+    assert sizes == {"a.ARW": Decimal("1029.12"), "b.ARW": Decimal("349175.81"), "c.ARW": Decimal("7.00"),
+                     "d.ARW": Decimal("2684354560.00")}
+    assert [r.reason for r in L.listing_rejects(df).collect()] == ["size"]
