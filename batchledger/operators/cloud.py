@@ -236,9 +236,21 @@ def cloud_cutout_details(stats: DataFrame) -> DataFrame:
     )
 
 
-def cloud_stage_totals(stats: DataFrame) -> DataFrame:
-    """(stage, batch, file_count, size_gib) of every cloud batch."""
-    return stats.select("stage", "batch", "file_count", gib_from_hundredths(F.col("size_cb")).alias("size_gib"))
+def cloud_stage_totals(stats: DataFrame, files: DataFrame) -> DataFrame:
+    """(stage, batch, file_count, size_gib) of every cloud batch.
+
+    file_count counts distinct paths: two listing lines that differ only in
+    spacing name the same file.  The distinct step is keyed by the full path,
+    so a large batch still spreads over all tasks; size_gib is the batch's
+    total over its parsed lines.
+    """
+    distinct_files = (
+        files.select("stage", "batch", "path").distinct().groupBy("stage", "batch").agg(F.count(F.lit(1)).alias("n"))
+    )
+    return stats.join(distinct_files, ["stage", "batch"], "left").select(
+        "stage", "batch", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("file_count"),
+        gib_from_hundredths(F.col("size_cb")).alias("size_gib"),
+    )
 
 
 def batch_manifest(files: DataFrame, rules: Rules = Rules()) -> DataFrame:

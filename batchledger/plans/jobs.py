@@ -74,7 +74,7 @@ def cloud_inventory_job(
     snapshots.write_table(cloud.lifecycle_classes(stats), out_root, "lifecycle_classes", as_of)
     snapshots.write_manifests(_manifests_by_lifecycle(files, stats, rules), out_root, as_of)
     snapshots.write_lines(reports.lifecycle_report(cloud.lifecycle_totals(stats)), out_root, "lifecycle_statistics", as_of)
-    return cloud.cloud_stage_totals(stats)
+    return cloud.cloud_stage_totals(stats, files)
 
 
 def archive_inventory_job(
