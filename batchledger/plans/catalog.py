@@ -9,6 +9,7 @@ below the session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -411,12 +412,22 @@ def snapshot_read(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_
     return _read_back_rows(spark, root, as_of)
 
 
+def _inventory_jobs(spark: SparkSession, inv: Inventory, root: str, as_of: _dt.date) -> None:
+    """The cloud and archive jobs for ``as_of``; they share no input or output,
+    so they are submitted from two threads and run side by side."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [
+            pool.submit(jobs.cloud_inventory_job, spark, inv, root, as_of, RULES),
+            pool.submit(jobs.archive_inventory_job, spark, inv, root, as_of, RULES),
+        ]
+        for future in done:
+            future.result()
+
+
 def snapshot_select(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Row counts of the six detail tables of ``as_of`` as written by the jobs."""
     root = run_folder(spark, "snapshot_select")
-    inv = _inv(spark, data_dir)
-    jobs.cloud_inventory_job(spark, inv, root, as_of, RULES)
-    jobs.archive_inventory_job(spark, inv, root, as_of, RULES)
+    _inventory_jobs(spark, _inv(spark, data_dir), root, as_of)
     tables = snapshots.select_snapshot(spark, root, as_of, tuple(DETAIL_TABLES))
     counts = None
     for name, df in tables.items():
@@ -445,8 +456,7 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAU
     """Inventory jobs into a fresh folder, then the report job over it."""
     root = run_folder(spark, "daily_report")
     inv = _inv(spark, data_dir)
-    jobs.cloud_inventory_job(spark, inv, root, as_of, RULES)
-    jobs.archive_inventory_job(spark, inv, root, as_of, RULES)
+    _inventory_jobs(spark, inv, root, as_of)
     return jobs.daily_report_job(spark, root, inv.versions, inv.locations, as_of)
 
 

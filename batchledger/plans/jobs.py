@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,15 +127,12 @@ def daily_report_job(
 
 
 def _step_done(spark: SparkSession, out_root: str, step: str, as_of: _dt.date) -> bool:
-    try:
-        return spark.read.json(snapshots.snapshot_path(out_root, f"_done/{step}", as_of)).count() > 0
-    except AnalysisException:
-        return False
+    return snapshots.latest_version(spark, snapshots.snapshot_path(out_root, f"_done/{step}", as_of)) is not None
 
 
 def _mark_done(spark: SparkSession, out_root: str, step: str, as_of: _dt.date) -> None:
     marker = spark.createDataFrame([(step, as_of.isoformat())], "step string, as_of string")
-    marker.write.mode("overwrite").json(snapshots.snapshot_path(out_root, f"_done/{step}", as_of))
+    marker.write.json(snapshots.new_version(snapshots.snapshot_path(out_root, f"_done/{step}", as_of)))
 
 
 def scheduled_inventory_run(

@@ -1,16 +1,20 @@
 """Dated outputs: CSV tables, JSON-lines manifests and report text.
 
-Every output lives under ``<root>/<name>/snapshot_date=<YYYY-MM-DD>/``.  A
-write replaces only the folder of its own date, so a rerun for the same date
-(for instance after a stop) ends with the same files as an uninterrupted run,
-and other dates stay untouched.  Readers take one date's folder by path and
-never list other dates.
+Every output lives under ``<root>/<name>/snapshot_date=<YYYY-MM-DD>/``.  Each
+write adds a new version folder ``run=<UTC milliseconds>-<id>`` there and
+never deletes anything; readers take the newest committed version (one with
+Spark's ``_SUCCESS`` marker).  A rerun for the same date therefore replaces
+that date's output for every reader, a run stopped midway leaves no committed
+version behind, and other dates stay untouched.  Readers look only inside
+their own date's folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,15 +28,51 @@ class SnapshotMissing(RuntimeError):
     """A table needed for a snapshot date was not written for that date."""
 
 
+_VERSION_PREFIX = "run="
+
+
 def snapshot_path(root: str, name: str, as_of: _dt.date) -> str:
     return os.path.join(root, name, f"snapshot_date={as_of.isoformat()}")
 
 
+def new_version(folder: str) -> str:
+    """A new version folder below ``folder``; names sort by creation time."""
+    return os.path.join(folder, f"{_VERSION_PREFIX}{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest committed version folder below ``folder``, or None.
+
+    Listing goes through the Hadoop file system of the session, so it works on
+    any store Spark writes to.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    committed = [
+        status.getPath().getName()
+        for status in fs.listStatus(path)
+        if status.isDirectory()
+        and status.getPath().getName().startswith(_VERSION_PREFIX)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    return os.path.join(folder, max(committed)) if committed else None
+
+
+def _latest(spark: SparkSession, root: str, name: str, as_of: _dt.date, what: str) -> str:
+    path = latest_version(spark, snapshot_path(root, name, as_of))
+    if path is None:
+        raise SnapshotMissing(f"{name} has no {what} for {as_of.isoformat()}")
+    return path
+
+
 def write_table(df: DataFrame, root: str, name: str, as_of: _dt.date) -> str:
-    """Write ``df`` as CSV with a header and no index under its snapshot date,
-    replacing an earlier write of the same name and date."""
-    path = snapshot_path(root, name, as_of)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as CSV with a header and no index as a new version of its
+    snapshot date; it replaces an earlier write of the same name and date."""
+    path = new_version(snapshot_path(root, name, as_of))
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
@@ -44,11 +84,11 @@ def read_table(spark: SparkSession, root: str, name: str, as_of: _dt.date, schem
     the table has no snapshot for ``as_of``.
     """
     schema = schema or SNAPSHOT_TABLES[name]
-    path = snapshot_path(root, name, as_of)
+    path = _latest(spark, root, name, as_of, "snapshot")
     try:
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     except AnalysisException as exc:
-        raise SnapshotMissing(f"{name} has no snapshot for {as_of.isoformat()}") from exc
+        raise SnapshotMissing(f"{name} has no readable snapshot for {as_of.isoformat()}") from exc
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise SnapshotMissing(f"{name} for {as_of.isoformat()} lacks columns {missing}")
@@ -72,14 +112,14 @@ def select_snapshot(spark: SparkSession, root: str, as_of: _dt.date, names: tupl
 def write_manifests(manifests: DataFrame, root: str, as_of: _dt.date, name: str = "manifests") -> str:
     """Write (lifecycle, batch, files, ...) manifests as JSON lines, one set
     of files per lifecycle class."""
-    path = snapshot_path(root, name, as_of)
-    manifests.write.mode("overwrite").partitionBy("lifecycle").json(path)
+    path = new_version(snapshot_path(root, name, as_of))
+    manifests.write.mode("errorifexists").partitionBy("lifecycle").json(path)
     return path
 
 
 def read_manifests(spark: SparkSession, root: str, as_of: _dt.date, name: str = "manifests") -> DataFrame:
     """Read the manifests of one date back with the declared schema."""
-    path = snapshot_path(root, name, as_of)
+    path = _latest(spark, root, name, as_of, "manifests")
     schema = T.StructType([*MANIFEST.fields, T.StructField("lifecycle", T.StringType())])
     df = spark.read.schema(schema).json(path)
     return df.select("lifecycle", "batch", "files", "has_processed_folders", "total_size_gib", "file_count")
@@ -91,18 +131,15 @@ def write_lines(lines: DataFrame, root: str, name: str, as_of: _dt.date) -> str:
 
     Report texts have a fixed, small number of lines, so they go to one file.
     """
-    path = snapshot_path(root, name, as_of)
-    lines.repartition(1).sortWithinPartitions("position").select("line").write.mode("overwrite").text(path)
+    path = new_version(snapshot_path(root, name, as_of))
+    lines.repartition(1).sortWithinPartitions("position").select("line").write.mode("errorifexists").text(path)
     return path
 
 
 def read_lines(spark: SparkSession, root: str, name: str, as_of: _dt.date, first_position: int = 0) -> DataFrame:
     """Read a report text back as (position, line) in file order."""
-    path = snapshot_path(root, name, as_of)
-    try:
-        text = spark.read.text(path)
-    except AnalysisException as exc:
-        raise SnapshotMissing(f"{name} has no text for {as_of.isoformat()}") from exc
+    path = _latest(spark, root, name, as_of, "text")
+    text = spark.read.text(path)
     ordered = text.select(F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
     position = (F.row_number().over(Window.orderBy("_id")) - 1 + first_position).cast("int")
     return ordered.select(position.alias("position"), "line")

@@ -5,8 +5,9 @@ repeated.  The stream cleans and parses each line exactly as the batch job
 does, drops repeated cleaned lines with streaming de-duplication (its state
 holds every distinct line seen, since a repeat may arrive at any time), and
 keeps a streaming aggregate per (stage, batch).  The aggregate is small (one
-row per batch and stage) and is rewritten whole at every trigger, so the
-sink is idempotent: a trigger replayed after a stop writes the same rows, and
+row per batch and stage) and is published whole at every trigger as a new
+version folder, so the sink is idempotent: a trigger replayed after a stop
+publishes the same rows again, readers take the newest committed version, and
 the checkpoint makes the query resume without counting a line twice.
 """
 
@@ -20,6 +21,7 @@ from batchledger.functions.units import gib_from_hundredths
 from batchledger.operators import cloud
 from batchledger.rules import Rules
 from batchledger.sources.listing import clean_lines, listing_stage_lines, parse_lines
+from batchledger.sources.snapshots import latest_version, new_version
 from batchledger.sources.tables import OBJECT_LISTING
 
 
@@ -87,7 +89,7 @@ def start_listing_rollup(
     stats = listing_rollup(reader.parquet(source), sites, rules)
 
     def publish(batch: DataFrame, _epoch: int) -> None:
-        rollup_rows(batch).write.mode("overwrite").parquet(output)
+        rollup_rows(batch).write.parquet(new_version(output))
 
     writer = stats.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -95,5 +97,8 @@ def start_listing_rollup(
 
 
 def read_rollup(spark: SparkSession, output: str) -> DataFrame:
-    """The rollup as last published."""
-    return spark.read.parquet(output)
+    """The rollup as last published: the newest committed version."""
+    latest = latest_version(spark, output)
+    if latest is None:
+        raise FileNotFoundError(f"no rollup published under {output}")
+    return spark.read.parquet(latest)

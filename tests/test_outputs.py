@@ -40,9 +40,21 @@ def test_table_round_trip_and_same_date_rewrite(spark, root):
     assert snapshots.read_table(spark, root, "cloud_cutouts", DAY1).count() == 2
 
 
+def test_unfinished_write_is_not_read(spark, root):
+    df = from_csv(spark, CUTOUTS, schemas.CLOUD_CUTOUTS)
+    snapshots.write_table(df, root, "cloud_cutouts", DAY1)
+    # A version folder without the commit marker, as a stopped write leaves it.
+    partial = snapshots.new_version(snapshots.snapshot_path(root, "cloud_cutouts", DAY1))
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-0.csv"), "w") as fh:
+        fh.write("path,batch\nazure,XX_2024-01-01\n")
+    assert snapshots.read_table(spark, root, "cloud_cutouts", DAY1).count() == 2
+
+
 def test_read_ignores_leading_index_column(spark, root):
-    path = snapshots.snapshot_path(root, "cloud_cutouts", DAY1)
+    path = snapshots.new_version(snapshots.snapshot_path(root, "cloud_cutouts", DAY1))
     os.makedirs(path)
+    open(os.path.join(path, "_SUCCESS"), "w").close()
     with open(os.path.join(path, "part-0.csv"), "w") as fh:
         fh.write(",path,batch,jpg_count,png_count,json_count,mask_count,jpg_size_gib,png_size_gib,json_size_gib,mask_size_gib\n")
         fh.write("0,azure,MD_2024-06-01,5,5,5,5,1.5,1.0,1.0,0.25\n")
@@ -76,7 +88,8 @@ def test_manifest_round_trip(spark, small_dir, root):
     snapshots.write_manifests(manifests, root, DAY1)
     back = snapshots.read_manifests(spark, root, DAY1)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, manifests.collect()))
-    assert set(os.listdir(snapshots.snapshot_path(root, "manifests", DAY1))) >= {
+    written = snapshots.latest_version(spark, snapshots.snapshot_path(root, "manifests", DAY1))
+    assert set(os.listdir(written)) >= {
         "lifecycle=preprocessed", "lifecycle=processed"}
 
 
