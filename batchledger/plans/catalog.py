@@ -27,7 +27,7 @@ from batchledger.schemas import DETAIL_TABLES
 from batchledger.session import materialize, run_folder
 from batchledger.sources import listing as L
 from batchledger.sources import snapshots
-from batchledger.sources.archive import lts_batch_folders, lts_invalid_dirs as _invalid_dirs
+from batchledger.sources.archive import lts_batch_folders, lts_invalid_dirs as _invalid_dirs, unique_entries
 from batchledger.sources.tables import Inventory, load_inventory
 
 RULES = Rules()
@@ -249,7 +249,7 @@ def unarchived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     cloud_files = allowed.groupBy("stage", "path").agg(
         F.min("batch").alias("batch"), F.max("size_bytes").alias("size_bytes")
     )
-    archived = views.archive_view(inv, RULES).unique.where(~F.col("is_dir")).select(
+    archived = unique_entries(inv.entries, inv.locations).where(~F.col("is_dir")).select(
         "stage", F.col("rel_path").alias("path")
     )
     return cloud_files.join(archived, ["stage", "path"], "left_anti").select("stage", "batch", "path", "size_bytes")

@@ -66,7 +66,7 @@ def cloud_inventory_job(
     allowed = cloud.site_allowlist(cloud.cloud_batch_key(good), inv.sites)
     files = allowed.where((F.col("stage") != "developed") | cloud.in_developed_folder(rules))
     stats = materialize(cloud.cloud_batch_stats(files, rules), "cloud_batch_stats")
-    view = views.CloudView(files=files, stats=stats)
+    view = views.CloudView(files, stats=stats, rules=rules)
     for name, df in view.details().items():
         snapshots.write_table(df, out_root, name, as_of)
 

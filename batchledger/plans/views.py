@@ -14,6 +14,7 @@ not of files.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -26,12 +27,20 @@ from batchledger.sources.archive import unique_entries
 from batchledger.sources.tables import Inventory
 
 
-@dataclass(frozen=True)
 class CloudView:
-    """Cloud files that reach the details, and their per-(stage, batch) stats."""
+    """Cloud files that reach the details, and their per-(stage, batch)
+    statistics, written once on first use."""
+
+    def __init__(self, files: DataFrame, stats: DataFrame | None = None, rules: Rules = Rules()):
+        self.files = files
+        self._stats = stats
+        self.rules = rules
 
-    files: DataFrame
-    stats: DataFrame
+    @functools.cached_property
+    def stats(self) -> DataFrame:
+        if self._stats is not None:
+            return self._stats
+        return materialize(cloud.cloud_batch_stats(self.files, self.rules), "cloud_batch_stats")
 
     def details(self) -> dict[str, DataFrame]:
         return {
@@ -42,20 +51,37 @@ class CloudView:
 
 
 def cloud_view(inv: Inventory, rules: Rules = Rules()) -> CloudView:
-    files = cloud.cloud_files(inv.listing, inv.sites, rules)
-    return CloudView(files=files, stats=materialize(cloud.cloud_batch_stats(files, rules), "cloud_batch_stats"))
+    return CloudView(cloud.cloud_files(inv.listing, inv.sites, rules), rules=rules)
 
 
-@dataclass(frozen=True)
 class ArchiveView:
-    """Unique archive entries, per-folder and per-copy statistics and copy
-    format types."""
-
-    unique: DataFrame
-    folders: DataFrame
-    copies: DataFrame
-    formats: DataFrame
-    locations: DataFrame
+    """Unique archive entries, then per-folder statistics, per-copy statistics
+    and copy format types, each written once on first use, so a query pays
+    only for the reduced tables it reads."""
+
+    def __init__(
+        self, inv: Inventory, rules: Rules = Rules(), unique: DataFrame | None = None,
+        folders: DataFrame | None = None,
+    ):
+        self.inv = inv
+        self.rules = rules
+        self.locations = inv.locations
+        self.unique = unique if unique is not None else unique_entries(inv.entries, inv.locations)
+        self._folders = folders
+
+    @functools.cached_property
+    def folders(self) -> DataFrame:
+        if self._folders is not None:
+            return self._folders
+        return materialize(archive.folder_stats(self.unique), "archive_folders")
+
+    @functools.cached_property
+    def copies(self) -> DataFrame:
+        return materialize(archive.archive_copies(self.folders, self.rules), "archive_copies")
+
+    @functools.cached_property
+    def formats(self) -> DataFrame:
+        return materialize(archive.copy_format_types(self.copies, self.inv.sidecars, self.rules), "copy_format_types")
 
     def developed_location(self) -> DataFrame:
         return archive.developed_location(self.folders, self.locations, self.copies)
@@ -71,11 +97,7 @@ class ArchiveView:
 def archive_view(
     inv: Inventory, rules: Rules = Rules(), unique: DataFrame | None = None, folders: DataFrame | None = None
 ) -> ArchiveView:
-    unique = unique if unique is not None else unique_entries(inv.entries, inv.locations)
-    folders = folders if folders is not None else materialize(archive.folder_stats(unique), "archive_folders")
-    copies = materialize(archive.archive_copies(folders, rules), "archive_copies")
-    formats = materialize(archive.copy_format_types(copies, inv.sidecars, rules), "copy_format_types")
-    return ArchiveView(unique=unique, folders=folders, copies=copies, formats=formats, locations=inv.locations)
+    return ArchiveView(inv, rules, unique=unique, folders=folders)
 
 
 @dataclass(frozen=True)
@@ -111,10 +133,12 @@ def all_details(inv: Inventory, rules: Rules = Rules()) -> dict[str, DataFrame]:
     submitted from two threads so that their stages share the cluster instead
     of running one after the other.
     """
+    cloud_side, archive_side = cloud_view(inv, rules), archive_view(inv, rules)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        cloud_side = pool.submit(cloud_view, inv, rules)
-        archive_side = pool.submit(archive_view, inv, rules)
-        return {**cloud_side.result().details(), **archive_side.result().details()}
+        done = [pool.submit(lambda: cloud_side.stats), pool.submit(lambda: archive_side.formats)]
+        for future in done:
+            future.result()
+    return {**cloud_side.details(), **archive_side.details()}
 
 
 def status_of(rec: Reconciled, versions: DataFrame, as_of: _dt.date) -> DataFrame:

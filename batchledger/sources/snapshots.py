@@ -17,7 +17,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,10 +126,11 @@ def read_manifests(spark: SparkSession, root: str, as_of: _dt.date, name: str =
 
 
 def write_lines(lines: DataFrame, root: str, name: str, as_of: _dt.date) -> str:
-    """Write (position, line) rows as one text file in position order,
-    replacing an earlier write of the same name and date.
+    """Write (position, line) rows as one text file in position order, as a
+    new version of ``name`` and ``as_of``.
 
-    Report texts have a fixed, small number of lines, so they go to one file.
+    Report texts have a small, fixed number of lines (at most ten), so they
+    are gathered into one ordered file.
     """
     path = new_version(snapshot_path(root, name, as_of))
     lines.repartition(1).sortWithinPartitions("position").select("line").write.mode("errorifexists").text(path)
@@ -137,9 +138,12 @@ def write_lines(lines: DataFrame, root: str, name: str, as_of: _dt.date) -> str:
 
 
 def read_lines(spark: SparkSession, root: str, name: str, as_of: _dt.date, first_position: int = 0) -> DataFrame:
-    """Read a report text back as (position, line) in file order."""
+    """Read a report text back as (position, line) in file order.
+
+    A report text is one small file, read as one partition, so the row ids
+    Spark assigns while reading count the lines from 0 in file order.
+    """
     path = _latest(spark, root, name, as_of, "text")
-    text = spark.read.text(path)
-    ordered = text.select(F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
-    position = (F.row_number().over(Window.orderBy("_id")) - 1 + first_position).cast("int")
-    return ordered.select(position.alias("position"), "line")
+    text = spark.read.text(path).coalesce(1)
+    position = (F.monotonically_increasing_id() + F.lit(first_position)).cast("int")
+    return text.select(position.alias("position"), F.col("value").alias("line"))
