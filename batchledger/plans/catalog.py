@@ -27,7 +27,7 @@ from batchledger.schemas import DETAIL_TABLES
 from batchledger.session import materialize, run_folder
 from batchledger.sources import listing as L
 from batchledger.sources import snapshots
-from batchledger.sources.archive import lts_batch_folders, lts_invalid_dirs as _invalid_dirs, unique_entries
+from batchledger.sources.archive import lts_batch_folders, lts_invalid_dirs as _invalid_dirs
 from batchledger.sources.tables import Inventory, load_inventory
 
 RULES = Rules()
@@ -243,14 +243,19 @@ def copy_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unarchived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cloud files of valid batches without a copy of the same stage and
-    relative path on any archive mount."""
+    relative path on any archive mount.
+
+    Both sides are keyed by the full path, so a large batch spreads over all
+    tasks.  Repeats of an archive entry never differ in being a file, so files
+    are selected before the de-duplication and the test reaches the scan.
+    """
     inv = _inv(spark, data_dir)
     allowed = C.site_allowlist(C.cloud_batch_key(L.listing_parse(inv.listing, RULES)), inv.sites)
     cloud_files = allowed.groupBy("stage", "path").agg(
         F.min("batch").alias("batch"), F.max("size_bytes").alias("size_bytes")
     )
-    archived = unique_entries(inv.entries, inv.locations).where(~F.col("is_dir")).select(
-        "stage", F.col("rel_path").alias("path")
+    archived = (
+        _listed_entries(inv).where(~F.col("is_dir")).select("stage", F.col("rel_path").alias("path")).distinct()
     )
     return cloud_files.join(archived, ["stage", "path"], "left_anti").select("stage", "batch", "path", "size_bytes")
 
