@@ -116,7 +116,7 @@ def daily_report_job(
     snapshots.write_table(reconcile.developed_duplicates(details["lts_developed"]), out_root, "developed_duplicates", as_of)
     snapshots.write_table(status, out_root, "batch_status", as_of)
     snapshots.write_table(summary.processed_by_state(status), out_root, "processed_by_state", as_of)
-    storage = summary.storage_totals(rec.uploads, rec.developed, rec.cutouts)
+    storage = materialize(summary.storage_totals(rec.uploads, rec.developed, rec.cutouts), "storage_totals")
     snapshots.write_table(storage, out_root, "storage_totals", as_of)
     snapshots.write_lines(reports.summary_report(storage, as_of), out_root, "summary_report", as_of)
     action = reports.actionable_report(
