@@ -11,13 +11,16 @@ def format_type(content: Column | str, key: Column | str) -> Column:
     null included), 'old' if it is an object without it, else 'unknown'.
 
     Parsing is the JVM JSON parser of ``json_object_keys``, which returns null
-    for invalid text, arrays, scalars and a leading byte-order mark.  It accepts
-    trailing text after a complete object, so an object must also end the text.
+    for invalid text, arrays, scalars and a leading byte-order mark.  That
+    parser stops after the first complete object, so the text must also end
+    with that object and, wrapped in brackets, read as an array of exactly one
+    value: a second object or other trailing text makes the file invalid.
     """
     c = F.col(content) if isinstance(content, str) else content
     k = F.col(key) if isinstance(key, str) else key
     keys = F.json_object_keys(c)
-    is_object = keys.isNotNull() & c.rlike(r"\}\s*$")
+    single = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    is_object = keys.isNotNull() & c.rlike(r"\}\s*$") & single
     return (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unknown"))
         .when(F.array_contains(keys, k), F.lit("new"))

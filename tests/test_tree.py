@@ -132,6 +132,8 @@ def test_upload_scope_with_empty_subfolder(spark):
     ('{"annotations": []}', "new"), ('{"annotations": null}', "new"), ("{}", "old"),
     ('{"x": {"annotations": 1}}', "old"), ("{bad", "unknown"), ("", "unknown"), (None, "unknown"),
     ("[1, 2]", "unknown"), ("﻿{\"annotations\": 1}", "unknown"),
+    ('{"annotations": 1} {"b": 2}', "unknown"), ('{"annotations": 1}]', "unknown"),
+    ('  {"annotations": {"x": [1, {"y": null}]}}\n', "new"), ('{"a": 1} trailing', "unknown"),
 ])
 def test_sidecar_format(spark, content, expected):
     entries = B.entries(spark, [("lts_a", "developed", "MD_2024-01-02/metadata/a.json", 10),
