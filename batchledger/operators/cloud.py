@@ -113,9 +113,10 @@ def cloud_file_kinds(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
-def cloud_batch_stats(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def cloud_batch_stats(files: DataFrame, rules: Rules = Rules(), key: Column | None = None) -> DataFrame:
     """One row per (stage, batch) with every count and byte sum the three
-    cloud detail tables need."""
+    cloud detail tables need.  With ``key``, files are grouped by that
+    expression and ``batch`` is the group's own value."""
     size = F.col("size")
 
     def count(c: str) -> Column:
@@ -127,7 +128,10 @@ def cloud_batch_stats(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
     def of_kind(k: str) -> Column:
         return F.col("kind") == k
 
-    return cloud_file_kinds(files, rules).groupBy("stage", "batch").agg(
+    group = ("stage", "batch") if key is None else ("stage", key)
+    carried = [] if key is None else [F.any_value("batch").alias("batch")]
+    return cloud_file_kinds(files, rules).groupBy(*group).agg(
+        *carried,
         F.count(F.lit(1)).alias("file_count"),
         F.sum(size).alias("size_cb"),
         F.bool_or("processed").alias("processed"),
@@ -151,6 +155,28 @@ def cloud_batch_stats(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
 
 
+def cloud_batch_stats_from_parsed(parsed: DataFrame, sites: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The statistics of :func:`cloud_batch_stats`, computed from parsed lines
+    (stage, path, size_cb) with the batch name checked once per batch.
+
+    Files are grouped by their first path segment; the name rule and the site
+    list are then applied to the per-batch rows.  The group's name is passed on
+    as an aggregate value, so these tests stay above the aggregation and run
+    once per batch instead of once per file.  The developed-folder rule decides
+    which files count, so it stays per file.
+    """
+    candidate = F.regexp_extract(F.col("path"), r"^/*([^/]+)", 1)
+    files = parsed.select("stage", "path", "size_cb", candidate.alias("batch")).where(
+        (F.col("stage") != "developed") | in_developed_folder(rules)
+    )
+    grouped = cloud_batch_stats(files, rules, key=F.col("batch").alias("_batch"))
+    name = F.col("batch")
+    underscores = F.length(name) - F.length(F.replace(name, F.lit("_"), F.lit("")))
+    valid = grouped.where((underscores == 1) & lenient_date(F.substring_index(name, "_", -1)).isNotNull())
+    listed = sites.where(F.col("on_site_list")).select("state")
+    return valid.withColumn("state", batch_state("batch")).join(listed, "state", "left_semi").drop("_batch", "state")
+
+
 def cloud_processed_flag(stats: DataFrame) -> DataFrame:
     """(stage, batch, processed): any path of the group has a segment that is
     exactly a processing-output folder, marker objects included."""

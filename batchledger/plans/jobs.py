@@ -65,7 +65,7 @@ def cloud_inventory_job(
     good = parsed.where(F.col("reason").isNull()).select("stage", "path", "size_bytes", "size_cb")
     allowed = cloud.site_allowlist(cloud.cloud_batch_key(good), inv.sites)
     files = allowed.where((F.col("stage") != "developed") | cloud.in_developed_folder(rules))
-    stats = materialize(cloud.cloud_batch_stats(files, rules), "cloud_batch_stats")
+    stats = materialize(cloud.cloud_batch_stats_from_parsed(good, inv.sites, rules), "cloud_batch_stats")
     view = views.CloudView(files, stats=stats, rules=rules)
     for name, df in view.details().items():
         snapshots.write_table(df, out_root, name, as_of)

@@ -24,6 +24,7 @@ from batchledger.operators import archive, cloud, reconcile, status
 from batchledger.rules import Rules
 from batchledger.session import materialize
 from batchledger.sources.archive import unique_entries
+from batchledger.sources.listing import parsed_files
 from batchledger.sources.tables import Inventory
 
 
@@ -31,16 +32,25 @@ class CloudView:
     """Cloud files that reach the details, and their per-(stage, batch)
     statistics, written once on first use."""
 
-    def __init__(self, files: DataFrame, stats: DataFrame | None = None, rules: Rules = Rules()):
+    def __init__(
+        self, files: DataFrame, stats: DataFrame | None = None, rules: Rules = Rules(),
+        parsed: DataFrame | None = None, sites: DataFrame | None = None,
+    ):
         self.files = files
         self._stats = stats
         self.rules = rules
+        self._parsed = parsed
+        self._sites = sites
 
     @functools.cached_property
     def stats(self) -> DataFrame:
         if self._stats is not None:
             return self._stats
-        return materialize(cloud.cloud_batch_stats(self.files, self.rules), "cloud_batch_stats")
+        if self._parsed is not None and self._sites is not None:
+            reduced = cloud.cloud_batch_stats_from_parsed(self._parsed, self._sites, self.rules)
+        else:
+            reduced = cloud.cloud_batch_stats(self.files, self.rules)
+        return materialize(reduced, "cloud_batch_stats")
 
     def details(self) -> dict[str, DataFrame]:
         return {
@@ -51,7 +61,10 @@ class CloudView:
 
 
 def cloud_view(inv: Inventory, rules: Rules = Rules()) -> CloudView:
-    return CloudView(cloud.cloud_files(inv.listing, inv.sites, rules), rules=rules)
+    return CloudView(
+        cloud.cloud_files(inv.listing, inv.sites, rules), rules=rules,
+        parsed=parsed_files(inv.listing, rules), sites=inv.sites,
+    )
 
 
 class ArchiveView:
