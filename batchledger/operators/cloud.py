@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchledger.functions.dates import batch_state, lenient_date
-from batchledger.functions.paths import extension, file_name, segments
+from batchledger.functions.paths import extension, segments
 from batchledger.functions.units import gib, gib_from_hundredths, gib_or_zero
 from batchledger.rules import Rules
 from batchledger.sources.listing import parsed_files
