@@ -102,15 +102,18 @@ _KEYED = ("stage", "path", "batch", "state", "size_bytes")
 
 
 def cloud_batch_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed cloud files whose first segment is a state and a real date, with batch and state."""
     return C.cloud_batch_key(L.listing_parse(_inv(spark, data_dir).listing, RULES)).select(*_KEYED)
 
 
 def site_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed cloud files of batches whose state is on the site list."""
     inv = _inv(spark, data_dir)
     return C.site_allowlist(C.cloud_batch_key(L.listing_parse(inv.listing, RULES)), inv.sites).select(*_KEYED)
 
 
 def developed_folder_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Developed cloud files that lie in a recognised developed folder."""
     inv = _inv(spark, data_dir)
     allowed = C.site_allowlist(C.cloud_batch_key(L.listing_parse(inv.listing, RULES)), inv.sites)
     return C.developed_folder_filter(allowed, RULES)
@@ -121,26 +124,32 @@ def _cloud(spark: SparkSession, data_dir: str) -> views.CloudView:
 
 
 def batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (stage, batch): the file list, file count, total GiB and processed flag."""
     return C.batch_manifest(_cloud(spark, data_dir).files, RULES)
 
 
 def cloud_processed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (stage, batch): whether any path has a processing-output folder."""
     return C.cloud_processed_flag(_cloud(spark, data_dir).stats)
 
 
 def preprocessed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cloud upload batches that also have a developed batch in the cloud."""
     return C.preprocessed_batches(_cloud(spark, data_dir).stats)
 
 
 def unpreprocessed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cloud upload batches without a developed batch in the cloud."""
     return C.unpreprocessed_batches(_cloud(spark, data_dir).stats)
 
 
 def lifecycle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(lifecycle, batch) of the four cloud lifecycle classes."""
     return C.lifecycle_classes(_cloud(spark, data_dir).stats)
 
 
 def lifecycle_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch count and upload TiB of each lifecycle class, empty classes included."""
     return C.lifecycle_totals(_cloud(spark, data_dir).stats).select("lifecycle", "batch_count", "size_tib")
 
 
@@ -150,14 +159,17 @@ def lifecycle_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAU
 
 
 def cloud_upload_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cloud upload detail table: raw and JPG counts, size, developed flag."""
     return C.cloud_upload_details(_cloud(spark, data_dir).stats)
 
 
 def cloud_developed_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cloud developed detail table: image, metadata and mask counts and sizes."""
     return C.cloud_developed_details(_cloud(spark, data_dir).stats)
 
 
 def cloud_cutout_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cloud cutout detail table: counts and sizes of the four crop kinds."""
     return C.cloud_cutout_details(_cloud(spark, data_dir).stats)
 
 
@@ -173,70 +185,86 @@ def _listed_entries(inv: Inventory) -> DataFrame:
 
 
 def lts_batch_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid batch folders of every mount and stage."""
     return lts_batch_folders(_listed_entries(_inv(spark, data_dir)), RULES)
 
 
 def lts_invalid_dirs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-level archive directories that are not valid batch folders, as warnings."""
     return _invalid_dirs(_listed_entries(_inv(spark, data_dir)), RULES)
 
 
 def folder_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive GiB of every folder of every archive batch copy."""
     return A.folder_size(_archive(spark, data_dir).folders, RULES)
 
 
 def upload_subfolder_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GiB of each archive upload copy held in its subfolders."""
     return A.upload_subfolder_size(_archive(spark, data_dir).copies)
 
 
 def upload_count_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of each archive upload copy that its counts cover."""
     av = _archive(spark, data_dir)
     return A.upload_count_scope(av.unique, av.copies)
 
 
 def developed_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each archive upload copy, the first mount holding the developed batch."""
     return _archive(spark, data_dir).developed_location()
 
 
 def lts_upload_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive upload detail table."""
     return _archive(spark, data_dir).details()["lts_uploads"]
 
 
 def lts_developed_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive developed detail table."""
     return _archive(spark, data_dir).details()["lts_developed"]
 
 
 def lts_cutout_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive cutout detail table."""
     return _archive(spark, data_dir).details()["lts_cutouts"]
 
 
 def lts_unprocessed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each archive developed copy lacks its metadata or mask folder."""
     return A.lts_unprocessed_flag(_archive(spark, data_dir).copies)
 
 
 def counts_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each archive developed or cutout copy has equal per-kind counts."""
     return A.counts_match(_archive(spark, data_dir).copies)
 
 
 def sample_sidecar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sidecar that decides each archive developed or cutout copy's format."""
     copies = _archive(spark, data_dir).copies
     return A.sample_sidecar(copies.where(F.col("stage").isin("developed", "cutouts")))
 
 
 def format_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """new, old or unknown format of each archive developed or cutout copy."""
     return _archive(spark, data_dir).formats
 
 
 def missing_developed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stems of archive developed copies missing their image, metadata or mask."""
     av = _archive(spark, data_dir)
     return A.missing_developed_files(av.unique, av.copies)
 
 
 def missing_cutout_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crop stems of archive cutout copies missing one of their four files."""
     av = _archive(spark, data_dir)
     return A.missing_cutout_files(av.unique, av.copies)
 
 
 def copy_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that some but not all archive copies of a batch hold."""
     av = _archive(spark, data_dir)
     return A.copy_divergence(av.unique, av.locations, av.copies)
 
@@ -274,15 +302,18 @@ def _reconciled(spark: SparkSession, data_dir: str) -> tuple[Inventory, views.Re
 
 
 def dedupe_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most one archive upload row per batch."""
     return R.dedupe_uploads(_details(spark, data_dir)[1]["lts_uploads"])
 
 
 def upload_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive upload rows with empty-looking ones replaced by the cloud's numbers."""
     d = _details(spark, data_dir)[1]
     return R.upload_backfill(R.dedupe_uploads(d["lts_uploads"]), d["cloud_uploads"])
 
 
 def dedupe_developed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most one archive developed row per batch, chosen by content."""
     inv, d = _details(spark, data_dir)
     return R.dedupe_developed(d["lts_developed"], inv.locations)
 
@@ -294,6 +325,7 @@ def developed_duplicates(spark: SparkSession, data_dir: str, as_of: _dt.date = D
 
 
 def exclude_duplicate_cutouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cutout rows of both stores left after removing batches held twice on the archive."""
     d = _details(spark, data_dir)[1]
     lts, az = R.exclude_duplicate_cutouts(d["lts_cutouts"], d["cloud_cutouts"])
     return lts.select(F.lit("lts").alias("side"), "path", "batch").unionByName(
@@ -302,23 +334,28 @@ def exclude_duplicate_cutouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_empty_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(stage, batch) removed from reconciliation because the archive side is all zero."""
     rec = _reconciled(spark, data_dir)[1]
     return R.drop_empty_batches(rec.uploads_joined, rec.developed_joined, rec.cutouts_joined)
 
 
 def reconcile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and cloud upload rows joined per batch."""
     return _reconciled(spark, data_dir)[1].uploads.select(*R.RECONCILED_UPLOAD_COLUMNS)
 
 
 def reconcile_developed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and cloud developed rows joined per batch."""
     return _reconciled(spark, data_dir)[1].developed.select(*R.RECONCILED_DEVELOPED_COLUMNS)
 
 
 def reconcile_cutouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and cloud cutout rows joined per batch."""
     return _reconciled(spark, data_dir)[1].cutouts.select(*R.RECONCILED_CUTOUT_COLUMNS)
 
 
 def version_calendar(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Rig version ranges with open ends closed at the run date."""
     return S.version_calendar(_inv(spark, data_dir).versions, as_of)
 
 
@@ -333,6 +370,7 @@ def batch_status(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_A
 
 
 def version_lookup(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The rig version in use on each batch's date at its state."""
     inv, rec = _reconciled(spark, data_dir)
     batches = rec.uploads.select("batch").unionByName(rec.developed.select("batch")).unionByName(
         rec.cutouts.select("batch")
@@ -341,37 +379,45 @@ def version_lookup(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT
 
 
 def preprocessed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each batch is preprocessed, recomputed across both stores."""
     return S.preprocessed_flag(_status(spark, data_dir))
 
 
 def processed_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches per state that are processed and not processed."""
     return M.processed_by_state(_status(spark, data_dir))
 
 
 def storage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TiB per stage, each reconciled batch counted once."""
     rec = _reconciled(spark, data_dir)[1]
     return M.storage_totals(rec.uploads, rec.developed, rec.cutouts)
 
 
 def archive_gap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage, batches in the cloud but not on the archive."""
     return M.archive_gap_counts(_status(spark, data_dir))
 
 
 def backlog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches not yet preprocessed or processed, and those of unknown state."""
     return M.backlog_counts(_status(spark, data_dir))
 
 
 def image_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw images uploaded and developed images over all batches."""
     return M.image_totals(_status(spark, data_dir))
 
 
 def summary_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The dated storage summary lines, also written as dated text."""
     rec = _reconciled(spark, data_dir)[1]
     report = P.summary_report(M.storage_totals(rec.uploads, rec.developed, rec.cutouts), as_of)
     return _dated_text(report, "summary_report", as_of)
 
 
 def actionable_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The dated action list lines, also written as dated text."""
     status = materialize(_status(spark, data_dir, as_of), "batch_status")
     report = P.actionable_report(M.backlog_counts(status), M.archive_gap_counts(status), M.image_totals(status), as_of)
     return _dated_text(report, "actionable_report", as_of)
@@ -450,10 +496,12 @@ def manifest_jsonl(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT
 
 
 def cloud_inventory_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the cloud job into a fresh folder and return its per-batch totals."""
     return jobs.cloud_inventory_job(spark, _inv(spark, data_dir), run_folder(spark, "cloud_inventory"), as_of, RULES)
 
 
 def archive_inventory_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the archive job into a fresh folder and return its per-copy totals."""
     return jobs.archive_inventory_job(spark, _inv(spark, data_dir), run_folder(spark, "archive_inventory"), as_of, RULES)
 
 
@@ -466,4 +514,5 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAU
 
 
 def scheduled_inventory_run(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Run the three jobs for ``as_of`` into a fresh folder and return the status table."""
     return jobs.scheduled_inventory_run(spark, _inv(spark, data_dir), run_folder(spark, "scheduled_run"), as_of, RULES)
