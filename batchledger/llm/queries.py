@@ -15,6 +15,7 @@ from batchledger.llm.quality import fit_quality, score_quality
 from batchledger.llm.repetition import judge_repetition
 from batchledger.llm.sharding import shard_documents
 from batchledger.llm.similarity import link_similar
+from batchledger.llm.substrings import remove_repeats
 from batchledger.llm.urls import judge_urls
 
 
@@ -103,3 +104,16 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Components of documents whose three-word shingles agree to nine tenths."""
     return link_similar(table(spark, tables, "documents"), size=3, percent=90)
+
+
+def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses and keeps when repeated strings of 400 bytes go."""
+    cleaned = remove_repeats(table(spark, tables, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cleaned.select(
+        "doc_id",
+        F.col("n_bytes").cast("long"),
+        lost.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
