@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from batchledger.llm.decontamination import score_contamination
 from batchledger.llm.language import fit_languages, identify_languages
+from batchledger.llm.lines import drop_repeated_lines
 from batchledger.llm.mixing import mix_sources
 from batchledger.llm.quality import fit_quality, score_quality
 from batchledger.llm.repetition import judge_repetition
@@ -117,3 +118,9 @@ def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def distinct_line_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats, exactly
+    or but for one word."""
+    return drop_repeated_lines(table(spark, tables, "documents"))
