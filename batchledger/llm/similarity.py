@@ -24,6 +24,10 @@ from batchledger.session import materialize
 SKETCH = 1 << 20
 _SLOTS = 64
 BIT_WORDS = 8
+#: Words of the longer bit rows that pairs are sifted by before their sets move.
+WIDE_WORDS = 64
+#: Ids that may be sent to every task; more are joined by shuffling.
+SENT_IDS = 1_000_000
 GROUP = 32
 #: Documents of one shingle that meet in one task; more are split into parts
 #: that meet pairwise.
@@ -80,9 +84,17 @@ def count_tokens(docs: DataFrame, size: int) -> np.ndarray:
     return totals.reshape(2, SKETCH)
 
 
+def bit_rows(runs: np.ndarray, rows: np.ndarray, count: int, width: int) -> np.ndarray:
+    """For each row, ``width`` words in which every shingle sets one bit."""
+    table = np.zeros((count, width * 64), bool)
+    table[rows, (runs % np.uint64(width * 64)).astype(np.int64)] = True
+    return np.packbits(table, axis=1).view(np.uint64)
+
+
 def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row for each document: ``n`` shingles, the set's 128-bit name
-    (``name_a``, ``name_b``), a bit row and the ``rarest`` shingles to join on."""
+    (``name_a``, ``name_b``), a short and a wide bit row and the ``rarest``
+    shingles to join on."""
     totals = count_tokens(docs, size)
     all_words = max(int(totals[0].sum()), 1)
     # Expected rarity from the words' shares, in steps; shingles far more
@@ -106,24 +118,20 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             begin = np.cumsum(n) - n
             filled = n > 0
             names = np.zeros((2, chunk.rows), np.uint64)
-            bits = np.zeros((chunk.rows, BIT_WORDS), np.uint64)
             if filled.any():
                 for k in range(2):
                     names[k, filled] = np.add.reduceat(mix(runs + np.uint64(k + 1)), begin[filled])
-                place = (runs >> np.uint64(6)) % np.uint64(BIT_WORDS)
-                bit = np.uint64(1) << (runs & np.uint64(63))
-                for word in range(BIT_WORDS):
-                    bits[filled, word] = np.bitwise_or.reduceat(np.where(place == word, bit, np.uint64(0)), begin[filled])
+            bits, wide = (bit_rows(runs, rows, chunk.rows, width) for width in (BIT_WORDS, WIDE_WORDS))
             prefix = np.where(filled, n + (-percent * n // 100) + 1, 0)
             kept = np.arange(len(runs)) - begin[rows] < prefix[rows]
             rarest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array(runs[kept].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [chunk.batch.column(0), pa.array(n), *[pa.array(x.view(np.int64)) for x in names], pa.array([b.tobytes() for b in bits], pa.binary()), rarest],
-                ["doc_id", "n", "name_a", "name_b", "bits", "rarest"],
+                [chunk.batch.column(0), pa.array(n), *[pa.array(x.view(np.int64)) for x in names], *[pa.array([row.tobytes() for row in table], pa.binary()) for table in (bits, wide)], rarest],
+                ["doc_id", "n", "name_a", "name_b", "bits", "wide", "rarest"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n long, name_a long, name_b long, bits binary, rarest array<long>"
+        describe, "doc_id long, n long, name_a long, name_b long, bits binary, wide binary, rarest array<long>"
     )
 
 
@@ -224,6 +232,21 @@ def find_pairs(meetings: DataFrame, percent: int, nearest: bool) -> DataFrame:
     return meetings.repartition(*order).sortWithinPartitions(*order, "bits", "doc_id").mapInArrow(run, "a long, b long").distinct()
 
 
+def sift_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop the pairs whose wide bit rows differ too much for a link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, WIDE_WORDS) for c in ("left", "right"))
+            differ = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * batch["n"].to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    wide = lambda end, bits, n: sets.select(F.col("doc_id").alias(end), F.col("wide").alias(bits), F.col("n").alias(n))
+    both = pairs.join(wide("a", "left", "n_a"), "a").join(wide("b", "right", "n_b"), "b")
+    return both.select("a", "b", "left", "right", (F.col("n_a") + F.col("n_b")).alias("n")).mapInArrow(run, "a long, b long")
+
+
 def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
 
@@ -235,7 +258,8 @@ def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
             tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[order].view(np.int64)))
             yield pa.RecordBatch.from_arrays([chunk.batch.column(0), tokens], ["doc_id", "tokens"])
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "similar-ids")
+    named = F.broadcast(named) if named.count() <= SENT_IDS else named
     tokens = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, tokens array<long>")
     tokens = materialize(tokens.select("doc_id", F.array_distinct("tokens").alias("tokens")), "similar-sets")
     shared = F.size(F.array_intersect("left", "right"))
@@ -271,10 +295,11 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     meetings = met.join(alone.select("doc_id", "n", "bits"), "doc_id")
 
     near = find_pairs(meetings.withColumn("label", F.col("doc_id")), percent, nearest=True)
-    links = materialize(verify_pairs(materialize(near, "near-pairs"), docs, size, percent), "near-links")
+    near = materialize(sift_pairs(near, alone, percent), "near-pairs")
+    links = materialize(verify_pairs(near, docs, size, percent), "near-links")
     known = materialize(connect(links), "near-components")
     labelled = meetings.join(known, meetings["doc_id"] == known["id"], "left").withColumn("label", F.coalesce("component", "doc_id")).drop("id", "component")
-    rest = materialize(find_pairs(labelled, percent, nearest=False), "other-pairs")
+    rest = materialize(sift_pairs(find_pairs(labelled, percent, nearest=False), alone, percent), "other-pairs")
     more = materialize(verify_pairs(rest, docs, size, percent), "other-links")
     if not more.isEmpty():
         known = materialize(connect(links.unionByName(more)), "components")
