@@ -14,13 +14,16 @@ def format_type(content: Column | str, key: Column | str) -> Column:
     for invalid text, arrays, scalars and a leading byte-order mark.  That
     parser stops after the first complete object, so the text must also end
     with that object and, wrapped in brackets, read as an array of exactly one
-    value: a second object or other trailing text makes the file invalid.
+    value: a second object or other trailing text makes the file invalid.  It
+    also accepts single quotes; a strict reading of the same text rules them and
+    bare control characters out.
     """
     c = F.col(content) if isinstance(content, str) else content
     k = F.col(key) if isinstance(key, str) else key
     keys = F.json_object_keys(c)
     single = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
-    is_object = keys.isNotNull() & c.rlike(r"\}\s*$") & single
+    strict = F.from_json(c, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    is_object = keys.isNotNull() & strict & c.rlike(r"\}\s*$") & single
     return (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unknown"))
         .when(F.array_contains(keys, k), F.lit("new"))

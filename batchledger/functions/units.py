@@ -41,5 +41,5 @@ def gib_or_zero(byte_sum: Column) -> Column:
 
 def plain_number(x: Column) -> Column:
     """A double as fixed-point text without trailing zeros (no exponent)."""
-    text = x.cast(T.DecimalType(38, 18)).cast("string")
+    text = x.cast(T.DecimalType(38, 28)).cast("string")
     return F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", "")

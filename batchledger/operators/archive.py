@@ -53,6 +53,7 @@ def folder_stats(unique: DataFrame) -> DataFrame:
     png = name.endswith(".png")
     return unique.withColumn("folder", folder).groupBy("location", "stage", "folder").agg(
         F.bool_or("is_dir").alias("dir_exists"),
+        F.bool_or(F.col("is_dir") | top).alias("is_entry"),
         n(F.lit(True)).alias("n_files"),
         b(F.lit(True)).alias("b_files"),
         n(name.endswith(".jpg")).alias("n_jpg"),
@@ -132,7 +133,8 @@ _FALSE_FILLED = ("has_subdir", "has_images_dir", "has_metadata_dir", "has_masks_
 
 def top_level(folders: DataFrame) -> DataFrame:
     """(location, stage, name, is_dir) of every entry directly below a stage root."""
-    return folders.where(~F.col("folder").contains("/") & (F.col("folder") != "")).select(
+    own = F.col("is_entry") & ~F.col("folder").contains("/") & (F.col("folder") != "")
+    return folders.where(own).select(
         "location", "stage", F.col("folder").alias("name"), F.col("dir_exists").alias("is_dir")
     )
 

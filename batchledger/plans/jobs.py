@@ -89,9 +89,8 @@ def archive_inventory_job(
     unique = unique_entries(inv.entries, inv.locations)
     folders = materialize(archive.folder_stats(unique), "archive_folders")
     invalid = archive.invalid_dirs(folders, rules)
-    snapshots.write_table(invalid, out_root, "lts_invalid_dirs", as_of)
-    for row in invalid.limit(20).collect():
-        log.warning("not a batch folder: %s %s %r", row.location, row.stage, row.name)
+    path = snapshots.write_table(invalid, out_root, "lts_invalid_dirs", as_of)
+    log.warning("%d top-level folders are no batch folders, listed in %s", invalid.count(), path)
 
     view = views.archive_view(inv, rules, unique=unique, folders=folders)
     for name, df in view.details().items():
@@ -140,18 +139,19 @@ def scheduled_inventory_run(
 ) -> DataFrame:
     """Cloud job, archive job, then report job for one ``as_of``.
 
-    A step whose completion marker exists for ``as_of`` is skipped, so a run
-    restarted after a stop resumes after its last finished step; every step
-    replaces its own dated outputs, so a step interrupted midway is simply
-    run again.  Returns the status rows as written.
+    A run restarted after a stop resumes after its last finished step; every
+    step replaces its own dated outputs, so a step interrupted midway is simply
+    run again.  A date whose last step finished starts afresh and picks up
+    changed input.  Returns the status rows as written.
     """
     steps = (
         ("cloud_inventory", lambda: cloud_inventory_job(spark, inv, out_root, as_of, rules)),
         ("archive_inventory", lambda: archive_inventory_job(spark, inv, out_root, as_of, rules)),
         ("daily_report", lambda: daily_report_job(spark, out_root, inv.versions, inv.locations, as_of)),
     )
+    finished = _step_done(spark, out_root, steps[-1][0], as_of)
     for step, run in steps:
-        if _step_done(spark, out_root, step, as_of):
+        if not finished and _step_done(spark, out_root, step, as_of):
             log.info("step %s already done for %s", step, as_of)
             continue
         run()

@@ -46,7 +46,7 @@ class Rules:
     processed_folders: tuple[str, ...] = ("autosfm", "metadata", "meta_masks")
     developed_key: str = "annotations"
     cutout_key: str = "validated"
-    archive_batch_pattern: str = r"^[A-Z]{2}_[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+    archive_batch_pattern: str = r"^[A-Z]{2}_[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
     # Listing size units and their factors in bytes.
     size_units: tuple[tuple[str, int], ...] = field(
         default=(("B", 1), ("KiB", 1024), ("MiB", 1024**2), ("GiB", 1024**3), ("TiB", 1024**4))

@@ -89,10 +89,9 @@ def _parsed_fields(rules: Rules) -> list[Column]:
     """reason, path and the exact size of a cleaned line.
 
     The size is kept as a whole number of hundredths of a byte (``size_cb``),
-    computed with 64-bit integer arithmetic when the number has at most two
-    decimals (every size the listing tool prints); other numbers take the
-    exact decimal path.  ``size_bytes`` is the same value as a decimal and is
-    only computed where a result shows it.
+    a decimal of 38 digits: the whole part and the fraction are multiplied by
+    the unit apart and rounded once, so neither large sizes nor long fractions
+    lose anything.  ``size_bytes`` is the same value in bytes.
     """
     line = F.col("line")
     separators = F.length(line) - F.length(F.replace(line, F.lit(";"), F.lit("")))
@@ -105,17 +104,12 @@ def _parsed_fields(rules: Rules) -> list[Column]:
     factor = F.try_element_at(units, unit).cast("long")
     whole = F.substring_index(number, ".", 1)
     fraction = F.when(number.contains("."), F.substring_index(number, ".", -1)).otherwise(F.lit(""))
-    integer_path = F.when(
-        F.length(fraction) <= 2,
-        F.try_multiply(
-            F.try_add(F.try_multiply(whole.try_cast("long"), F.lit(100)), F.rpad(fraction, 2, "0").try_cast("long")),
-            factor,
-        ),
-    )
-    decimal_path = (
-        (number.try_cast("decimal(24,6)") * factor.cast("decimal(14,0)") * F.lit(100)).cast("decimal(38,0)")
-    ).try_cast("long")
-    size_cb = F.when(matched & factor.isNotNull(), F.coalesce(integer_path, decimal_path))
+    hundredths = (factor * 100).cast("decimal(15,0)")
+    size = F.try_add(
+        F.try_multiply(whole.try_cast("decimal(22,0)"), hundredths),
+        F.round(F.concat(F.lit("0."), fraction, F.lit("0")).try_cast("decimal(20,20)") * hundredths, 0),
+    ).try_cast("decimal(38,0)")
+    size_cb = F.when(matched & factor.isNotNull(), size)
     reason = (
         F.when(separators != 1, F.lit("separator"))
         .when(~matched, F.lit("size"))

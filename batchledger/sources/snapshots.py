@@ -68,11 +68,18 @@ def _latest(spark: SparkSession, root: str, name: str, as_of: _dt.date, what: st
     return path
 
 
+# Text is written as it stands: edge spaces, quotes and line breaks included.
+_CSV = {
+    "header": True, "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_table(df: DataFrame, root: str, name: str, as_of: _dt.date) -> str:
     """Write ``df`` as CSV with a header and no index as a new version of its
     snapshot date; it replaces an earlier write of the same name and date."""
     path = new_version(snapshot_path(root, name, as_of))
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**_CSV).csv(path)
     return path
 
 
@@ -86,7 +93,7 @@ def read_table(spark: SparkSession, root: str, name: str, as_of: _dt.date, schem
     schema = schema or SNAPSHOT_TABLES[name]
     path = _latest(spark, root, name, as_of, "snapshot")
     try:
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = spark.read.options(**_CSV).option("inferSchema", False).csv(path)
     except AnalysisException as exc:
         raise SnapshotMissing(f"{name} has no readable snapshot for {as_of.isoformat()}") from exc
     missing = [f.name for f in schema.fields if f.name not in raw.columns]

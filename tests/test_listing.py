@@ -70,9 +70,12 @@ def test_sizes_are_exact_to_the_hundredth(spark):
         ("uploads", "MD_2023-07-04/c.ARW; Content Length: 7 B"),
         ("uploads", "MD_2023-07-04/d.ARW; Content Length: 2.5 GiB"),
         ("uploads", "MD_2023-07-04/e.ARW; Content Length: 123456789012345678901 B"),
+        ("uploads", "MD_2023-07-04/f.ARW; Content Length: 90000.00 TiB"),
+        ("uploads", "MD_2023-07-04/g.ARW; Content Length: 0.1234567 TiB"),
     ]
     df = B.listing(spark, lines)
     sizes = {r.path.rsplit("/", 1)[1]: r.size_bytes for r in L.listing_parse(df).collect()}
     assert sizes == {"a.ARW": Decimal("1029.12"), "b.ARW": Decimal("349175.81"), "c.ARW": Decimal("7.00"),
-                     "d.ARW": Decimal("2684354560.00")}
-    assert [r.reason for r in L.listing_rejects(df).collect()] == ["size"]
+                     "d.ARW": Decimal("2684354560.00"), "e.ARW": Decimal("123456789012345678901.00"),
+                     "f.ARW": Decimal("98956046499840000.00"), "g.ARW": Decimal("135742077176.85")}
+    assert L.listing_rejects(df).count() == 0
