@@ -1,6 +1,7 @@
 """Session helpers: recommended settings and the shared work folder.
 
-No operator hints a broadcast.  Small dimension tables (mounts, sites, rig
+Operators leave broadcasts to the planner, but for constant tables of a few
+rows.  Small dimension tables (mounts, sites, rig
 versions) and batch-level rollups are broadcast by the planner only when
 their estimated or, with adaptive execution, measured size is below
 ``spark.sql.autoBroadcastJoinThreshold``; above it the same joins run as
@@ -13,6 +14,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +39,10 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Folders that the running :func:`settle` call has to remove.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def build_session(master: str | None = None, app_name: str = "batchledger", **conf: str) -> SparkSession:
     """Create or fetch a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
@@ -84,5 +91,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def settle(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write the table that ``build`` returns, then remove the tables that
+    :func:`materialize` wrote on the way to it, also when the work fails.
+
+    Only folders written inside this call, in its own thread, are removed.
+    """
+    inner: list[str] = []
+    try:
+        outer = _written.set(inner)
+        try:
+            result = build()
+        finally:
+            _written.reset(outer)
+        return materialize(result, name)
+    finally:
+        for path in inner:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
