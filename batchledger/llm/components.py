@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchledger.session import materialize
+from batchledger.session import materialize, settle
 
 
 def _join_least(pairs: DataFrame) -> DataFrame:
@@ -22,6 +22,10 @@ def connect(links: DataFrame) -> DataFrame:
     neighbour, until only stars remain; the number of rounds grows with the
     logarithm of the longest chain.  Links may repeat and point either way.
     """
+    return settle(links.sparkSession, "components", lambda: _stars(links))
+
+
+def _stars(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = materialize(edges, "links")
     before = None

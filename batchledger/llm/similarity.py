@@ -11,15 +11,16 @@ rows are verified on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchledger.llm.components import connect
 from batchledger.llm.textbytes import Chunk, chunks, mix, ngram_hash
-from batchledger.session import materialize
+from batchledger.session import materialize, settle
 
 SKETCH = 1 << 20
 _SLOTS = 64
@@ -35,6 +36,18 @@ PART = 4096
 _TOP = np.uint64(44)
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query when it ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def shingles(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the word runs of each text, their rows, and the word hashes
     (padded so that each run finds its words).  A text with fewer words than
@@ -280,6 +293,13 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     Texts without words, null ones included, have no shingles and no links.
     ``doc_id`` is a long; equal ids count as one document.
     """
+    spark = docs.sparkSession
+    with brief_shuffles(spark):
+        return settle(spark, "similar", lambda: _link(docs, size, percent))
+
+
+def _link(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(describe_sets(docs, size, percent), "shingle-sets")
     name = ["n", "name_a", "name_b"]
@@ -287,7 +307,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     alone = sets.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     tokens = alone.select("doc_id", F.explode("rarest").alias("token"))
-    often = tokens.groupBy("token").agg(F.count("*").alias("met")).where("met > 1")
+    often = materialize(tokens.groupBy("token").agg(F.count("*").alias("met")).where("met > 1"), "common-shingles")
     parts = F.ceil(F.col("met") / PART).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     pairwise = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.least(k, own) * parts + F.greatest(k, own))
@@ -296,13 +316,13 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     near = find_pairs(meetings.withColumn("label", F.col("doc_id")), percent, nearest=True)
     near = materialize(sift_pairs(near, alone, percent), "near-pairs")
-    links = materialize(verify_pairs(near, docs, size, percent), "near-links")
-    known = materialize(connect(links), "near-components")
+    links = settle(spark, "near-links", lambda: verify_pairs(near, docs, size, percent))
+    known = connect(links)
     labelled = meetings.join(known, meetings["doc_id"] == known["id"], "left").withColumn("label", F.coalesce("component", "doc_id")).drop("id", "component")
     rest = materialize(sift_pairs(find_pairs(labelled, percent, nearest=False), alone, percent), "other-pairs")
-    more = materialize(verify_pairs(rest, docs, size, percent), "other-links")
+    more = settle(spark, "other-links", lambda: verify_pairs(rest, docs, size, percent))
     if not more.isEmpty():
-        known = materialize(connect(links.unionByName(more)), "components")
+        known = connect(links.unionByName(more))
     classes = firsts.join(known, firsts["first"] == known["id"], "left").select(*name, F.coalesce("component", "first").alias("component_id"))
     return sets.select("doc_id", *name).join(classes, name, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
