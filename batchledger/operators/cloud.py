@@ -9,6 +9,8 @@ share of all files costs one partial row per task before the shuffle.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from batchledger.functions.dates import batch_state, lenient_date
 from batchledger.functions.paths import extension, file_name, segments
 from batchledger.functions.units import gib, gib_from_hundredths, gib_or_zero
 from batchledger.rules import Rules
-from batchledger.sources.listing import parsed_files
+from batchledger.sources.listing import clean_lines, listing_stage_lines, parse_lines, parsed_files
 
 LIFECYCLES = ("unpreprocessed", "preprocessed", "unprocessed", "processed")
 
@@ -262,23 +264,36 @@ def cloud_cutout_details(stats: DataFrame) -> DataFrame:
     )
 
 
-def cloud_stage_totals(stats: DataFrame, files: DataFrame) -> DataFrame:
+def cloud_stage_totals(files: DataFrame) -> DataFrame:
     """(stage, batch, file_count, size_gib) of every cloud batch.
 
-    file_count counts distinct paths: two listing lines that differ only in
-    spacing name the same file.  The distinct step is keyed by the full path,
-    so a large batch still spreads over all tasks; size_gib is the batch's
-    total over its parsed lines.
+    Listing lines that differ only in spacing name the same file, which counts
+    once in both figures.  The distinct step is keyed by the full path, so a
+    large batch still spreads over all tasks.
     """
-    distinct_files = (
-        files.select("stage", "batch", "path").distinct().groupBy("stage", "batch").agg(F.count(F.lit(1)).alias("n"))
-    )
-    return stats.join(distinct_files, ["stage", "batch"], "left").select(
-        "stage", "batch", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("file_count"),
-        gib_from_hundredths(F.col("size_cb")).alias("size_gib"),
+    distinct_files = files.select("stage", "batch", "path", "size_cb").distinct()
+    return distinct_files.groupBy("stage", "batch").agg(
+        F.count_distinct("path").alias("file_count"), gib_from_hundredths(F.sum("size_cb")).alias("size_gib")
     )
 
 
+def stale_listing_batches(
+    listing: DataFrame, history: DataFrame, sites: DataFrame, as_of: _dt.date, max_age_days: int = 7, rules: Rules = Rules()
+) -> DataFrame:
+    """(stage, batch, last_listed_on, age_days) of cloud batches whose newest
+    line, in the current listing or an earlier one, is more than
+    ``max_age_days`` days older than ``as_of``."""
+    columns = ["container", "listed_at", "line"]
+    lines = listing_stage_lines(listing.select(columns).unionByName(history.select(columns)), rules, "listed_at")
+    good = parse_lines(clean_lines(lines, "listed_at"), rules, "listed_at").where(F.col("reason").isNull())
+    newest = site_allowlist(cloud_batch_key(good), sites).groupBy("stage", "batch").agg(F.max("listed_at").alias("newest"))
+    # Days since 1970 in UTC: the date as written, whatever the session's time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("newest") / F.lit(86_400_000_000)).cast("int"))
+    return newest.select(
+        "stage", "batch", day.alias("last_listed_on"), F.date_diff(F.lit(as_of), day).alias("age_days")
+    ).where(F.col("age_days") > max_age_days)
+
+
 def batch_manifest(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per (stage, batch): the file list, file count, total size and processed flag.
 

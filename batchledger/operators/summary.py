@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchledger.functions.dates import batch_date_text, batch_state
+
 
 def processed_by_state(status: DataFrame) -> DataFrame:
     """(state, not_processed, processed_count) over batches whose processed
@@ -78,3 +80,27 @@ def image_totals(status: DataFrame) -> DataFrame:
         F.coalesce(F.sum("upload_raws"), F.lit(0)).cast("bigint").alias("uploaded"),
         F.coalesce(F.sum("developed_jpgs"), F.lit(0)).cast("bigint").alias("developed"),
     )
+
+
+def capture_calendar(status: DataFrame) -> DataFrame:
+    """Batches per state and capture month, and how far they have come.
+
+    The month is that of the batch name, padded or not, without a calendar
+    check.  ``archived`` batches are on the archive in some stage and lack no
+    stage there that the cloud has.  Null flags count as false.
+    """
+    def either(stage: str) -> Column:
+        return F.coalesce(F.col(f"{stage}_lts"), F.lit(False)) | F.coalesce(F.col(f"{stage}_azure"), F.lit(False))
+
+    stages = ("upload", "developed", "cutouts")
+    on_archive = F.greatest(*[F.coalesce(F.col(f"{s}_lts"), F.lit(False)) for s in stages])
+    gap = F.greatest(*[F.coalesce(F.col(f"{s}_azure") & ~F.col(f"{s}_lts"), F.lit(False)) for s in stages])
+    date = F.split(batch_date_text("batch"), "-")
+    month = F.concat_ws("-", F.get(date, 0), F.lpad(F.get(date, 1), 2, "0"))
+    return status.groupBy(batch_state("batch").alias("state"), month.alias("month")).agg(
+        F.count("*").alias("batches"),
+        F.count_if(either("upload")).alias("uploaded"),
+        F.count_if(either("developed")).alias("developed"),
+        F.count_if("processed").alias("processed"),
+        F.count_if(on_archive & ~gap).alias("archived"),
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from batchledger.functions.paths import depth, extension, file_name, segments, stem
 from batchledger.operators import archive as A
 from batchledger.operators import cloud as C
+from batchledger.operators import drift as D
 from batchledger.operators import reconcile as R
 from batchledger.operators import reports as P
 from batchledger.operators import status as S
@@ -28,7 +29,7 @@ from batchledger.session import materialize, run_folder
 from batchledger.sources import listing as L
 from batchledger.sources import snapshots
 from batchledger.sources.archive import lts_batch_folders, lts_invalid_dirs as _invalid_dirs
-from batchledger.sources.tables import Inventory, load_inventory
+from batchledger.sources.tables import Inventory, load_inventory, read_table
 
 RULES = Rules()
 
@@ -423,6 +424,25 @@ def actionable_report(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFA
     return _dated_text(report, "actionable_report", as_of)
 
 
+def capture_calendar(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Batches per state and capture month: uploaded, developed, processed, archived."""
+    return M.capture_calendar(_status(spark, data_dir, as_of))
+
+
+def stale_listing_batches(
+    spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF, max_age_days: int = 7
+) -> DataFrame:
+    """Cloud batches that no recent listing line mentions."""
+    inv, history = _inv(spark, data_dir), read_table(spark, data_dir, "listing_history")
+    return C.stale_listing_batches(inv.listing, history, inv.sites, as_of, max_age_days, RULES)
+
+
+def archive_size_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived files whose size differs from another copy's, to find partial or corrupt ones."""
+    inv, checks = _inv(spark, data_dir), read_table(spark, data_dir, "archive_checks")
+    return D.archive_size_drift(inv.entries, checks, inv.locations, inv.listing, RULES)
+
+
 # ---- outputs -------------------------------------------------------------
 
 

@@ -26,7 +26,7 @@ from batchledger.operators import archive, cloud, reconcile, reports, summary
 from batchledger.plans import views
 from batchledger.rules import DEFAULT_AS_OF, Rules
 from batchledger.schemas import DETAIL_TABLES
-from batchledger.session import checkpoint_root, materialize
+from batchledger.session import checkpoint_root, materialize, settle
 from batchledger.sources import snapshots
 from batchledger.sources.archive import unique_entries
 from batchledger.sources.listing import listing_clean, parse_lines
@@ -56,6 +56,10 @@ def cloud_inventory_job(
     Malformed lines never stop the job; they are written to the quarantine
     table ``listing_rejects`` with their reason.
     """
+    return settle(spark, "cloud_inventory", lambda: _cloud_inventory(spark, inv, out_root, as_of, rules))
+
+
+def _cloud_inventory(spark: SparkSession, inv: Inventory, out_root: str, as_of: _dt.date, rules: Rules) -> DataFrame:
     checkpoint_root(spark)
     parsed = parse_lines(listing_clean(inv.listing, rules), rules)
     parsed = materialize(parsed, "parsed_listing")
@@ -73,7 +77,7 @@ def cloud_inventory_job(
     snapshots.write_table(cloud.lifecycle_classes(stats), out_root, "lifecycle_classes", as_of)
     snapshots.write_manifests(_manifests_by_lifecycle(files, stats, rules), out_root, as_of)
     snapshots.write_lines(reports.lifecycle_report(cloud.lifecycle_totals(stats)), out_root, "lifecycle_statistics", as_of)
-    return cloud.cloud_stage_totals(stats, files)
+    return cloud.cloud_stage_totals(files)
 
 
 def archive_inventory_job(
@@ -85,6 +89,10 @@ def archive_inventory_job(
     Top-level folders that are not valid batch names are written to
     ``lts_invalid_dirs`` as warnings and never stop the job.
     """
+    return settle(spark, "archive_inventory", lambda: _archive_inventory(spark, inv, out_root, as_of, rules))
+
+
+def _archive_inventory(spark: SparkSession, inv: Inventory, out_root: str, as_of: _dt.date, rules: Rules) -> DataFrame:
     checkpoint_root(spark)
     unique = unique_entries(inv.entries, inv.locations)
     folders = materialize(archive.folder_stats(unique), "archive_folders")

@@ -36,19 +36,20 @@ def listing_scan(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return listing_stage_lines(listing, rules).distinct()
 
 
-def clean_lines(scanned: DataFrame) -> DataFrame:
+def clean_lines(scanned: DataFrame, *carried: str) -> DataFrame:
     """Remove every ``INFO: ``, then drop blank lines and lines that mention the
-    listing tool (lower-case ``azcopy`` anywhere, even inside a file name)."""
+    listing tool (lower-case ``azcopy`` anywhere, even inside a file name).
+    Columns named in ``carried`` are kept."""
     cleaned = F.replace(F.col("line"), F.lit("INFO: "), F.lit(""))
     return (
-        scanned.select("stage", cleaned.alias("line"))
+        scanned.select("stage", cleaned.alias("line"), *carried)
         .where(~F.col("line").rlike(r"^\s*$") & ~F.col("line").contains("azcopy"))
     )
 
 
-def listing_stage_lines(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def listing_stage_lines(listing: DataFrame, rules: Rules = Rules(), *carried: str) -> DataFrame:
     """(stage, line) of every listing row of a known container, repeats kept."""
-    return listing.select(_stage_of(F.col("container"), rules).alias("stage"), "line").where(
+    return listing.select(_stage_of(F.col("container"), rules).alias("stage"), "line", *carried).where(
         F.col("stage").isNotNull() & F.col("line").isNotNull()
     )
 
@@ -125,10 +126,10 @@ def with_size_bytes(df: DataFrame) -> DataFrame:
     return df.withColumn("size_bytes", (F.col("size_cb").cast("decimal(38,0)") / F.lit(100)).cast(SIZE_TYPE))
 
 
-def parse_lines(cleaned: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def parse_lines(cleaned: DataFrame, rules: Rules = Rules(), *carried: str) -> DataFrame:
     """(stage, line, reason, path, size_cb, size_bytes); reason is null for a
     parsed line."""
-    return with_size_bytes(cleaned.select("stage", "line", *_parsed_fields(rules)))
+    return with_size_bytes(cleaned.select("stage", "line", *_parsed_fields(rules), *carried))
 
 
 def parsed_files(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:

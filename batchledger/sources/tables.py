@@ -60,6 +60,23 @@ SITES = T.StructType([
     T.StructField("on_site_list", T.BooleanType()),
 ])
 
+LISTING_HISTORY = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("container", T.StringType()),
+    T.StructField("listed_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
+ARCHIVE_CHECKS = T.StructType([
+    T.StructField("check_id", T.LongType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("stage", T.StringType()),
+    T.StructField("rel_path", T.StringType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("checked_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "object_listing": OBJECT_LISTING,
     "archive_entries": ARCHIVE_ENTRIES,
@@ -67,6 +84,8 @@ SCHEMAS = {
     "archive_locations": ARCHIVE_LOCATIONS,
     "rig_versions": RIG_VERSIONS,
     "sites": SITES,
+    "listing_history": LISTING_HISTORY,
+    "archive_checks": ARCHIVE_CHECKS,
 }
 
 
