@@ -14,12 +14,12 @@ from batchledger.sources.tables import ARCHIVE_ENTRIES, ARCHIVE_LOCATIONS, OBJEC
 CONTAINERS = {"uploads": "field-uploads", "developed": "field-developed-images", "cutouts": "field-cutouts"}
 LOCATIONS = [("lts_a", 0, "/mnt/a"), ("lts_b", 1, "/mnt/b"), ("lts_c", 2, "/mnt/c")]
 VERSIONS_CSV = """state,version,version_rank,start_date,end_date
-MD,v2.0,0,2022-03-04,2024-05-16
-MD,v3.0,1,2024-06-24,
-NC,v2.0,0,2022-03-04,2024-03-14
-NC,v3.0,1,2024-07-08,2024-10-31
-NC,v3.1,2,2024-12-02,
-TX,v2.0,0,2022-03-04,2024-10-11
+MD,v2.0,0,2022-02-11,2024-04-27
+MD,v3.0,1,2024-06-03,
+NC,v2.0,0,2022-02-11,2024-02-20
+NC,v3.0,1,2024-07-22,2024-11-09
+NC,v3.1,2,2024-12-16,
+TX,v2.0,0,2022-02-11,2024-09-28
 """
 
 

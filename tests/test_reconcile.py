@@ -17,51 +17,51 @@ from tests import builders as B
 AS_OF = _dt.date(2025, 6, 30)
 
 UPLOADS_LTS = """path,batch,raw_count,jpg_count,developed_lts_loc,totalSizeGiB
-lts_a,MD_2024-05-16,10,2,lts_a,100
+lts_a,MD_2024-04-27,10,2,lts_a,100
 lts_a,MD_2024-06-01,8,0,lts_a,80
 lts_b,MD_2024-06-01,9,0,lts_a,90
-lts_a,MD_2024-06-24,5,0,,50
-lts_b,MD_2024-06-24,5,0,,50
-lts_a,NC_2024-07-08,0,4,,1
+lts_a,MD_2024-06-03,5,0,,50
+lts_b,MD_2024-06-03,5,0,,50
+lts_a,NC_2024-07-22,0,4,,1
 lts_a,NC_2024-08-01,0,0,,0
 lts_b,TX_2024-10-12,6,0,,60"""
 UPLOADS_AZ = """path,batch,raw_count,jpg_count,totalSizeGiB
-azure,MD_2024-05-16,11,2,110
-azure,MD_2024-06-24,5,0,50
-azure,NC_2024-07-08,7,0,70"""
+azure,MD_2024-04-27,11,2,110
+azure,MD_2024-06-03,5,0,50
+azure,NC_2024-07-22,7,0,70"""
 DEVELOPED_LTS = """path,batch,images,metadata,meta_masks,UnProcessed,ImagesFolderSizeGiB,MetadataFolderSizeGiB,MetaMasksFolderSizeGiB
-lts_a,MD_2024-05-16,10,10,10,false,10,1,2
+lts_a,MD_2024-04-27,10,10,10,false,10,1,2
 lts_a,MD_2024-06-01,8,0,0,true,8,0,0
 lts_b,MD_2024-06-01,7,7,7,false,7,1,1
-lts_a,NC_2024-12-02,3,3,3,false,3,1,1
-lts_b,NC_2024-12-02,3,3,3,false,3,1,1
-lts_c,NC_2024-12-02,3,3,3,false,3,1,1
+lts_a,NC_2024-12-16,3,3,3,false,3,1,1
+lts_b,NC_2024-12-16,3,3,3,false,3,1,1
+lts_c,NC_2024-12-16,3,3,3,false,3,1,1
 lts_a,TX_2023-01-05,0,0,0,true,0,0,0
 lts_a,TX_2023-02-06,0,2,0,true,0,1,0
 lts_a,TX_2023-03-07,4,0,0,true,4,0,0
 lts_b,TX_2023-03-07,2,1,1,false,2,1,1"""
 DEVELOPED_AZ = """path,batch,images,metadata,meta_masks,ImagesFolderSizeGiB,MetadataFolderSizeGiB,MetaMasksFolderSizeGiB,UnProcessed
-azure,MD_2024-05-16,10,10,10,10,1,2,false
-azure,NC_2024-12-02,3,3,3,3,1,1,false
+azure,MD_2024-04-27,10,10,10,10,1,2,false
+azure,NC_2024-12-16,3,3,3,3,1,1,false
 azure,TX_2023-01-05,9,9,9,9,1,1,false
 azure,TX_2023-02-06,4,4,4,4,1,1,false
 azure,TX_2024-10-12,6,0,0,6,0,0,true"""
 CUTOUTS_LTS = """path,batch,jpg_count,png_count,json_count,mask_count,jpg_size_gib,png_size_gib,json_size_gib,mask_size_gib
-lts_a,MD_2024-05-16,20,20,20,20,1,2,1,1
+lts_a,MD_2024-04-27,20,20,20,20,1,2,1,1
 lts_a,MD_2024-06-01,5,5,5,5,1,1,1,1
 lts_b,MD_2024-06-01,5,5,5,5,1,1,1,1
 lts_a,TX_2024-10-12,0,0,0,0,0,0,0,0"""
 CUTOUTS_AZ = """path,batch,jpg_count,png_count,json_count,mask_count,jpg_size_gib,png_size_gib,json_size_gib,mask_size_gib
 azure,MD_2024-06-01,5,5,5,5,1,1,1,1
-azure,NC_2022-03-04,2,2,2,2,1,1,1,1
+azure,NC_2022-02-11,2,2,2,2,1,1,1,1
 azure,TX_2024-10-12,3,3,3,3,1,1,1,1"""
 STATUS = """batch,developed_lts,developed_azure,preprocessed,processed,state,date,developed_jpgs,upload_raws,upload_lts,upload_azure,cutouts_lts,cutouts_azure,bbot_version
-MD_2024-05-16,true,true,true,true,MD,2024-05-16,10,10,true,true,true,false,v2.0
+MD_2024-04-27,true,true,true,true,MD,2024-04-27,10,10,true,true,true,false,v2.0
 MD_2024-06-01,true,false,true,true,MD,2024-06-01,7,8,true,false,,,
-MD_2024-06-24,false,false,false,false,MD,2024-06-24,,5,false,true,,,v3.0
-NC_2022-03-04,,,false,,NC,2022-03-04,,,,,false,true,v2.0
-NC_2024-07-08,false,false,false,false,NC,2024-07-08,,7,false,true,,,v3.0
-NC_2024-12-02,false,true,true,true,NC,2024-12-02,3,,,,,,v3.1
+MD_2024-06-03,false,false,false,false,MD,2024-06-03,,5,false,true,,,v3.0
+NC_2022-02-11,,,false,,NC,2022-02-11,,,,,false,true,v2.0
+NC_2024-07-22,false,false,false,false,NC,2024-07-22,,7,false,true,,,v3.0
+NC_2024-12-16,false,true,true,true,NC,2024-12-16,3,,,,,,v3.1
 TX_2023-02-06,true,true,true,false,TX,2023-02-06,4,,,,,,v2.0
 TX_2023-03-07,true,false,true,false,TX,2023-03-07,4,,,,,,v2.0
 TX_2024-10-12,false,true,true,false,TX,2024-10-12,6,6,true,false,,,"""
@@ -106,18 +106,18 @@ def test_removed_batches(rec):
 def test_dedupe_rules(spark, details):
     ups = {(r.path, r.batch) for r in R.dedupe_uploads(details["lts_uploads"]).collect()}
     assert ("lts_a", "MD_2024-06-01") in ups and ("lts_b", "MD_2024-06-01") not in ups
-    assert not any(b == "MD_2024-06-24" for _, b in ups)
+    assert not any(b == "MD_2024-06-03" for _, b in ups)
     dev = {r.batch: r.path for r in R.dedupe_developed(details["lts_developed"], B.locations(spark)).collect()}
     assert dev["MD_2024-06-01"] == "lts_b" and dev["TX_2023-03-07"] == "lts_a"
-    assert "NC_2024-12-02" not in dev
+    assert "NC_2024-12-16" not in dev
     assert R.developed_duplicates(details["lts_developed"]).count() == 7
 
 
 def test_backfill(details):
     rows = {r.batch: r for r in R.upload_backfill(R.dedupe_uploads(details["lts_uploads"]),
                                                    details["cloud_uploads"]).collect()}
-    assert (rows["NC_2024-07-08"].path, rows["NC_2024-07-08"].raw_count, rows["NC_2024-07-08"].totalSizeGiB) == ("azure", 7, 70.0)
-    assert rows["MD_2024-05-16"].path == "lts_a"
+    assert (rows["NC_2024-07-22"].path, rows["NC_2024-07-22"].raw_count, rows["NC_2024-07-22"].totalSizeGiB) == ("azure", 7, 70.0)
+    assert rows["MD_2024-04-27"].path == "lts_a"
 
 
 def test_summaries(rec, status):
@@ -133,7 +133,7 @@ def test_summaries(rec, status):
 
 def test_version_calendar_closes_open_ranges(spark):
     cal = {(r.state, r.version): r.end_date for r in S.version_calendar(B.versions(spark), AS_OF).collect()}
-    assert cal[("MD", "v3.0")] == AS_OF and cal[("MD", "v2.0")] == _dt.date(2024, 5, 16)
+    assert cal[("MD", "v3.0")] == AS_OF and cal[("MD", "v2.0")] == _dt.date(2024, 4, 27)
 
 
 def test_status_properties(status):
