@@ -20,7 +20,7 @@ from batchledger.functions.sidecar import format_type as sidecar_format
 from batchledger.functions.units import gib_or_zero
 from batchledger.rules import Rules
 from batchledger.functions.dates import batch_date_text, batch_state
-from batchledger.sources.archive import is_batch_name
+from batchledger.sources.archive import is_batch_name, lts_batch_folders
 
 
 def _ends(name: Column, *suffixes: str) -> Column:
@@ -359,28 +359,59 @@ def archive_stage_totals(copies: DataFrame) -> DataFrame:
     return copies.select("stage", "location", "batch", "file_count", gib_or_zero(F.col("bytes")).alias("size_gib"))
 
 
-def upload_count_scope(unique: DataFrame, copies: DataFrame) -> DataFrame:
-    """(location, batch, rel_path) of the upload files in the counted scope."""
-    files = unique.where((F.col("stage") == "uploads") & ~F.col("is_dir")).select(
+def audited_copies(entries: DataFrame, stage: str, rules: Rules = Rules()) -> DataFrame:
+    """(location, batch, has_subdir, has_images_dir, has_metadata_dir,
+    has_masks_dir) of every valid batch folder of ``stage``.
+
+    Only directory rows are read, and repeats do not matter, so the audits
+    below learn which folders exist without reducing the files.
+    """
+    sub = below("rel_path", F.col("batch"))
+    dirs = entries.where((F.col("stage") == stage) & F.col("is_dir")).select(
+        "location", "rel_path", first_part("rel_path").alias("batch")
+    )
+    return (
+        dirs.where(is_batch_name("batch", rules))
+        .groupBy("location", "batch")
+        .agg(
+            F.bool_or(F.col("rel_path") == F.col("batch")).alias("own"),
+            F.bool_or((sub != "") & ~sub.contains("/")).alias("has_subdir"),
+            F.bool_or(sub == "images").alias("has_images_dir"),
+            F.bool_or(sub == "metadata").alias("has_metadata_dir"),
+            F.bool_or(sub == "meta_masks/semantic_masks").alias("has_masks_dir"),
+        )
+        .where("own")
+        .drop("own")
+    )
+
+
+def upload_count_scope(entries: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """(location, batch, rel_path) of the upload files in the counted scope.
+
+    Files out of scope go before repeated rows are removed, which is the only
+    shuffle of files."""
+    uploads = entries.where(F.col("stage") == "uploads")
+    files = uploads.where(~F.col("is_dir")).select(
         "location", "rel_path", first_part("rel_path").alias("batch"), parent("rel_path").alias("folder")
     )
-    subdirs = unique.where((F.col("stage") == "uploads") & F.col("is_dir") & (F.size(F.split("rel_path", "/", -1)) == 2)).select(
+    depth = F.size(F.split("rel_path", "/", -1))
+    subdirs = uploads.where(F.col("is_dir") & (depth == 2)).select(
         "location", F.col("rel_path").alias("folder"), F.lit(True).alias("_subdir")
-    )
-    flags = copies.where(F.col("stage") == "uploads").select("location", "batch", "has_subdir")
+    ).distinct()
+    flags = audited_copies(entries, "uploads", rules).select("location", "batch", "has_subdir")
     candidates = files.where(F.size(F.split("folder", "/", -1)) <= 2).join(flags, ["location", "batch"])
     with_dir = candidates.join(subdirs, ["location", "folder"], "left")
     in_scope = F.when(F.col("has_subdir"), F.coalesce(F.col("_subdir"), F.lit(False))).otherwise(
         F.col("folder") == F.col("batch")
     )
-    return with_dir.where(in_scope).select("location", "batch", "rel_path")
+    return with_dir.where(in_scope).select("location", "batch", "rel_path").distinct()
 
 
 def _strip_suffix(name: Column, suffix: str) -> Column:
     return F.left(name, F.length(name) - F.lit(len(suffix)))
 
 
-def missing_developed_files(unique: DataFrame, copies: DataFrame) -> DataFrame:
+def missing_developed_files(entries: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(location, batch, kind, stem) of developed files without companions.
 
     With both ``images`` and ``metadata`` directories: 'missing_images' for
@@ -388,7 +419,7 @@ def missing_developed_files(unique: DataFrame, copies: DataFrame) -> DataFrame:
     without metadata.  With ``meta_masks/semantic_masks``: 'missing_meta_masks'
     for image stems without a mask.  Only direct children count.
     """
-    files = unique.where((F.col("stage") == "developed") & ~F.col("is_dir"))
+    files = entries.where((F.col("stage") == "developed") & ~F.col("is_dir"))
     batch = first_part("rel_path")
     sub = below(parent("rel_path"), batch)
     name = base_name("rel_path")
@@ -403,9 +434,7 @@ def missing_developed_files(unique: DataFrame, copies: DataFrame) -> DataFrame:
     stems = kinds.groupBy("location", "batch", "stem").agg(
         F.bool_or("i").alias("i"), F.bool_or("j").alias("j"), F.bool_or("m").alias("m")
     )
-    flags = copies.where(F.col("stage") == "developed").select(
-        "location", "batch", "has_images_dir", "has_metadata_dir", "has_masks_dir"
-    )
+    flags = audited_copies(entries, "developed", rules)
     both = F.col("has_images_dir") & F.col("has_metadata_dir")
     kind = F.array(
         F.when(both & F.col("j") & ~F.col("i"), F.lit("missing_images")),
@@ -418,10 +447,10 @@ def missing_developed_files(unique: DataFrame, copies: DataFrame) -> DataFrame:
     )
 
 
-def missing_cutout_files(unique: DataFrame, copies: DataFrame) -> DataFrame:
+def missing_cutout_files(entries: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(location, batch, kind, stem) for every crop stem of a cutout copy
     lacking its jpg, png, json or mask file (direct children, case-sensitive)."""
-    files = unique.where((F.col("stage") == "cutouts") & ~F.col("is_dir"))
+    files = entries.where((F.col("stage") == "cutouts") & ~F.col("is_dir"))
     batch = first_part("rel_path")
     name = base_name("rel_path")
     kind = (
@@ -442,32 +471,38 @@ def missing_cutout_files(unique: DataFrame, copies: DataFrame) -> DataFrame:
     stems = rows.groupBy("location", "batch", "stem").agg(
         *[F.bool_or(F.col("kind") == k).alias(k) for k in ("jpg", "png", "json", "mask")]
     )
-    valid = copies.where(F.col("stage") == "cutouts").select("location", "batch")
+    valid = audited_copies(entries, "cutouts", rules)
     missing = F.array(*[F.when(~F.col(k), F.lit(f"missing_{k}")) for k in ("jpg", "png", "json", "mask")])
     return stems.join(valid, ["location", "batch"], "left_semi").select(
         "location", "batch", F.explode(F.array_compact(missing)).alias("kind"), "stem"
     )
 
 
-def copy_divergence(unique: DataFrame, locations: DataFrame, copies: DataFrame) -> DataFrame:
+def copy_divergence(entries: DataFrame, locations: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(stage, batch, rel_path, present_on) of files that some but not all
     copies of a batch hold, for batches with folders on two or more mounts.
-    ``present_on`` lists the holding mounts in search order; sizes do not matter."""
+    ``present_on`` lists the holding mounts in search order; sizes do not matter.
+
+    Files of batches with a single copy go before the shuffle."""
     ranks = locations.select("location", "location_rank")
-    held = copies.join(ranks, "location").groupBy("stage", "batch").agg(
+    held = lts_batch_folders(entries, rules).join(ranks, "location").groupBy("stage", "batch").agg(
         F.array_sort(F.collect_list(F.struct("location_rank", "location"))).alias("_copies")
     ).where(F.size("_copies") >= 2)
-    files = unique.where(~F.col("is_dir")).select(
+    files = entries.where(~F.col("is_dir") & F.col("rel_path").contains("/")).select(
         "stage", "rel_path", "location", first_part("rel_path").alias("batch")
-    ).where(F.col("rel_path").contains("/"))
-    by_file = files.groupBy("stage", "batch", "rel_path").agg(F.collect_set("location").alias("_present"))
-    joined = by_file.join(held, ["stage", "batch"])
+    )
+    by_file = (
+        files.join(held, ["stage", "batch"], "left_semi")
+        .groupBy("stage", "batch", "rel_path")
+        .agg(F.collect_set("location").alias("_present"))
+    )
     present = F.transform(
         F.filter(F.col("_copies"), lambda c: F.array_contains(F.col("_present"), c["location"])),
         lambda c: c["location"],
     )
     return (
-        joined.select("stage", "batch", "rel_path", present.alias("present_on"), F.size("_copies").alias("_n"))
+        by_file.join(held, ["stage", "batch"])
+        .select("stage", "batch", "rel_path", present.alias("present_on"), F.size("_copies").alias("_n"))
         .where((F.size("present_on") >= 1) & (F.size("present_on") < F.col("_n")))
         .select("stage", "batch", "rel_path", "present_on")
     )

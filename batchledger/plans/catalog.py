@@ -207,8 +207,7 @@ def upload_subfolder_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_count_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of each archive upload copy that its counts cover."""
-    av = _archive(spark, data_dir)
-    return A.upload_count_scope(av.unique, av.copies)
+    return A.upload_count_scope(_listed_entries(_inv(spark, data_dir)), RULES)
 
 
 def developed_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,20 +253,18 @@ def format_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_developed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stems of archive developed copies missing their image, metadata or mask."""
-    av = _archive(spark, data_dir)
-    return A.missing_developed_files(av.unique, av.copies)
+    return A.missing_developed_files(_listed_entries(_inv(spark, data_dir)), RULES)
 
 
 def missing_cutout_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crop stems of archive cutout copies missing one of their four files."""
-    av = _archive(spark, data_dir)
-    return A.missing_cutout_files(av.unique, av.copies)
+    return A.missing_cutout_files(_listed_entries(_inv(spark, data_dir)), RULES)
 
 
 def copy_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that some but not all archive copies of a batch hold."""
-    av = _archive(spark, data_dir)
-    return A.copy_divergence(av.unique, av.locations, av.copies)
+    inv = _inv(spark, data_dir)
+    return A.copy_divergence(_listed_entries(inv), inv.locations, RULES)
 
 
 def unarchived_files(spark: SparkSession, data_dir: str) -> DataFrame:

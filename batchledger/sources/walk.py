@@ -11,11 +11,16 @@ system is listed once and the next level is spread over all tasks.  Below
 share of all files is therefore split across its subfolders (camera folders,
 ``images``, ``metadata`` ...) rather than walked by one task.  A missing root
 yields no rows; empty folders, hidden files and zero-size files are kept.
+
+A folder that cannot be read has a second row that says why, in ``error``;
+everything beside it is still walked.  Links to folders are followed down to
+``split_depth`` and only listed below it, so a link cannot lead in a circle.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import os
 from collections.abc import Iterator
 
@@ -29,51 +34,75 @@ from batchledger.sources.tables import ARCHIVE_ENTRIES, SIDECAR_FILES
 # Stage folder names below each mount.
 STAGE_FOLDERS = (("uploads", "field-upload"), ("developed", "field-developed-images"), ("cutouts", "field-cutouts"))
 
-_ENTRY_FIELDS = [(f.name, f.dataType.simpleString()) for f in ARCHIVE_ENTRIES.fields]
 _ENTRY_ARROW = pa.schema([
     ("path", pa.string()), ("location", pa.string()), ("stage", pa.string()), ("rel_path", pa.string()),
     ("is_dir", pa.bool_()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us", tz="UTC")),
+    ("error", pa.string()),
 ])
+_ENTRY_DDL = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in ARCHIVE_ENTRIES.fields), "error string"])
 _SIDECAR_ARROW = pa.schema([
     ("path", pa.string()), ("location", pa.string()), ("stage", pa.string()), ("rel_path", pa.string()),
     ("content", pa.string()), ("content_bytes", pa.int64()),
 ])
 
-
-def _children(base: str, recursive: bool) -> list:
-    from pyarrow import fs as pafs
-
-    selector = pafs.FileSelector(base, recursive=recursive, allow_not_found=True)
-    try:
-        return pafs.LocalFileSystem().get_file_info(selector)
-    except (FileNotFoundError, NotADirectoryError, PermissionError):
-        return []
+# A task hands on its rows whenever it holds this many, or this much text.
+_CHUNK_ROWS = 10_000
+_CHUNK_BYTES = 16 << 20
+
+
+def _in_chunks(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Record batches of bounded size; a row's last value counts as its bytes
+    when it is a number."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += row[-1] if isinstance(row[-1], int) else 0
+        if len(held) >= _CHUNK_ROWS or size >= _CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in held], schema=schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in held], schema=schema)
+
+
+def folder_entries(base: str, recursive: bool) -> Iterator[tuple]:
+    """(path, is_dir, size_bytes, modified_at, error) of what lies in a folder,
+    and below it if ``recursive``.  A folder that is gone yields nothing."""
+    waiting = [base]
+    while waiting:
+        folder = waiting.pop()
+        try:
+            with os.scandir(folder) as listing:
+                children = list(listing)
+        except (FileNotFoundError, NotADirectoryError):
+            continue
+        except OSError as problem:
+            yield folder, True, None, None, problem.strerror
+            continue
+        for child in children:
+            is_dir, size, modified = child.is_dir(follow_symlinks=False), None, None
+            try:
+                is_dir, found = child.is_dir(), child.stat()
+                size = 4096 if is_dir else found.st_size
+                modified = _dt.datetime.fromtimestamp(found.st_mtime, _dt.timezone.utc)
+            except OSError:
+                pass  # the size and time of this entry stay unknown
+            yield child.path, is_dir, size, modified, None
+            if recursive and is_dir and not child.is_symlink():
+                waiting.append(child.path)
 
 
 def _list_batches(recursive: bool):
     """mapInArrow function: list the folders named by (location, stage, root,
     rel) rows, one level or recursively, as archive entry rows."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs as pafs
-
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            out = {name: [] for name in _ENTRY_ARROW.names}
-            for location, stage, root, rel in zip(*(batch.column(c).to_pylist() for c in ("location", "stage", "root", "rel"))):
-                base = os.path.join(root, rel) if rel else root
-                for info in _children(base, recursive):
-                    is_dir = info.type == pafs.FileType.Directory
-                    out["path"].append(info.path)
-                    out["location"].append(location)
-                    out["stage"].append(stage)
-                    out["rel_path"].append(os.path.relpath(info.path, root).replace(os.sep, "/"))
-                    out["is_dir"].append(is_dir)
-                    out["size_bytes"].append(4096 if is_dir else info.size)
-                    mtime = info.mtime
-                    out["modified_at"].append(mtime.astimezone(_dt.timezone.utc) if mtime is not None else None)
-            yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_ARROW)
-
-    return run
+            for folder in batch.to_pylist():
+                root = folder["root"]
+                for path, *facts in folder_entries(os.path.join(root, folder["rel"]).rstrip(os.sep), recursive):
+                    rel = os.path.relpath(path, root).replace(os.sep, "/")
+                    yield path, folder["location"], folder["stage"], rel, *facts
+
+    return lambda batches: _in_chunks(rows(batches), _ENTRY_ARROW)
 
 
 def stage_roots(locations: DataFrame) -> DataFrame:
@@ -86,51 +115,35 @@ def stage_roots(locations: DataFrame) -> DataFrame:
 
 def tree_scan(roots: DataFrame, split_depth: int = 2) -> DataFrame:
     """archive_entries rows for every file and folder below the given stage
-    roots (location, stage, root).
+    roots (location, stage, root), with a further column ``error``.
 
-    Levels above ``split_depth`` are listed one folder per row and written
-    once; the folders at ``split_depth`` are walked recursively.
+    Levels above ``split_depth`` are listed one folder per row; the folders at
+    ``split_depth`` are walked recursively.  Each part is written once, so no
+    reader of the result walks the mounts again.
     """
-    schema = ", ".join(f"{n} {t}" for n, t in _ENTRY_FIELDS)
     frontier = roots.select("location", "stage", "root", F.lit("").alias("rel"))
+    tasks = roots.sparkSession.sparkContext.defaultParallelism
     levels = []
-    for depth in range(split_depth):
-        listed = materialize(
-            frontier.repartition(frontier.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-                _list_batches(recursive=False), schema
-            ),
-            f"walk_level_{depth}",
-        )
+    for depth in range(split_depth + 1):
+        listing = _list_batches(recursive=depth == split_depth)
+        listed = materialize(frontier.repartition(tasks).mapInArrow(listing, _ENTRY_DDL), f"walk_level_{depth}")
         levels.append(listed)
-        frontier = listed.where(F.col("is_dir")).join(roots, ["location", "stage"]).select(
+        frontier = listed.where(F.col("is_dir") & F.col("error").isNull()).join(roots, ["location", "stage"]).select(
             "location", "stage", "root", F.col("rel_path").alias("rel")
         )
-    deep = frontier.repartition(frontier.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        _list_batches(recursive=True), schema
-    )
-    entries = levels[0]
-    for part in levels[1:] + [deep]:
-        entries = entries.unionByName(part)
-    return entries
+    return functools.reduce(DataFrame.unionByName, levels)
 
 
-def _read_sidecars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sidecar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        out = {name: [] for name in _SIDECAR_ARROW.names}
-        for path, location, stage, rel in zip(*(batch.column(c).to_pylist() for c in ("path", "location", "stage", "rel_path"))):
+        for file in batch.to_pylist():
             try:
-                with open(path, "rb") as fh:
+                with open(file["path"], "rb") as fh:
                     raw = fh.read()
-                text = raw.decode("utf-8")
+                content = raw.decode("utf-8"), len(raw)
             except (OSError, UnicodeDecodeError):
-                text = None
-            out["path"].append(path)
-            out["location"].append(location)
-            out["stage"].append(stage)
-            out["rel_path"].append(rel)
-            out["content"].append(text)
-            out["content_bytes"].append(None if text is None else len(raw))
-        yield pa.RecordBatch.from_pydict(out, schema=_SIDECAR_ARROW)
+                content = None, None
+            yield file["path"], file["location"], file["stage"], file["rel_path"], *content
 
 
 def sidecar_scan(files: DataFrame) -> DataFrame:
@@ -138,4 +151,6 @@ def sidecar_scan(files: DataFrame) -> DataFrame:
     files: their text, or null content when a file cannot be opened or is not
     UTF-8, so an unreadable file never fails the run."""
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SIDECAR_FILES.fields)
-    return files.select("path", "location", "stage", "rel_path").mapInArrow(_read_sidecars, schema)
+    return files.select("path", "location", "stage", "rel_path").mapInArrow(
+        lambda batches: _in_chunks(_sidecar_rows(batches), _SIDECAR_ARROW), schema
+    )

@@ -89,9 +89,9 @@ def test_subfolder_size_and_missing_files(inv):
     view = views.archive_view(inv)
     sub = {r.batch: kib(r.subfolder_gib) for r in A.upload_subfolder_size(view.copies).collect()}
     assert sub["MD_2023-07-04"] == 62
-    missing = {(r.kind, r.stem) for r in A.missing_developed_files(view.unique, view.copies).collect()}
+    missing = {(r.kind, r.stem) for r in A.missing_developed_files(inv.entries).collect()}
     assert missing == {("missing_images", "z"), ("missing_metadata", "b")}
-    crops = {(r.kind, r.stem) for r in A.missing_cutout_files(view.unique, view.copies).collect()}
+    crops = {(r.kind, r.stem) for r in A.missing_cutout_files(inv.entries).collect()}
     assert crops == {("missing_jpg", "b_mask_old"), ("missing_json", "b_mask_old"), ("missing_mask", "b_mask_old")}
 
 
@@ -121,7 +121,7 @@ def test_upload_scope_with_empty_subfolder(spark):
     unique = unique_entries(entries)
     folders = A.folder_stats(unique)
     copies = A.archive_copies(folders)
-    rows = A.upload_count_scope(unique, copies).collect()
+    rows = A.upload_count_scope(entries).collect()
     assert rows == []
     dev = A.developed_location(folders, B.locations(spark), copies)
     detail = A.lts_upload_details(copies, dev).collect()[0]

@@ -88,3 +88,27 @@ def test_walked_tree_feeds_the_details(spark, mounts):
     assert (up["NC_2024-01-03"].raw_count, up["NC_2024-01-03"].totalSizeGiB) == (0, 0.0)
     dev = details["lts_developed"].collect()[0]
     assert (dev.images, dev.metadata, dev.UnProcessed, dev.FormatType) == (1, 2, False, "new")
+
+
+def test_an_unreadable_folder_is_reported_and_the_rest_kept(tmp_path, monkeypatch):
+    for name in ("closed/in.jpg", "open/a.jpg", "open/deep/b.jpg"):
+        _write(str(tmp_path / name), b"x")
+    scan = os.scandir
+
+    def refuse(folder):
+        if os.path.basename(folder) == "closed":
+            raise PermissionError(13, "Permission denied")
+        return scan(folder)
+
+    monkeypatch.setattr(os, "scandir", refuse)
+    found = {(os.path.relpath(path, tmp_path), size, error)
+             for path, _, size, _, error in walk.folder_entries(str(tmp_path), recursive=True)}
+    assert found == {("closed", 4096, None), ("closed", None, "Permission denied"), ("open", 4096, None),
+                     ("open/a.jpg", 1, None), ("open/deep", 4096, None), ("open/deep/b.jpg", 1, None)}
+
+
+def test_a_link_to_a_folder_above_it_ends(tmp_path):
+    _write(str(tmp_path / "a" / "f.jpg"), b"x")
+    os.symlink(tmp_path, tmp_path / "a" / "up")
+    found = {os.path.relpath(path, tmp_path) for path, *_ in walk.folder_entries(str(tmp_path), recursive=True)}
+    assert found == {"a", "a/f.jpg", "a/up"}
