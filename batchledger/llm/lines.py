@@ -1,5 +1,6 @@
 """Drop lines that an earlier line of the corpus repeats, exactly or with one
-word added, left out or replaced.
+word added, left out or replaced.  Short lines go for exact repeats alone: one
+word is too much of them for the rest to say the same.
 
 Lines within one edit share a variant: each emits its text with every single
 word left out, as hashed keys, and equal keys meet.  A replaced word shows as
@@ -47,14 +48,15 @@ class Lines:
         sums = self.sums[which]
         return (sums[end] - sums[first]) * powers(_INVERSE, len(sums))[first]
 
-    def halves(self) -> np.ndarray:
-        """Keys of each line of which any line within one edit shares one: its
-        first and its last words, half as many as the shorter line has."""
-        end = self.first + self.count
+    def halves(self, chosen: np.ndarray) -> np.ndarray:
+        """Keys of each chosen line of which any line within one edit shares
+        one: its first and its last words, half as many as the shorter line has."""
+        first, count = self.first[chosen], self.count[chosen]
+        end = first + count
         keys = []
-        for half in (self.count // 2, (self.count - 1) // 2):
+        for half in (count // 2, (count - 1) // 2):
             size = mix(half.astype(np.uint64))
-            keys += [mix(self.span(self.first, self.first + half) + size), mix(self.span(end - half, end) ^ size)]
+            keys += [mix(self.span(first, first + half) + size), mix(self.span(end - half, end) ^ size)]
         return np.stack(keys, 1)
 
     def variants(self, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -78,19 +80,22 @@ class Lines:
 
 
 def list_lines(docs: DataFrame, least: int) -> DataFrame:
-    """Every long enough line with its hash and its half keys."""
+    """Every line that holds a word, with its hash and, from ``least`` words,
+    its half keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            lines = Lines(chunk, least)
+            lines = Lines(chunk, 1)
             whole = mix(lines.span(lines.first, lines.first + lines.count))
-            halves = lines.halves().view(np.int64)
+            long = lines.count >= least
+            halves = lines.halves(long).view(np.int64)
+            ends = np.append(0, np.cumsum(long) * 4)
             yield pa.RecordBatch.from_arrays(
                 [
                     chunk.batch.column(0).take(pa.array(lines.rows)),
                     pa.array(lines.line.astype(np.int32)),
                     pa.array(whole.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(halves) + 1) * 4, pa.int32()), pa.array(halves.ravel())),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(halves.ravel())),
                 ],
                 ["doc_id", "line", "whole", "halves"],
             )
@@ -129,8 +134,9 @@ def find_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     A line goes if an equal line, or one within one word's edit, stands earlier
     in the corpus, by doc_id and line.  Words are split at ASCII white space;
-    lines with fewer than ``min_words`` words always stay.  ``edited`` is true
-    where the first line of its text goes for a near one.
+    lines without a word always stay, and only lines of at least ``min_words``
+    words are matched within an edit.  ``edited`` is true where the first line
+    of its text goes for a near one.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = materialize(list_lines(docs, min_words), "corpus-lines")

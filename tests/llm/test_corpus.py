@@ -144,14 +144,21 @@ def test_repeated_lines_go_but_for_the_first(docs, nothing):
         kept = []
         for line in (text or "").split("\n"):
             words = WORD.findall(line)
-            if len(words) < 5 or not any(near(words, other) for other in seen):
+            if not any(words == other or min(len(words), len(other)) >= 5 and near(words, other) for other in seen):
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 seen.append(words)
         assert rows[n]["text"] == (None if text is None else "\n".join(kept))
     assert drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_go_for_exact_repeats_alone(spark):
+    texts = ["Menu\n\nRead more here\nMenu", "Home\n\n Read  more here\nRead more there", "Menu", "a b c d\na b c d e"]
+    rows = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    kept = {r["doc_id"]: (r["n_repeated"], r["text"]) for r in rows}
+    assert kept == {0: (1, "Menu\n\nRead more here"), 1: (1, "Home\n\nRead more there"), 2: (1, ""), 3: (0, texts[3])}
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_share_a_component(docs, nothing, size, percent):
     sets = []
