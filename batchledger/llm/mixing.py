@@ -4,52 +4,63 @@ Each source is cut into blocks of equal bytes.  Block k of a source with
 weight w may not start before slot k / w and must be done by slot (k + 1) / w;
 taking the eligible block with the earliest deadline for every slot keeps each
 source less than one block away from its share, wherever reading stops.
+Weights are exact fractions, so no rounding adds up over a long corpus.
 """
 
 from __future__ import annotations
 
+from array import array
+from fractions import Fraction
+from heapq import heappop, heappush
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchledger.llm.sharding import byte_size
 from batchledger.llm.totals import running_total
+from batchledger.session import materialize
 
-PERIOD = 1000
 BLOCK_BYTES = 1 << 16
 TEMPER = 0.7
 NO_SOURCE = "null"
 
 
-def slot_shares(weights: dict[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Whole slots of a period for each source, one at least, by largest remainder."""
-    total = sum(weights.values())
-    period = max(period, 10 * len(weights))
-    exact = {s: max(w * period / total, 1.0) for s, w in weights.items()}
-    scale = (period - len(exact)) / max(sum(exact.values()) - len(exact), 1e-9)
-    exact = {s: 1 + (x - 1) * scale for s, x in exact.items()}
-    shares = {s: int(x) for s, x in exact.items()}
-    left = sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))
-    for source in left[: period - sum(shares.values())]:
-        shares[source] += 1
-    return shares
-
+def deal_blocks(weights: dict[str, float], blocks: dict[str, int]) -> pa.Table:
+    """Release, deadline and slot of every block, one row each.
 
-def deadline_order(shares: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of one period that the blocks of each source take."""
-    period = sum(shares.values())
-    slots: dict[str | None, list[int]] = {s: [] for s in shares}
-    for slot in range(period):
-        ready = [s for s, n in shares.items() if len(slots[s]) < n and len(slots[s]) * period // n <= slot]
-        first = min(ready, key=lambda s: (-(-(len(slots[s]) + 1) * period // shares[s]), str(s)))
-        slots[first].append(slot)
-    return slots
+    A source that has run out leaves its slots empty.  One without a positive
+    weight is never due and gets none.
+    """
+    exact = {s: Fraction(w) for s, w in sorted(weights.items()) if w > 0}
+    total = sum(exact.values())
+    names = [s for s in exact if blocks.get(s)]
+    steps = [(total / exact[s]).as_integer_ratio() for s in names]
+    waiting, ready = [(0, n, 0) for n in range(len(names))], []
+    columns = [array("q") for _ in range(5)]
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, n, block = heappop(waiting)
+            slots, per = steps[n]
+            heappush(ready, (-(-(block + 1) * slots // per), n, block, release))
+        deadline, n, block, release = heappop(ready)
+        for column, value in zip(columns, (n, block, release, deadline, slot)):
+            column.append(value)
+        if block + 1 < blocks[names[n]]:
+            slots, per = steps[n]
+            heappush(waiting, ((block + 1) * slots // per, n, block + 1))
+        slot += 1
+    of, *rest = [pa.array(memoryview(column), pa.int64()) for column in columns]
+    return pa.table([pa.array(names, pa.string()).take(of), *rest], ["_of", "_block", "release", "deadline", "slot"])
 
 
-def tempered_weights(sizes: DataFrame, power: float = TEMPER) -> dict[str | None, float]:
+def tempered_weights(sizes: dict[str, int], power: float = TEMPER) -> dict[str, float]:
     """Weight of each source: its bytes to a power below 1, which lifts small
-    sources.  Collects one row for each source."""
-    totals = sizes.groupBy("_source").agg(F.sum("_size")).collect()
-    return {None if s == NO_SOURCE else s[1:]: float(n) ** power for s, n in totals}
+    sources."""
+    return {s: float(n) ** power for s, n in sizes.items()}
 
 
 def mix_sources(
@@ -69,7 +80,8 @@ def mix_sources(
     ``weights`` must name every source; by default they come from
     :func:`tempered_weights`.  A null source is a source, a null text has size
     1, no row is dropped or repeated, and columns of ``docs`` named like the
-    new ones are replaced.
+    new ones are replaced.  The blocks are dealt in one place, about 16,000 for
+    each GB at the default size; larger ``block_bytes`` make them fewer.
     """
     new = ["block", "release", "deadline", "slot", "place"]
     placed = docs.drop(*[c for c in new if c in docs.columns]).select(
@@ -79,30 +91,14 @@ def mix_sources(
         F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit(NO_SOURCE)).alias("_source"),
     )
     light = placed.select("_source", "_order", "_size")
-    shares = slot_shares(weights or tempered_weights(light)) if weights or not docs.isEmpty() else {}
-    period = sum(shares.values())
-    slots = deadline_order(shares)
-    pairs = [
-        part
-        for s, own in slots.items()
-        for part in (
-            F.lit(NO_SOURCE if s is None else f"={s}"),
-            F.split(F.lit(",".join(map(str, own))), ",").cast("array<bigint>"),
-        )
-    ]
-    table = F.create_map(*pairs) if pairs else F.lit(None).cast("map<string,array<bigint>>")
+    sizes = dict(light.groupBy("_source").agg(F.sum("_size")).collect())
+    if weights:
+        weights = {NO_SOURCE if s is None else f"={s}": w for s, w in weights.items()}
+    dealt = deal_blocks(weights or tempered_weights(sizes), {s: -(-n // block_bytes) for s, n in sizes.items()})
+    slots = materialize(docs.sparkSession.createDataFrame(dealt), "mix-slots")
     mixed = running_total(placed, light, "_source", ["_order", key], "_size", "place")
-    share = F.size("_slots")
-    ahead = F.col("block") * F.lit(period)
     return (
         mixed.withColumn("block", F.floor(F.col("place") / F.lit(block_bytes)))
-        .withColumn("_slots", F.element_at(table, F.col("_source")))
-        .withColumn("release", F.floor(ahead / share))
-        .withColumn("deadline", F.ceil((ahead + F.lit(period)) / share))
-        .withColumn(
-            "slot",
-            F.floor(F.col("block") / share) * F.lit(period)
-            + F.element_at("_slots", (F.pmod(F.col("block"), share) + 1).cast("int")),
-        )
-        .drop("_order", "_size", "_source", "_slots")
+        .join(slots, (F.col("_source") == F.col("_of")) & (F.col("block") == F.col("_block")), "left")
+        .drop("_order", "_size", "_source", "_of", "_block")
     )

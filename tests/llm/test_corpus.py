@@ -6,6 +6,8 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from fractions import Fraction
+from math import ceil, floor
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +75,16 @@ def test_mix_stays_within_a_block_of_its_weights(docs, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_mix_keeps_exact_weights_over_a_long_run(docs):
+    weights = {"s0": 54.54, "s1": 31.7, "s2": 13.7555, None: 0.0045}
+    rows = mix_sources(docs, weights, block_bytes=7).collect()
+    assert max(row["slot"] for row in rows) > 10_000
+    for row in rows:
+        step = sum(map(Fraction, weights.values())) / Fraction(weights[row["source"]])
+        assert (row["release"], row["deadline"]) == (floor(row["block"] * step), ceil((row["block"] + 1) * step))
+        assert row["release"] <= row["slot"] < row["deadline"]
+
+
 def test_url_rules(spark):
     cases = {
         "https://a.example.net/en/1": ("example.net/en/", "allow"),
