@@ -13,7 +13,7 @@ from bisect import bisect_left
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchledger.llm.totals import running_total
+from batchledger.llm.totals import range_bucket, running_total
 from batchledger.session import materialize
 
 POSITION_BITS = 63
@@ -91,11 +91,12 @@ def shard_documents(
     """All columns of ``docs`` with ``size``, ``shard`` (0 up) and ``slot``.
 
     Shards differ in bytes by ``tolerance`` of a shard or by one document.
-    ``slot`` numbers the documents of a shard from 0 without gaps.  By default
-    equal texts share a shard unless a boundary must cut their group; another
-    ``position`` (a non-negative long) keeps its order across shards.  Null
-    and empty texts have size 1.  Columns of ``docs`` named like the new ones
-    are replaced.  An empty table gives an empty one.
+    ``slot`` numbers the documents of a shard from 0 without gaps, in the order
+    of their positions.  By default equal texts share a shard unless a boundary
+    must cut their group; another ``position`` (a non-negative long) keeps its
+    order across and within shards.  Null and empty texts have size 1.  Columns
+    of ``docs`` named like the new ones are replaced.  An empty table gives an
+    empty one.
     """
     where = text_position(text, key) if position is None else position
     placed = docs.drop("size", "shard", "slot").select(
@@ -110,6 +111,12 @@ def shard_documents(
 
     light = sizes.select(shard_of("position").alias("shard"), F.col("position").alias("_position"), F.lit(1).alias("_one"))
     numbered = running_total(
-        placed.withColumn("shard", shard_of("_position")), light, "shard", ["_position", key], "_one", "slot"
+        placed.withColumn("shard", shard_of("_position")),
+        light,
+        "shard",
+        ["_position", key],
+        "_one",
+        "slot",
+        range_bucket(light, "_position"),
     )
     return numbered.drop("_position", "_one")

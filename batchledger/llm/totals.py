@@ -16,18 +16,42 @@ def buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def range_bucket(df: DataFrame, column: str) -> Column:
+    """Number of the range of ``column`` (a long) that holds a row: ranges
+    follow each other and have nearly equal rows, some for each bucket."""
+    count = 4 * buckets(df)
+    parts = [n / count for n in range(1, count)]
+    cuts = df.agg(F.percentile_approx(column, parts, 10 * count)).first()[0]
+    if not cuts:
+        return F.lit(0)
+    held = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length()))])
+    # Binary search for the number of cuts up to the value.
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(held, at + step - 1) <= F.col(column), at + step).otherwise(at)
+    )
+
+
 def running_total(
-    rows: DataFrame, light: DataFrame, group: str, order: list[str], amount: str, name: str
+    rows: DataFrame,
+    light: DataFrame,
+    group: str,
+    order: list[str],
+    amount: str,
+    name: str,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows before each row of its group.
 
     ``light`` holds the same rows with the columns ``group``, ``order`` and
     ``amount`` alone and is read to total the buckets; ``rows`` may carry
     texts and is moved once.  Rows are ordered by bucket, then by ``order``,
-    whose first column decides the bucket.  Groups must not be null.
+    whose first column decides the bucket: by its hash, or by ``bucket``, which
+    keeps ``order`` throughout if it comes from :func:`range_bucket`.  Groups
+    must not be null.
     """
-    count = buckets(rows)
-    bucket: Column = F.pmod(F.xxhash64(F.col(order[0])), F.lit(count)).cast("int")
+    if bucket is None:
+        bucket = F.pmod(F.xxhash64(F.col(order[0])), F.lit(buckets(rows))).cast("int")
     keys = [F.col(group).alias("_group"), bucket.alias("_bucket")]
     before = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (

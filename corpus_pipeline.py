@@ -57,8 +57,9 @@ def reading_order() -> Column:
 
 def shard(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut the mix into eight shards of nearly equal bytes.  Shards are
-    stretches of the mix, so each keeps its weights.  Documents that come from
-    no files are placed by text instead."""
+    stretches of the mix, so each keeps its weights, and its slots follow the
+    order of the mix.  Documents that come from no files are placed by text
+    instead."""
     return shard_documents(docs, shards=8, position=reading_order() if docs.inputFiles() else None)
 
 

@@ -12,6 +12,7 @@ from math import ceil, floor
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from batchledger.llm.decontamination import score_contamination
 from batchledger.llm.language import fit_languages, identify_languages
 from batchledger.llm.lines import drop_repeated_lines
@@ -22,6 +23,7 @@ from batchledger.llm.sharding import shard_documents
 from batchledger.llm.similarity import link_similar
 from batchledger.llm.substrings import remove_repeats
 from batchledger.llm.urls import judge_urls
+from batchledger.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, slot string, rule string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,6 +77,14 @@ def test_mix_stays_within_a_block_of_its_weights(docs, nothing):
     assert mix_sources(nothing).count() == 0
 
 
+def test_shards_follow_the_mix(spark, docs):
+    docs = docs.select("doc_id", "source", "text")
+    mixed = materialize(corpus_pipeline.mix(spark, docs, ""), "mixed")
+    sharded = corpus_pipeline.shard(spark, mixed, "").orderBy("shard", "slot").collect()
+    wanted = mix_sources(docs).orderBy("slot", "source", "place").collect()
+    assert [r["doc_id"] for r in sharded] == [r["doc_id"] for r in wanted]
+
+
 def test_mix_keeps_exact_weights_over_a_long_run(docs):
     weights = {"s0": 54.54, "s1": 31.7, "s2": 13.7555, None: 0.0045}
     rows = mix_sources(docs, weights, block_bytes=7).collect()
