@@ -1,16 +1,16 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-A suffix array orders every position by doubling the length that its rank
-covers.  A rank for every byte would take many times the corpus, so ranks are
-kept for sampled positions only, chosen by content: of the short strings inside
-each window of ``length`` bytes, the one with the least hash.  Equal windows
-choose equally, so a repeat always shows at sampled positions.
-
-Each round ranks stretches of neighbouring windows twice: by the bytes that all
-their windows share, and by all the bytes they span.  If the shared bytes are
+Equal strings are found by hash, not by a suffix array: an entry for every byte
+would take many times the corpus.  Entries are kept for sampled positions only,
+chosen by content: of the short strings inside each window of ``length`` bytes,
+the one with the least hash.  Equal windows choose equally, so a repeat always
+shows at sampled positions.
+
+Each round hashes stretches of neighbouring windows twice: the bytes that all
+their windows share, and all the bytes they span.  If the shared bytes are
 unique, so is every window, and the stretch drops out; if the spanned bytes
 repeat, so does every window, and the stretch is settled.  The rest is cut
-into shorter stretches, whose windows share more bytes: ranks cover 100 bytes
+into shorter stretches, whose windows share more bytes: hashes cover 100 bytes
 first, and the whole length in the end.
 """
 
