@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchledger.llm.decontamination import score_contamination
+from batchledger.llm.fingerprints import changed_paragraphs, fingerprint, likeness, merkle_tree, with_next
 from batchledger.llm.language import fit_languages, identify_languages
 from batchledger.llm.lines import drop_repeated_lines
 from batchledger.llm.mixing import mix_sources
@@ -124,3 +125,27 @@ def distinct_line_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats, exactly
     or but for one word."""
     return drop_repeated_lines(table(spark, tables, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of each document and of an edit of it, whose last third comes
+    from the start of the next document (by falling doc_id), with the likeness
+    of both to the document and the number of paragraphs the edit replaced."""
+    docs = table(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(docs.withColumn("tree", merkle_tree("text")), ["text", "tree"])
+    n_chars = F.char_length("text")
+    replaced = F.floor(n_chars / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - replaced), F.substring("next_text", F.lit(1), replaced))
+    trees = pairs.select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "tree", "next_tree")
+    trees = trees.withColumn("edited_tree", merkle_tree("edited"))
+    tree, edited_tree = F.col("tree"), F.col("edited_tree")
+    return trees.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprint(tree).alias("fingerprint"),
+        fingerprint(edited_tree).alias("edited_fingerprint"),
+        likeness(tree, edited_tree).alias("near_edited"),
+        likeness(tree, F.col("next_tree")).alias("near_next"),
+        F.size(changed_paragraphs(tree, edited_tree)).cast("long").alias("n_changed"),
+    )
