@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchledger.llm.decontamination import score_contamination
+from batchledger.llm.filter_audit import audit_filters
 from batchledger.llm.fingerprints import changed_paragraphs, fingerprint, likeness, merkle_tree, with_next
 from batchledger.llm.language import fit_languages, identify_languages
 from batchledger.llm.lines import drop_repeated_lines
@@ -149,3 +150,8 @@ def text_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         likeness(tree, F.col("next_tree")).alias("near_next"),
         F.size(changed_paragraphs(tree, edited_tree)).cast("long").alias("n_changed"),
     )
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five text filters remove from each source, in all 120 orders."""
+    return audit_filters(table(spark, tables, "documents"), table(spark, tables, "labels"))
