@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchledger.llm.alignment import score_alignment
 from batchledger.llm.decontamination import score_contamination
 from batchledger.llm.filter_audit import audit_filters
 from batchledger.llm.fingerprints import changed_paragraphs, fingerprint, likeness, merkle_tree, with_next
@@ -155,3 +156,14 @@ def text_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
     """What five text filters remove from each source, in all 120 orders."""
     return audit_filters(table(spark, tables, "documents"), table(spark, tables, "labels"))
+
+
+def token_alignment(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in each document.  ``tokenizers``
+    is the folder of their files, by default the one that TOKENIZER_DIR names."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return score_alignment(
+        table(spark, tables, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    ).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
