@@ -66,15 +66,15 @@ def range_borders(docs: DataFrame, ranges: int) -> list[bytes]:
     """Prefixes that cut the texts into ``ranges`` ranges of nearly equal rows.
 
     Each is as short as it can be to lie above the text before it.  The texts
-    looked at are those whose hashes with their ids are smallest, over all
-    rows, so repeated texts stand for no more than their share.
+    looked at are those whose hashes with their ids fall below a limit, so
+    their number follows the ranges, not the corpus, and repeated texts stand
+    for no more than their share.
     """
-    seen = (
-        docs.select(F.left("text", F.lit(BORDER_CHARS)).cast("binary").alias("text"), F.xxhash64("text", "doc_id").alias("hash"))
-        .orderBy("hash")
-        .limit(TEXTS_PER_RANGE * ranges)
+    share = min(TEXTS_PER_RANGE * ranges / max(docs.count(), 1), 1.0)
+    seen = docs.where(F.xxhash64("text", "doc_id") <= int((share - 0.5) * (1 << 64)) - (share == 1.0)).select(
+        F.left("text", F.lit(BORDER_CHARS)).cast("binary").alias("text")
     )
-    texts = sorted({row["text"] for row in seen.select("text").collect()})
+    texts = sorted({row["text"] for row in seen.collect()})
     at = sorted({n * len(texts) // ranges for n in range(1, ranges)} - {0})
     return [texts[n][: common_length(texts[n - 1], texts[n]) + 1] for n in at]
 
