@@ -26,7 +26,8 @@ from batchledger.llm.textbytes import Chunk, chunks
 from batchledger.llm.encoders import load_byte_bpe, load_pieces
 from batchledger.session import materialize
 
-BLOCK_BYTES = 4 << 20
+#: Text bytes of a block.  A task needs some 250 bytes of memory for each.
+BLOCK_BYTES = 1 << 20
 #: Links that are spelled out at a time.
 LINKS_AT_ONCE = 1 << 22
 
