@@ -294,23 +294,36 @@ def stale_listing_batches(
     ).where(F.col("age_days") > max_age_days)
 
 
-def batch_manifest(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per (stage, batch): the file list, file count, total size and processed flag.
-
-    ``files`` holds (name, size_gib) structs ordered by name then size, name
-    being the path below the batch folder.  The list is the manifest itself and
-    is built only for export, off the rollup path.
-    """
+def manifest_entry() -> Column:
+    """(name, size_gib) of a cloud file; the name is its path below the batch."""
     name = F.regexp_extract(F.col("path"), r"(?s)^/*[^/]+/(.*)$", 1)
-    entry = F.struct(name.alias("name"), gib(F.col("size_bytes")).alias("size_gib"))
+    return F.struct(name.alias("name"), gib(F.col("size_bytes")).alias("size_gib"))
+
+
+def manifest_totals(files: DataFrame, rules: Rules = Rules(), *lists: Column) -> DataFrame:
+    """Per (stage, batch): file count, total size and processed flag, after the
+    columns that the aggregates in ``lists`` add."""
     return files.groupBy("stage", "batch").agg(
-        F.array_sort(F.collect_list(entry)).alias("files"),
+        *lists,
         F.count(F.lit(1)).alias("file_count"),
         gib_or_zero(F.sum("size_bytes")).alias("total_size_gib"),
         F.bool_or(F.arrays_overlap(segments("path"), _folder_array(rules.processed_folders))).alias(
             "has_processed_folders"
         ),
-    ).select(
+    )
+
+
+def batch_manifest(files: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """Per (stage, batch): the file list, file count, total size and processed flag.
+
+    ``files`` holds (name, size_gib) structs ordered by name then size.  One
+    row holds a batch's whole list, which a task must have in memory; to export
+    batches of any size, use
+    :func:`batchledger.sources.snapshots.write_manifests`, which writes the same
+    lists without gathering them.
+    """
+    listed = F.array_sort(F.collect_list(manifest_entry())).alias("files")
+    return manifest_totals(files, rules, listed).select(
         "stage", "batch", batch_state("batch").alias("state"), "files", "file_count", "total_size_gib",
         "has_processed_folders",
     )

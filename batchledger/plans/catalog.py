@@ -508,7 +508,7 @@ def manifest_jsonl(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT
     """Write lifecycle manifests as JSON lines and read them back."""
     root = run_folder(spark, "manifest_jsonl")
     cv = _cloud(spark, data_dir)
-    snapshots.write_manifests(jobs._manifests_by_lifecycle(cv.files, cv.stats, RULES), root, as_of)
+    snapshots.write_manifests(jobs.manifest_entries(cv.files, cv.stats, RULES), root, as_of)
     return snapshots.read_manifests(spark, root, as_of)
 
 

@@ -35,15 +35,20 @@ from batchledger.sources.tables import Inventory
 log = logging.getLogger(__name__)
 
 
-def _manifests_by_lifecycle(files: DataFrame, stats: DataFrame, rules: Rules) -> DataFrame:
-    """Upload manifests for the two upload classes, developed manifests for
-    the two developed classes."""
-    manifest = cloud.batch_manifest(files, rules)
+def manifest_entries(files: DataFrame, stats: DataFrame, rules: Rules) -> DataFrame:
+    """One row for each file of each lifecycle class, as written by
+    :func:`batchledger.sources.snapshots.write_manifests`: the two upload
+    classes list their upload files, the two developed classes their developed
+    files."""
+    totals = cloud.manifest_totals(files, rules)
     classes = cloud.lifecycle_classes(stats).withColumn(
         "stage", F.when(F.col("lifecycle").isin("unpreprocessed", "preprocessed"), "uploads").otherwise("developed")
     )
-    return classes.join(manifest, ["stage", "batch"]).select(
-        "lifecycle", "batch", "files", "has_processed_folders", "total_size_gib", "file_count"
+    batches = classes.join(totals, ["stage", "batch"]).select(
+        "lifecycle", "stage", "batch", F.struct("batch", "has_processed_folders", "total_size_gib", "file_count").alias("totals")
+    )
+    return files.select("stage", "batch", cloud.manifest_entry().alias("entry")).join(batches, ["stage", "batch"]).select(
+        "lifecycle", "batch", "entry", "totals"
     )
 
 
@@ -75,7 +80,7 @@ def _cloud_inventory(spark: SparkSession, inv: Inventory, out_root: str, as_of:
         snapshots.write_table(df, out_root, name, as_of)
 
     snapshots.write_table(cloud.lifecycle_classes(stats), out_root, "lifecycle_classes", as_of)
-    snapshots.write_manifests(_manifests_by_lifecycle(files, stats, rules), out_root, as_of)
+    snapshots.write_manifests(manifest_entries(files, stats, rules), out_root, as_of)
     snapshots.write_lines(reports.lifecycle_report(cloud.lifecycle_totals(stats)), out_root, "lifecycle_statistics", as_of)
     return cloud.cloud_stage_totals(files)
 
@@ -134,12 +139,12 @@ def daily_report_job(
 
 
 def _step_done(spark: SparkSession, out_root: str, step: str, as_of: _dt.date) -> bool:
-    return snapshots.latest_version(spark, snapshots.snapshot_path(out_root, f"_done/{step}", as_of)) is not None
+    return snapshots.find_snapshot(spark, out_root, f"_done/{step}", as_of) is not None
 
 
 def _mark_done(spark: SparkSession, out_root: str, step: str, as_of: _dt.date) -> None:
     marker = spark.createDataFrame([(step, as_of.isoformat())], "step string, as_of string")
-    marker.write.json(snapshots.new_version(snapshots.snapshot_path(out_root, f"_done/{step}", as_of)))
+    snapshots.replace_snapshot(spark, out_root, f"_done/{step}", as_of, marker.write.json)
 
 
 def scheduled_inventory_run(

@@ -1,12 +1,17 @@
 """Dated outputs: CSV tables, JSON-lines manifests and report text.
 
-Every output lives under ``<root>/<name>/snapshot_date=<YYYY-MM-DD>/``.  Each
-write adds a new version folder ``run=<UTC milliseconds>-<id>`` there and
-never deletes anything; readers take the newest committed version (one with
-Spark's ``_SUCCESS`` marker).  A rerun for the same date therefore replaces
-that date's output for every reader, a run stopped midway leaves no committed
-version behind, and other dates stay untouched.  Readers look only inside
-their own date's folder.
+Every output lies in ``<root>/<name>/snapshot_date=<YYYY-MM-DD>/``, so any
+Spark reader finds one version for each date there.  A write goes to a hidden
+folder first (``_staged``) and takes the date's place only when it is
+complete; the version that it replaces moves to ``_replaced`` and is never
+deleted.  A write stopped midway leaves the date as it was, and other dates
+stay untouched.
+
+The change of place is two renames.  A run stopped between them leaves the
+date's folder absent and the new version complete: the readers here then take
+it from ``_staged``, and the next write of that date sets it right.  On stores
+that copy files to rename them, the change takes as long as the copy.  A DataFrame read
+from a date must be used before that date is written again.
 """
 
 from __future__ import annotations
@@ -15,9 +20,10 @@ import datetime as _dt
 import os
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,8 +67,56 @@ def latest_version(spark: SparkSession, folder: str) -> str | None:
     return os.path.join(folder, max(committed)) if committed else None
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) of the session for ``path``."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, to = _hadoop_path(spark, target)
+    fs.mkdirs(to.getParent())
+    # Renaming to a folder that exists would put the source inside it.
+    if fs.exists(to) or not fs.rename(_hadoop_path(spark, source)[1], to):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def replace_snapshot(spark: SparkSession, root: str, name: str, as_of: _dt.date, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, then put it in the place of the date.
+
+    Returns the date's folder.  If ``write`` fails, the date keeps its rows.
+    """
+    version = f"{as_of.isoformat()}-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    staged = os.path.join(root, name, "_staged", version)
+    write(staged)
+    folder = snapshot_path(root, name, as_of)
+    fs, path = _hadoop_path(spark, folder)
+    if fs.exists(path):
+        _rename(spark, folder, os.path.join(root, name, "_replaced", version))
+    _rename(spark, staged, folder)
+    return folder
+
+
+def find_snapshot(spark: SparkSession, root: str, name: str, as_of: _dt.date) -> str | None:
+    """The folder that holds the output of a date, or None."""
+    folder = snapshot_path(root, name, as_of)
+    fs, path = _hadoop_path(spark, folder)
+    if fs.exists(path):
+        return folder
+    fs, staged = _hadoop_path(spark, os.path.join(root, name, "_staged"))
+    if not fs.exists(staged):
+        return None
+    complete = [
+        status.getPath().getName()
+        for status in fs.listStatus(staged)
+        if status.getPath().getName().startswith(as_of.isoformat())
+        and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    ]
+    return os.path.join(root, name, "_staged", max(complete)) if complete else None
+
+
 def _latest(spark: SparkSession, root: str, name: str, as_of: _dt.date, what: str) -> str:
-    path = latest_version(spark, snapshot_path(root, name, as_of))
+    path = find_snapshot(spark, root, name, as_of)
     if path is None:
         raise SnapshotMissing(f"{name} has no {what} for {as_of.isoformat()}")
     return path
@@ -76,11 +130,9 @@ _CSV = {
 
 
 def write_table(df: DataFrame, root: str, name: str, as_of: _dt.date) -> str:
-    """Write ``df`` as CSV with a header and no index as a new version of its
-    snapshot date; it replaces an earlier write of the same name and date."""
-    path = new_version(snapshot_path(root, name, as_of))
-    df.write.mode("errorifexists").options(**_CSV).csv(path)
-    return path
+    """Write ``df`` as CSV with a header and no index under its snapshot date;
+    it replaces an earlier write of the same name and date."""
+    return replace_snapshot(df.sparkSession, root, name, as_of, lambda path: df.write.options(**_CSV).csv(path))
 
 
 def read_table(spark: SparkSession, root: str, name: str, as_of: _dt.date, schema: T.StructType | None = None) -> DataFrame:
@@ -116,12 +168,29 @@ def select_snapshot(spark: SparkSession, root: str, as_of: _dt.date, names: tupl
     return {name: read_table(spark, root, name, as_of) for name in names}
 
 
-def write_manifests(manifests: DataFrame, root: str, as_of: _dt.date, name: str = "manifests") -> str:
-    """Write (lifecycle, batch, files, ...) manifests as JSON lines, one set
-    of files per lifecycle class."""
-    path = new_version(snapshot_path(root, name, as_of))
-    manifests.write.mode("errorifexists").partitionBy("lifecycle").json(path)
-    return path
+def write_manifests(entries: DataFrame, root: str, as_of: _dt.date, name: str = "manifests") -> str:
+    """Write one JSON line for each (lifecycle, batch), in one set of files for
+    each lifecycle class.
+
+    ``entries`` has one row for each file: ``lifecycle``, ``batch``, ``entry``
+    (a struct of its name and size) and ``totals`` (a struct with the batch's
+    other fields, the same on all its rows).  A line is written piece by piece,
+    one file at a time in sorted order, so no task ever holds the list of a
+    batch, however many files it has.  Readers do: a row of more than 2 GB,
+    some twenty million files, cannot be read back as one.
+    """
+    order = Window.partitionBy("lifecycle", "batch").orderBy("entry")
+    head = F.concat(F.regexp_replace(F.to_json("totals"), r"\}$", ""), F.lit(',"files":['))
+    piece = F.concat(
+        F.when(F.lag("batch").over(order).isNull(), head).otherwise(","),
+        F.to_json("entry"),
+        F.when(F.lead("batch").over(order).isNull(), "]}\n").otherwise(""),
+    )
+    # A space between pieces, which JSON ignores, is the shortest separator.
+    lines = entries.select("lifecycle", piece.alias("value"))
+    return replace_snapshot(
+        entries.sparkSession, root, name, as_of, lambda path: lines.write.partitionBy("lifecycle").text(path, lineSep=" ")
+    )
 
 
 def read_manifests(spark: SparkSession, root: str, as_of: _dt.date, name: str = "manifests") -> DataFrame:
@@ -133,15 +202,14 @@ def read_manifests(spark: SparkSession, root: str, as_of: _dt.date, name: str =
 
 
 def write_lines(lines: DataFrame, root: str, name: str, as_of: _dt.date) -> str:
-    """Write (position, line) rows as one text file in position order, as a
-    new version of ``name`` and ``as_of``.
+    """Write (position, line) rows as one text file in position order, in the
+    place of an earlier text of the same name and date.
 
     Report texts have a small, fixed number of lines (at most ten), so they
     are gathered into one ordered file.
     """
-    path = new_version(snapshot_path(root, name, as_of))
-    lines.repartition(1).sortWithinPartitions("position").select("line").write.mode("errorifexists").text(path)
-    return path
+    text = lines.repartition(1).sortWithinPartitions("position").select("line")
+    return replace_snapshot(lines.sparkSession, root, name, as_of, text.write.text)
 
 
 def read_lines(spark: SparkSession, root: str, name: str, as_of: _dt.date, first_position: int = 0) -> DataFrame:
