@@ -67,6 +67,31 @@ def developed_folder_filter(allowed: DataFrame, rules: Rules = Rules()) -> DataF
     )
 
 
+def unexpected_developed_files(developed: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """(folder, extension, files, batches, size_gib) of the developed files that
+    ``rules.file_extensions`` does not expect where they lie.
+
+    The rule is that of the first folder below the batch or, without one, that
+    of the first two; folders are compared in lower case, extensions as they
+    are.  A file without a rule is unexpected.
+    """
+    below = F.transform(F.slice(segments("path"), 2, 2), F.lower)
+    inside = F.size(segments("path")) - 2
+    f1 = F.when(inside >= 1, F.get(below, F.lit(0))).otherwise("")
+    f2 = F.when(inside >= 2, F.get(below, F.lit(1))).otherwise("")
+    known = F.create_map(*[x for folder, kinds in rules.file_extensions for x in (F.lit(folder), F.array(*map(F.lit, kinds)))])
+    rule = F.coalesce(F.try_element_at(known, f1), F.try_element_at(known, F.concat_ws("/", f1, f2)))
+    kind = extension(file_name("path"))
+    return (
+        developed.where(~F.coalesce(F.array_contains(rule, kind), F.lit(False)))
+        .groupBy("batch", "path").agg(F.max("size_bytes").alias("size_bytes"))
+        .groupBy(f1.alias("folder"), kind.alias("extension"), "batch")
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
+        .groupBy("folder", "extension")
+        .agg(F.sum("files").alias("files"), F.count("*").alias("batches"), gib(F.sum("size_bytes")).alias("size_gib"))
+    )
+
+
 def cloud_files(listing: DataFrame, sites: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every cloud file that reaches the per-batch details: site-listed rows of
     uploads and cutouts, and developed rows inside a developed folder."""

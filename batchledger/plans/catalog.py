@@ -21,6 +21,7 @@ from batchledger.operators import drift as D
 from batchledger.operators import reconcile as R
 from batchledger.operators import reports as P
 from batchledger.operators import status as S
+from batchledger.operators import species as K
 from batchledger.operators import summary as M
 from batchledger.plans import jobs, views
 from batchledger.rules import DEFAULT_AS_OF, Rules
@@ -440,6 +441,20 @@ def archive_size_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.archive_size_drift(inv.entries, checks, inv.locations, inv.listing, RULES)
 
 
+def species_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant crops and batches per state and species."""
+    inv = _inv(spark, data_dir)
+    return K.species_distribution(inv.sidecars, inv.locations, RULES)
+
+
+def unexpected_developed_files(spark: SparkSession, data_dir: str, rules: Rules = RULES) -> DataFrame:
+    """Developed cloud files that the extensions set for each folder do not
+    expect, to find misnamed and misplaced ones."""
+    inv = _inv(spark, data_dir)
+    allowed = C.site_allowlist(C.cloud_batch_key(L.listing_parse(inv.listing, rules)), inv.sites)
+    return C.unexpected_developed_files(C.developed_folder_filter(allowed, rules), rules)
+
+
 # ---- outputs -------------------------------------------------------------
 
 
@@ -533,3 +548,17 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAU
 def scheduled_inventory_run(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run the three jobs for ``as_of`` into a fresh folder and return the status table."""
     return jobs.scheduled_inventory_run(spark, _inv(spark, data_dir), run_folder(spark, "scheduled_run"), as_of, RULES)
+
+
+def listing_changes_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Compare the listing with the last one that worked, into a fresh folder."""
+    history = read_table(spark, data_dir, "listing_history")
+    root = run_folder(spark, "listing_changes")
+    return jobs.listing_changes_job(spark, _inv(spark, data_dir), history, root, as_of, RULES)
+
+
+def archive_verification_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Check every cloud batch file by file against the archive, into a fresh folder."""
+    checks = read_table(spark, data_dir, "archive_checks")
+    root = run_folder(spark, "archive_verification")
+    return jobs.archive_verification_job(spark, _inv(spark, data_dir), checks, root, as_of, RULES)

@@ -1,4 +1,4 @@
-"""The three scheduled jobs and the run that chains them.
+"""The three scheduled jobs, the run that chains them, and jobs run on demand.
 
 * ``cloud_inventory_job``: listing text -> dated cloud detail tables,
   quarantined lines, lifecycle manifests and statistics text.
@@ -6,6 +6,10 @@
   tables and invalid-folder warnings.
 * ``daily_report_job``: one date's six detail tables -> batch status,
   duplicate audit, summary figures and report texts.
+* ``listing_changes_job``: this listing and the last one that worked -> files
+  added, removed and resized.
+* ``archive_verification_job``: listing, walk and checks -> batches whose every
+  file is safely archived.
 
 Each job writes only under ``<out_root>/<name>/snapshot_date=<as_of>``, one
 folder per output, replaced whole on rerun.  Intermediate tables with several
@@ -22,7 +26,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchledger.operators import archive, cloud, reconcile, reports, summary
+from batchledger.operators import archive, changes, cloud, reconcile, reports, summary, verification
 from batchledger.plans import views
 from batchledger.rules import DEFAULT_AS_OF, Rules
 from batchledger.schemas import DETAIL_TABLES
@@ -138,6 +142,41 @@ def daily_report_job(
     return status
 
 
+def listing_changes_job(
+    spark: SparkSession, inv: Inventory, history: DataFrame, out_root: str, as_of: _dt.date = DEFAULT_AS_OF,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Write what changed in the cloud since the last listing that worked as
+    ``listing_changes`` and return it.
+
+    Containers whose listing failed have no changes; they are written to
+    ``failed_listings`` and logged.
+    """
+    failed = materialize(changes.failed_containers(inv.listing, rules), "failed_listings")
+    path = snapshots.write_table(failed, out_root, "failed_listings", as_of)
+    if names := [row["container"] for row in failed.collect()]:
+        log.warning("no listing of %s, see %s", ", ".join(sorted(names)), path)
+    found = changes.listing_changes(inv.listing, history, inv.sites, inv.entries, as_of, rules)
+    return _write_result(found, out_root, "listing_changes", as_of)
+
+
+def archive_verification_job(
+    spark: SparkSession, inv: Inventory, checks: DataFrame, out_root: str, as_of: _dt.date = DEFAULT_AS_OF,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Write which cloud batches are safely archived as ``archive_verification``
+    and return it."""
+    verified = verification.archive_verification(inv.listing, inv.sites, inv.entries, checks, rules)
+    return _write_result(verified, out_root, "archive_verification", as_of)
+
+
+def _write_result(df: DataFrame, out_root: str, name: str, as_of: _dt.date) -> DataFrame:
+    """Compute ``df`` once, write it as a dated table and return its rows."""
+    rows = materialize(df, name)
+    snapshots.write_table(rows, out_root, name, as_of)
+    return rows
+
+
 def _step_done(spark: SparkSession, out_root: str, step: str, as_of: _dt.date) -> bool:
     return snapshots.find_snapshot(spark, out_root, f"_done/{step}", as_of) is not None
 

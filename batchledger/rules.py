@@ -28,6 +28,9 @@ class Rules:
     processed_folders
         A cloud batch counts as processed when any of its paths has one of
         these segments (a zero-size marker object included).
+    file_extensions
+        Folder below a developed batch, or folder and subfolder -> the
+        extensions of the files expected there.
     developed_key, cutout_key
         Top-level JSON key whose presence marks a sidecar of the current
         format for developed and cutout copies.
@@ -44,6 +47,13 @@ class Rules:
     developed_folders: tuple[str, ...] = ("images", "autosfm", "metadata", "meta_masks")
     # Folders whose presence marks a cloud batch as processed.
     processed_folders: tuple[str, ...] = ("autosfm", "metadata", "meta_masks")
+    # Extensions expected in each folder below a developed batch.
+    file_extensions: tuple[tuple[str, tuple[str, ...]], ...] = (
+        ("images", (".jpg",)),
+        ("raw_images", (".arw", ".raw")),
+        ("metadata", (".json",)),
+        ("meta_masks/semantic_masks", (".png",)),
+    )
     developed_key: str = "annotations"
     cutout_key: str = "validated"
     archive_batch_pattern: str = r"^[A-Z]{2}_[0-9]{4}-[0-9]{2}-[0-9]{2}\z"

@@ -43,7 +43,7 @@ def clean_lines(scanned: DataFrame, *carried: str) -> DataFrame:
     cleaned = F.replace(F.col("line"), F.lit("INFO: "), F.lit(""))
     return (
         scanned.select("stage", cleaned.alias("line"), *carried)
-        .where(~F.col("line").rlike(r"^\s*$") & ~F.col("line").contains("azcopy"))
+        .where((_strip(F.col("line")) != "") & ~F.col("line").contains("azcopy"))
     )
 
 

@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from batchledger.session import materialize
 from batchledger.sources.tables import ARCHIVE_ENTRIES, SIDECAR_FILES
@@ -134,6 +135,58 @@ def tree_scan(roots: DataFrame, split_depth: int = 2) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, levels)
 
 
+class _Folder(InputPartition):
+    """One folder of a mount to walk."""
+
+    def __init__(self, stage: str, root: str, rel: str, recursive: bool):
+        self.stage, self.root, self.rel, self.recursive = stage, root, rel, recursive
+
+
+class MountedArchive(DataSource):
+    """One archive mount as a table, with the rows of :func:`tree_scan`.
+
+    After ``spark.dataSource.register(MountedArchive)``::
+
+        spark.read.format("mounted_archive").option("location", "lts_a").load("/mnt/a")
+
+    Each batch folder is a partition, walked by the task that reads it; the
+    driver lists only the stage folders.  A query that reads the table twice
+    walks the mount twice, and one very large batch is walked by one task;
+    :func:`tree_scan` avoids both.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "mounted_archive"
+
+    def schema(self) -> str:
+        return _ENTRY_DDL
+
+    def reader(self, schema) -> DataSourceReader:
+        return _MountReader(self.options["path"], self.options.get("location", self.options["path"]))
+
+
+class _MountReader(DataSourceReader):
+    def __init__(self, mount: str, location: str):
+        self.mount, self.location = mount, location
+
+    def partitions(self) -> list[_Folder]:
+        found = []
+        for stage, folder in STAGE_FOLDERS:
+            root = os.path.join(self.mount, folder)
+            found.append(_Folder(stage, root, "", False))
+            found += [
+                _Folder(stage, root, os.path.basename(path), True)
+                for path, is_dir, *_, error in folder_entries(root, False)
+                if is_dir and error is None
+            ]
+        return found
+
+    def read(self, folder: _Folder) -> Iterator[pa.RecordBatch]:
+        one = {"location": self.location, "stage": folder.stage, "root": folder.root, "rel": folder.rel}
+        return _list_batches(folder.recursive)(iter([pa.RecordBatch.from_pylist([one])]))
+
+
 def _sidecar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for file in batch.to_pylist():

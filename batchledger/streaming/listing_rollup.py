@@ -2,9 +2,9 @@
 
 Listing files arrive in any order, lines may be hours or days late and may be
 repeated.  The stream cleans and parses each line exactly as the batch job
-does, drops repeated cleaned lines with streaming de-duplication (its state
-holds every distinct line seen, since a repeat may arrive at any time), and
-keeps a streaming aggregate per (stage, batch).  The aggregate is small (one
+does, drops repeated cleaned lines with streaming de-duplication (a repeat may
+arrive at any time, so its state holds a 16-byte hash of every distinct line
+seen, however long the line), and keeps a streaming aggregate per (stage, batch).  The aggregate is small (one
 row per batch and stage) and is published whole at every trigger as a new
 version folder, so the sink is idempotent: a trigger replayed after a stop
 publishes the same rows again, readers take the newest committed version, and
@@ -55,7 +55,8 @@ def rollup_rows(stats: DataFrame) -> DataFrame:
 
 def listing_rollup(listing: DataFrame, sites: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per-(stage, batch) statistics of a listing, batch or streaming alike."""
-    cleaned = clean_lines(listing_stage_lines(listing, rules)).dropDuplicates(["stage", "line"])
+    name = F.unhex(F.md5(F.concat_ws("\n", "stage", "line").cast("binary")))
+    cleaned = clean_lines(listing_stage_lines(listing, rules)).withColumn("name", name).dropDuplicates(["name"])
     good = parse_lines(cleaned, rules).where(F.col("reason").isNull()).select("stage", "path", "size_bytes", "size_cb")
     allowed = cloud.site_allowlist(cloud.cloud_batch_key(good), sites)
     files = allowed.where((F.col("stage") != "developed") | cloud.in_developed_folder(rules))
@@ -78,8 +79,8 @@ def start_listing_rollup(
     The current rollup is rewritten at ``output`` (parquet) after every
     trigger.  ``checkpoint`` holds the stream's offsets and state; restarting
     with the same checkpoint resumes after the last committed trigger, so no
-    file is counted twice.  The de-duplication state holds one entry per
-    distinct cleaned line; on a cluster it belongs in the RocksDB state store
+    file is counted twice.  The de-duplication state holds one hash per distinct
+    cleaned line; on a cluster it belongs in the RocksDB state store
     (``spark.sql.streaming.stateStore.providerClass``), which keeps it on local
     disk and in the checkpoint instead of the executor heap.
     """

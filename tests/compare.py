@@ -10,7 +10,10 @@ import os
 
 import duckdb
 
-INPUT_TABLES = ("object_listing", "archive_entries", "sidecar_files", "archive_locations", "rig_versions", "sites")
+INPUT_TABLES = (
+    "object_listing", "archive_entries", "sidecar_files", "archive_locations", "rig_versions", "sites", "listing_history",
+    "archive_checks",
+)
 
 
 def normalize(value):

@@ -112,3 +112,12 @@ def test_a_link_to_a_folder_above_it_ends(tmp_path):
     os.symlink(tmp_path, tmp_path / "a" / "up")
     found = {os.path.relpath(path, tmp_path) for path, *_ in walk.folder_entries(str(tmp_path), recursive=True)}
     assert found == {"a", "a/f.jpg", "a/up"}
+
+
+def test_mount_as_a_table(spark, mounts):
+    spark.dataSource.register(walk.MountedArchive)
+    read = lambda location: spark.read.format("mounted_archive").option("location", location).load(os.path.join(mounts, location))
+    rows = {(r.location, r.stage, r.rel_path, r.is_dir, r.size_bytes) for r in read("lts_a").collect()}
+    assert rows == _expected(mounts)
+    assert read("lts_a").columns == walk.tree_scan(walk.stage_roots(B.locations(spark))).columns
+    assert read("lts_b").count() == read("lts_c").count() == 0
