@@ -1,11 +1,17 @@
 """Exact similarity join of documents on sets of word shingles.
 
 Two documents can only reach the threshold if the rarest few of their shingles
-meet, so only those are joined.  Documents that meet in a shingle are compared
-as a token-group matrix: similar ones form small groups, each group keeps the
-union of its members' tokens as a bit row, and a document opens a group only if
-the union could hold enough of it.  Pairs that survive the members' own bit
-rows are verified on the full sets.
+meet, so only those are joined; of shingles that bring together the same
+documents, one is enough.  Documents that meet are compared by a histogram of
+their sets; those that may be similar, directly or through others, form a
+neighbourhood.  A neighbourhood's full sets then move to one
+task, once each, and are linked exactly.
+
+Both steps compare documents as a token-group matrix: similar ones form small
+groups, each group keeps the union of its members' tokens as a histogram, and
+a document opens a group only if the union could hold enough of it.  Both return
+links that span each cluster, not all pairs, so results grow with the
+documents, whatever the size of a cluster.
 """
 
 from __future__ import annotations
@@ -24,15 +30,14 @@ from batchledger.session import materialize, settle
 
 SKETCH = 1 << 20
 _SLOTS = 64
-BIT_WORDS = 8
-#: Words of the longer bit rows that pairs are sifted by before their sets move.
-WIDE_WORDS = 64
-#: Ids that may be sent to every task; more are joined by shuffling.
-SENT_IDS = 1_000_000
+#: Cells of a set's histogram, one byte each.
+CELLS = 512
 GROUP = 32
 #: Documents of one shingle that meet in one task; more are split into parts
 #: that meet pairwise.
-PART = 4096
+PART = 1 << 15
+#: Shingles that are compared in one task; larger neighbourhoods are split.
+CELL = 1 << 22
 _TOP = np.uint64(44)
 
 
@@ -97,17 +102,19 @@ def count_tokens(docs: DataFrame, size: int) -> np.ndarray:
     return totals.reshape(2, SKETCH)
 
 
-def bit_rows(runs: np.ndarray, rows: np.ndarray, count: int, width: int) -> np.ndarray:
-    """For each row, ``width`` words in which every shingle sets one bit."""
-    table = np.zeros((count, width * 64), bool)
-    table[rows, (runs % np.uint64(width * 64)).astype(np.int64)] = True
-    return np.packbits(table, axis=1).view(np.uint64)
+def histograms(runs: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the number of its shingles in each cell, up to 255.
+
+    The distance of two histograms is at most the number of shingles in which
+    the sets differ.
+    """
+    at = rows * CELLS + (runs % np.uint64(CELLS)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=count * CELLS), 255).astype(np.uint8).reshape(count, CELLS)
 
 
 def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row for each document: ``n`` shingles, the set's 128-bit name
-    (``name_a``, ``name_b``), a short and a wide bit row and the ``rarest``
-    shingles to join on."""
+    (``name_a``, ``name_b``), a histogram and the ``rarest`` shingles to join on."""
     totals = count_tokens(docs, size)
     all_words = max(int(totals[0].sum()), 1)
     # Expected rarity from the words' shares, in steps; shingles far more
@@ -134,154 +141,244 @@ def describe_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
             if filled.any():
                 for k in range(2):
                     names[k, filled] = np.add.reduceat(mix(runs + np.uint64(k + 1)), begin[filled])
-            bits, wide = (bit_rows(runs, rows, chunk.rows, width) for width in (BIT_WORDS, WIDE_WORDS))
+            cells = histograms(runs, rows, chunk.rows)
             prefix = np.where(filled, n + (-percent * n // 100) + 1, 0)
             kept = np.arange(len(runs)) - begin[rows] < prefix[rows]
             rarest = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(prefix)), pa.int32()), pa.array(runs[kept].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [chunk.batch.column(0), pa.array(n), *[pa.array(x.view(np.int64)) for x in names], *[pa.array([row.tobytes() for row in table], pa.binary()) for table in (bits, wide)], rarest],
-                ["doc_id", "n", "name_a", "name_b", "bits", "wide", "rarest"],
+                [chunk.batch.column(0), pa.array(n), *[pa.array(x.view(np.int64)) for x in names], pa.array([row.tobytes() for row in cells], pa.binary()), rarest],
+                ["doc_id", "n", "name_a", "name_b", "cells", "rarest"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n long, name_a long, name_b long, bits binary, wide binary, rarest array<long>"
+        describe, "doc_id long, n long, name_a long, name_b long, cells binary, rarest array<long>"
     )
 
 
-class Meeting:
-    """Documents that meet in one shingle: ids, sizes, labels and bit rows."""
+class Matrix:
+    """Documents that may be similar: their set sizes, histograms and, where
+    they are known, full sets (``tokens``, one after the other)."""
 
-    def __init__(self, table: pa.Table, percent: int):
-        self.ids, self.sizes, self.labels = (table[c].to_numpy() for c in ("doc_id", "n", "label"))
-        self.bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BIT_WORDS)
-        self.percent = percent
+    def __init__(self, sizes: np.ndarray, cells: np.ndarray, percent: int, tokens: np.ndarray | None = None):
+        self.sizes, self.cells, self.percent = sizes, cells, percent
+        if tokens is not None:
+            kinds, self.tokens = np.unique(tokens, return_inverse=True)
+            self.starts = np.cumsum(sizes) - sizes
+            self.held = np.zeros(len(kinds), bool)
+        self.exact = tokens is not None
 
-    def far(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Tokens by which pairs differ at least, or -1 if they can be linked no more."""
+    def may_link(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which pairs do sizes and histograms leave possible?"""
         a, b = self.sizes[left], self.sizes[right]
-        differ = np.bitwise_count(self.bits[left] ^ self.bits[right]).sum(1, dtype=np.int64)
-        fits = (100 * np.minimum(a, b) >= self.percent * np.maximum(a, b)) & (self.labels[left] != self.labels[right])
-        fits &= (100 + self.percent) * differ <= (100 - self.percent) * (a + b)
-        return np.where(fits, differ, -1)
-
-    def neighbours(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of small meetings, side by side in ``keys``: by distance in the order."""
-        left, lag = np.arange(len(keys) - 1), 1
-        while len(left := left[left + lag < len(keys)]) and len(left := left[keys[left] == keys[left + lag]]):
-            yield left, left + lag
-            lag += 1
-
-    def groups(self, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of a large meeting from groups that the later documents open."""
-        for first in range(start, end, GROUP):
-            last = min(first + GROUP, end)
-            union = np.bitwise_or.reduce(self.bits[first:last])
-            later = np.arange(first, end)
-            missing = np.bitwise_count(self.bits[later] & ~union).sum(1, dtype=np.int64)
-            opening = later[100 * missing <= (100 - self.percent) * self.sizes[later]]
-            for member in range(first, last):
-                right = opening[opening > member]
-                yield np.full(len(right), member), right
-
-
-def find_pairs(meetings: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs (a, b) of differently labelled documents that may be similar enough.
-
-    ``meetings`` has rows (token, part, doc_id, n, label, bits).  With
-    ``nearest`` each document names its closest earlier partner in a meeting
-    only, which keeps the result linear in the rows.
+        fits = 100 * np.minimum(a, b) >= self.percent * np.maximum(a, b)
+        at = np.flatnonzero(fits)
+        if len(at):
+            x, y = (self.cells[end[at] if len(end) > 1 else end] for end in (left, right))
+            differ = (np.maximum(x, y) - np.minimum(x, y)).sum(1, dtype=np.int64)
+            fits[at] = (100 + self.percent) * differ <= (100 - self.percent) * (a + b)[at]
+        return fits
+
+    def partners(self, one: int, waiting: np.ndarray) -> np.ndarray:
+        """The waiting documents that ``one`` is linked with."""
+        own = self.cells[one]
+        missing = (np.maximum(self.unions, own) - self.unions).sum(1, dtype=np.int64)
+        opened = np.flatnonzero(100 * missing <= (100 - self.percent) * self.sizes[one])
+        places = (opened[:, None] * GROUP + np.arange(GROUP)).ravel()
+        others = self.order[places[places < len(self.order)]]
+        others = others[waiting[others]]
+        others = others[self.may_link(np.array([one]), others)]
+        if not self.exact or not len(others):
+            return others
+        tokens = self.tokens[self.starts[one] : self.starts[one] + self.sizes[one]]
+        counts = self.sizes[others]
+        begins = np.cumsum(counts) - counts
+        at = np.arange(counts.sum()) + np.repeat(self.starts[others] - begins, counts)
+        self.held[tokens] = True
+        shared = np.add.reduceat(self.held[self.tokens[at]], begins, dtype=np.int64)
+        self.held[tokens] = False
+        return others[100 * shared >= self.percent * (self.sizes[one] + counts - shared)]
+
+    def span(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Links that connect all documents that links lead to, if those of
+        equal label are connected already.
+
+        From one document after the other, links lead only to labels not
+        reached yet, so a cluster in which all are alike costs one step.
+        """
+        # Similar documents have similar sizes and first cells, so they sort
+        # into the same groups.
+        self.order = np.lexsort((*self.cells.T[:8], self.sizes))
+        self.unions = np.maximum.reduceat(self.cells[self.order], np.arange(0, len(self.cells), GROUP))
+        _, labels, count = np.unique(labels, return_inverse=True, return_counts=True)
+        members = np.argsort(labels, kind="stable")
+        first = np.cumsum(count) - count
+        waiting = np.ones(len(labels), bool)
+        left, right = [], []
+        for label in np.argsort(-count, kind="stable"):
+            reached = [label] if waiting[members[first[label]]] else []
+            waiting[members[first[label] : first[label] + count[label]]] = False
+            while reached:
+                here = reached.pop()
+                for one in members[first[here] : first[here] + count[here]]:
+                    if not waiting.any():
+                        return np.array(left, np.int64), np.array(right, np.int64)
+                    found = self.partners(one, waiting)
+                    for other, new in zip(found.tolist(), labels[found].tolist()):
+                        if waiting[other]:
+                            waiting[members[first[new] : first[new] + count[new]]] = False
+                            reached.append(new)
+                            left.append(one)
+                            right.append(other)
+        return np.array(left, np.int64), np.array(right, np.int64)
+
+
+def stars(left: np.ndarray, right: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links from the documents that pairs connect to the first of each cluster."""
+    first = np.arange(count)
+    while len(left):
+        least = np.minimum(first[left], first[right])
+        np.minimum.at(first, first[left], least)
+        np.minimum.at(first, first[right], least)
+        while (first != first[first]).any():
+            first = first[first]
+        apart = first[left] != first[right]
+        left, right = left[apart], right[apart]
+    others = np.flatnonzero(first != np.arange(count))
+    return first[others], others
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of complete groups from batches sorted by ``keys``, with the first
+    row of each group."""
+
+    def firsts(table: pa.Table) -> np.ndarray:
+        columns = [table[key].to_numpy() for key in keys]
+        return np.append(0, np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], 0)) + 1)
+
+    def key_of(batch: pa.RecordBatch, row: int) -> list[int]:
+        return [batch[key][row].as_py() for key in keys]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held and key_of(held[0], -1) != key_of(batch, -1):
+            # The last group may go on; all before it are complete.
+            last = int(firsts(pa.Table.from_batches([batch]))[-1])
+            whole = pa.Table.from_batches([*held, batch.slice(0, last)])
+            yield whole, firsts(whole)
+            held, batch = [], batch.slice(last)
+        held.append(batch)
+    if held:
+        whole = pa.Table.from_batches(held)
+        yield whole, firsts(whole)
+
+
+def find_neighbours(meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that connect all documents which histograms leave possible.
+
+    ``meetings`` has rows (token, part, doc_id, n, cells).
     """
 
-    def pair(table: pa.Table) -> pa.RecordBatch:
-        here = Meeting(table, percent)
-        keys = table["token"].to_numpy() * 31 + table["part"].to_numpy()
-        cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        ends = np.append(cuts[1:], len(keys))
-        large = ends - cuts > 2 * GROUP
-        small = np.repeat(~large, ends - cuts)
-        found: list[np.ndarray] = []
-        best = np.full(len(keys), np.iinfo(np.int64).max)
-        partner = np.full(len(keys), -1)
-
-        def take(left: np.ndarray, right: np.ndarray) -> None:
-            differ = here.far(left, right)
-            fits = differ >= 0
-            left, right, differ = left[fits], right[fits], differ[fits]
-            if nearest:
-                closer = differ < best[right]
-                best[right[closer]], partner[right[closer]] = differ[closer], left[closer]
-            else:
-                found.append(np.stack([here.ids[left], here.ids[right]]))
-
-        at = np.flatnonzero(small)
-        if len(at) > 1:
-            for left, right in here.neighbours(keys[at]):
-                take(at[left], at[right])
-        for start, end in zip(cuts[large], ends[large]):
-            for left, right in here.groups(start, end):
-                take(left, right)
-        if nearest:
-            own = np.flatnonzero(partner >= 0)
-            found.append(np.stack([here.ids[partner[own]], here.ids[own]]))
-        pairs = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
-        pairs = np.unique(np.sort(pairs, 0), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = batch["token"].to_numpy() * 31 + batch["part"].to_numpy()
-            last = int(np.searchsorted(keys != keys[-1], False)) if (keys == keys[-1]).all() else int(np.flatnonzero(keys != keys[-1])[-1] + 1)
-            if last:
-                yield pair(pa.Table.from_batches([*held, batch.slice(0, last)]))
-                held = []
-            held.append(batch.slice(last))
-        if held:
-            yield pair(pa.Table.from_batches(held))
+        for table, starts in whole_groups(batches, ["token", "part"]):
+            ids, sizes = table["doc_id"].to_numpy(), table["n"].to_numpy()
+            cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.uint8).reshape(-1, CELLS)
+            lengths = np.diff(np.append(starts, len(ids)))
+            group = np.repeat(np.arange(len(starts)), lengths)
+            kinds, docs = np.unique(ids, return_inverse=True)
+            all_rows = Matrix(sizes, cells, percent)
+            found = []
+            # Small meetings side by side: all pairs, by their distance.
+            left, lag = np.flatnonzero((lengths <= 2 * GROUP)[group]), 1
+            while len(left := left[left + lag < len(ids)]) and len(left := left[group[left] == group[left + lag]]):
+                fits = all_rows.may_link(left, left + lag)
+                found.append((docs[left[fits]], docs[left[fits] + lag]))
+                lag += 1
+            for n in np.flatnonzero(lengths > 2 * GROUP):
+                here = slice(starts[n], starts[n] + lengths[n])
+                spanned = Matrix(sizes[here], cells[here], percent).span(np.arange(lengths[n]))
+                found.append(tuple(docs[here][end] for end in spanned))
+            ends = [np.concatenate(end) for end in zip(*found)] if found else [docs[:0], docs[:0]]
+            yield pa.RecordBatch.from_arrays([pa.array(kinds[end]) for end in stars(*ends, len(kinds))], ["a", "b"])
 
     order = ["token", "part"]
-    return meetings.repartition(*order).sortWithinPartitions(*order, "bits", "doc_id").mapInArrow(run, "a long, b long").distinct()
-
-
-def sift_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop the pairs whose wide bit rows differ too much for a link."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, WIDE_WORDS) for c in ("left", "right"))
-            differ = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
-            near = (100 + percent) * differ <= (100 - percent) * batch["n"].to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+    return meetings.repartition(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long").distinct()
 
-    wide = lambda end, bits, n: sets.select(F.col("doc_id").alias(end), F.col("wide").alias(bits), F.col("n").alias(n))
-    both = pairs.join(wide("a", "left", "n_a"), "a").join(wide("b", "right", "n_b"), "b")
-    return both.select("a", "b", "left", "right", (F.col("n_a") + F.col("n_b")).alias("n")).mapInArrow(run, "a long, b long")
 
+def link_cells(cells: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents of each cell.
 
-def verify_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the threshold."""
+    ``cells`` has rows (doc_id, area, cell, label); a document may lie in many
+    cells, and those of equal label are connected already.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             runs, rows, _ = shingles(chunk, size)
-            order = np.argsort(rows, kind="stable")
-            ends = np.append(0, np.cumsum(chunk.per_row(rows)))
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[order].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([chunk.batch.column(0), tokens], ["doc_id", "tokens"])
-
-    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "similar-ids")
-    named = F.broadcast(named) if named.count() <= SENT_IDS else named
-    tokens = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, tokens array<long>")
-    tokens = materialize(tokens.select("doc_id", F.array_distinct("tokens").alias("tokens")), "similar-sets")
-    shared = F.size(F.array_intersect("left", "right"))
-    return (
-        pairs.join(tokens.select(F.col("doc_id").alias("a"), F.col("tokens").alias("left")), "a")
-        .join(tokens.select(F.col("doc_id").alias("b"), F.col("tokens").alias("right")), "b")
-        .where(100 * shared >= percent * (F.size("left") + F.size("right") - shared))
-        .select("a", "b")
+            order = np.lexsort((runs, rows))
+            runs, rows = runs[order], rows[order]
+            new = np.ones(len(runs), bool)
+            new[1:] = (runs[1:] != runs[:-1]) | (rows[1:] != rows[:-1])
+            ends = np.append(0, np.cumsum(chunk.per_row(rows[new])))
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(runs[new].view(np.int64)))
+            kept = chunk.batch.select(["doc_id", "area", "cell", "label"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, tokens], [*kept.schema.names, "tokens"])
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, ["area", "cell"]):
+            for start, end in zip(starts, np.append(starts[1:], len(table))):
+                here = table.slice(start, end - start).combine_chunks()
+                ids, labels = here["doc_id"].to_numpy(), here["label"].to_numpy()
+                lists = here["tokens"].chunk(0)
+                sizes, tokens = lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy().view(np.uint64)
+                cells = histograms(tokens, np.repeat(np.arange(len(ids)), sizes), len(ids))
+                left, right = Matrix(sizes, cells, percent, tokens).span(labels)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
+
+    schema = "doc_id long, area long, cell long, label long"
+    moved = docs.join(cells, "doc_id").select("text", "doc_id", "area", "cell", "label").mapInArrow(sets, f"{schema}, tokens array<long>")
+    order = ["area", "cell"]
+    return moved.repartition(*order).sortWithinPartitions(*order).mapInArrow(link, "a long, b long")
+
+
+def link_large(areas: DataFrame, links: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links between the parts of neighbourhoods too large for one task.
+
+    Each part is linked within already.  First one document from the largest
+    cluster of each part is compared with those of the others, which nearly
+    always joins these clusters.  What lies outside the largest cluster of the
+    whole is then compared with everything; the rest need not be.
+    """
+
+    def labelled(known: DataFrame) -> DataFrame:
+        known = known.withColumnsRenamed({"id": "doc_id", "component": "label"})
+        return areas.join(known, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+
+    rows = materialize(labelled(connect(links)), "large-areas")
+    largest = rows.groupBy("area", "part", "label").agg(F.count("*").alias("held"), F.min("doc_id").alias("doc_id"))
+    speakers = largest.groupBy("area", "part").agg(F.max_by("doc_id", F.struct("held", "label")).alias("doc_id"))
+    speakers = speakers.select("doc_id", "area", F.lit(0).cast("long").alias("cell"), F.col("doc_id").alias("label"))
+    links = materialize(links.unionByName(link_cells(speakers, docs, size, percent)), "large-links")
+
+    rows = materialize(labelled(connect(links)), "large-areas")
+    whole = rows.groupBy("area", "label").agg(F.count("*").alias("held"))
+    whole = whole.groupBy("area").agg(F.max_by("label", F.struct("held", "label")).alias("main"))
+    rows = rows.join(whole, "area").withColumn("outside", F.col("label") != F.col("main"))
+    others = rows.where("outside").groupBy("area").agg(F.sum("n").alias("other_n"))
+    rows = rows.join(others, "area").withColumn("sides", F.ceil(F.col("other_n") / CELL).cast("long"))
+    side = F.pmod(F.xxhash64("doc_id"), F.col("sides"))
+    # Cells are pairs of parts: one of the main cluster and one of the others,
+    # or two of the others, whose numbers come after those of the main parts.
+    every = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
+    pair = lambda a, b: a * (F.col("parts") + F.col("sides")) + b
+    of_main = F.transform(every(F.col("sides")), lambda k: pair(F.col("part"), F.col("parts") + k))
+    of_others = F.concat(
+        F.transform(every(F.col("parts")), lambda k: pair(k, F.col("parts") + side)),
+        F.transform(every(F.col("sides")), lambda k: pair(F.col("parts") + F.least(k, side), F.col("parts") + F.greatest(k, side))),
     )
+    cells = rows.select("doc_id", "area", F.explode(F.when(F.col("outside"), of_others).otherwise(of_main)).alias("cell"), "label")
+    return links.unionByName(link_cells(cells, docs, size, percent))
 
 
 def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -299,30 +396,35 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
 
 def _link(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = materialize(describe_sets(docs, size, percent), "shingle-sets")
     name = ["n", "name_a", "name_b"]
     firsts = materialize(sets.where("n > 0").groupBy(*name).agg(F.min("doc_id").alias("first")), "distinct-sets")
 
     alone = sets.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    tokens = alone.select("doc_id", F.explode("rarest").alias("token"))
-    often = materialize(tokens.groupBy("token").agg(F.count("*").alias("met")).where("met > 1"), "common-shingles")
+    tokens = materialize(alone.select("doc_id", F.explode("rarest").alias("token")), "rare-shingles")
+    # Shingles of one passage bring together the same documents; the least
+    # of them stands for all.
+    who = [F.bit_xor(F.xxhash64(F.lit(k), "doc_id")).alias(f"who_{k}") for k in range(2)]
+    met = tokens.groupBy("token").agg(F.count("*").alias("met"), *who).where("met > 1")
+    often = met.groupBy("met", "who_0", "who_1").agg(F.min("token").alias("token")).select("token", "met")
     parts = F.ceil(F.col("met") / PART).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     pairwise = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.least(k, own) * parts + F.greatest(k, own))
-    met = materialize(tokens.join(often, "token").select("token", "doc_id", F.explode(pairwise).alias("part")), "shared-shingles")
-    meetings = met.join(alone.select("doc_id", "n", "bits"), "doc_id")
-
-    near = find_pairs(meetings.withColumn("label", F.col("doc_id")), percent, nearest=True)
-    near = materialize(sift_pairs(near, alone, percent), "near-pairs")
-    links = settle(spark, "near-links", lambda: verify_pairs(near, docs, size, percent))
+    meetings = tokens.join(often, "token").select("token", "doc_id", F.explode(pairwise).alias("part"))
+    meetings = meetings.join(alone.select("doc_id", "n", "cells"), "doc_id")
+
+    areas = connect(find_neighbours(meetings, percent)).select(F.col("id").alias("doc_id"), F.col("component").alias("area"))
+    areas = areas.join(alone.select("doc_id", "n"), "doc_id")
+    shares = areas.groupBy("area").agg(F.ceil(F.sum("n") / CELL).cast("long").alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    areas = materialize(areas.join(shares, "area").select("doc_id", "n", "area", "parts", part.alias("part")), "areas")
+    cells = areas.select("doc_id", "area", F.col("part").alias("cell"), F.col("doc_id").alias("label"))
+    links = materialize(link_cells(cells, docs, size, percent), "similar-links")
+    large = areas.where("parts > 1")
+    if not large.isEmpty():
+        links = link_large(large, links, docs, size, percent)
     known = connect(links)
-    labelled = meetings.join(known, meetings["doc_id"] == known["id"], "left").withColumn("label", F.coalesce("component", "doc_id")).drop("id", "component")
-    rest = materialize(sift_pairs(find_pairs(labelled, percent, nearest=False), alone, percent), "other-pairs")
-    more = settle(spark, "other-links", lambda: verify_pairs(rest, docs, size, percent))
-    if not more.isEmpty():
-        known = connect(links.unionByName(more))
     classes = firsts.join(known, firsts["first"] == known["id"], "left").select(*name, F.coalesce("component", "first").alias("component_id"))
     return sets.select("doc_id", *name).join(classes, name, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
