@@ -141,10 +141,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     def pooled_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             rows = [row.tobytes() for row in pool(chunk, vectors)]
-            yield pa.RecordBatch.from_arrays([chunk.batch.column(1).cast(pa.int32()), pa.array(rows, pa.binary())], ["quality", "pooled"])
-
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality")
-    rows = sample.mapInArrow(pooled_rows, "quality int, pooled binary").toArrow()
+            yield pa.RecordBatch.from_arrays(
+                [chunk.batch.column(1).cast(pa.int32()), chunk.batch.column(2), pa.array(rows, pa.binary())], ["quality", "place", "pooled"]
+            )
+
+    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality", F.xxhash64("doc_id").alias("place"))
+    rows = sample.mapInArrow(pooled_rows, "quality int, place long, pooled binary").toArrow()
+    # A fixed order, so that the network does not depend on the partitions.
+    rows = rows.sort_by([("place", "ascending"), ("quality", "ascending"), ("pooled", "ascending")])
     if not rows.num_rows:
         wide = 2 * DIMENSIONS
         return QualityModel(vectors, np.zeros(wide), np.ones(wide), [np.zeros((wide, 1)), np.zeros(1), np.zeros(1), np.zeros(1)])
