@@ -23,12 +23,16 @@ SIZES = (1, 2, 3)
 CENTROIDS = 4
 #: Labelled texts that are sent to the driver to place the centroids.
 SAMPLE_ROWS = 4000
-#: A text whose best cosine is below this quantile of its language's sample,
-#: times the margin, is rejected.
+#: Texts of each language that the sample should hold at least.
+LEAST_ROWS = 8
+#: A long text whose best cosine is below this quantile of its language's
+#: sample, times the margin, is rejected.  Short texts have lower cosines, so
+#: the limit falls: to seven tenths of it at ``SHORT_BYTES``.
 REJECT_QUANTILE = 0.01
-REJECT_MARGIN = 0.3
+REJECT_MARGIN = 0.75
+SHORT_BYTES = 170
 UNDETERMINED = "und"
-_CHUNK = 1 << 18
+_CHUNK = {"limit": 1 << 18, "most_rows": 512}
 _FOLD = np.arange(256, dtype=np.uint64)
 _FOLD[65:91] += np.uint64(32)
 _FOLD[:65] = 32
@@ -89,17 +93,17 @@ class LanguageModel:
 def text_frequency(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of the partition each dimension occurs."""
     found, texts = np.zeros(DIMENSIONS, np.int64), 0
-    for chunk in chunks(batches, limit=_CHUNK):
+    for chunk in chunks(batches, **_CHUNK):
         found += (ngram_counts(chunk) > 0).sum(0)
         texts += chunk.rows
     yield pa.RecordBatch.from_pydict({"at": np.arange(-1, DIMENSIONS), "found": np.append(texts, found)})
 
 
 def count_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, limit=_CHUNK):
+    for chunk in chunks(batches, **_CHUNK):
         counts = ngram_counts(chunk)
         yield pa.RecordBatch.from_arrays(
-            [chunk.batch.column(1), pa.array([row.tobytes() for row in counts], pa.binary())], ["lang", "vector"]
+            [*chunk.batch.columns[1:], pa.array([row.tobytes() for row in counts], pa.binary())], ["lang", "place", "vector"]
         )
 
 
@@ -108,8 +112,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     a letter are left out.  None if nothing remains.
 
     How many texts hold each n-gram is counted over all rows.  The centroids
-    come from at most ``sample_rows`` rows, shared among the languages, chosen
-    by a hash of doc_id.
+    come from about ``sample_rows`` rows, shared among the languages but at
+    least ``LEAST_ROWS`` of each, chosen by a hash of doc_id.
     """
     rows = labelled.where(F.col("lang").isNotNull() & has_letter("text")).select("text", "lang", "doc_id")
     totals = rows.select("text").mapInArrow(text_frequency, "at long, found long").groupBy("at").agg(F.sum("found"))
@@ -119,11 +123,15 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     found = np.array([totals[n] for n in range(DIMENSIONS)])
     weights = (np.log((1 + totals[-1]) / (1 + found)) + 0.1).astype(np.float32)
     sizes = dict(tuple(r) for r in rows.groupBy("lang").count().collect())
-    share = sample_rows // len(sizes)
+    share = max(sample_rows / len(sizes), LEAST_ROWS)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30))
     limits = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, share / n) * (1 << 30)))])
-    sample = rows.where(chance < F.element_at(limits, F.col("lang"))).select("text", "lang")
-    taken = sample.mapInArrow(count_vectors, "lang string, vector binary").toArrow()
+    sample = rows.where(chance < F.element_at(limits, F.col("lang"))).select("text", "lang", chance.alias("place"))
+    taken = sample.mapInArrow(count_vectors, "lang string, place long, vector binary").toArrow()
+    if not taken.num_rows:
+        return None
+    # A fixed order, so that the centroids do not depend on the partitions.
+    taken = taken.sort_by([("place", "ascending"), ("vector", "ascending")])
     languages = np.array(taken["lang"].to_pylist())
     vectors = np.frombuffer(b"".join(taken["vector"].to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     vectors = unit(vectors * weights)
@@ -144,19 +152,23 @@ def has_letter(text: str) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """doc_id, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``.
 
-    A null text or one without a letter, and every text if there is no model,
-    is undetermined (``und``, score 0) and rejected.
+    Texts in other scripts or in random letters are rejected; those of a
+    language close to a learned one are mostly taken for it.  A null text or one
+    without a letter, and every text if there is no model, is undetermined
+    (``und``, score 0) and rejected.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, limit=_CHUNK):
+        for chunk in chunks(batches, **_CHUNK):
             nearest, score = model.predict(ngram_counts(chunk))
+            size = np.diff(chunk.offsets)
+            limit = model.least[nearest] * np.sqrt(size / (size + SHORT_BYTES))
             yield pa.RecordBatch.from_arrays(
                 [
                     chunk.batch.column(0),
                     pa.array(np.array(model.languages, object)[nearest], pa.string()),
                     pa.array(score.astype(float)),
-                    pa.array(score < model.least[nearest]),
+                    pa.array(score < limit),
                     chunk.batch.column(2),
                 ],
                 ["doc_id", "lang_pred", "score", "rejected", "known"],

@@ -112,13 +112,16 @@ def ngram_hash(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut Arrow batches into chunks of at most ``limit`` text bytes or one row."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], text: str = "text", limit: int = CHUNK_BYTES, most_rows: int = CHUNK_BYTES
+) -> Iterator[Chunk]:
+    """Cut Arrow batches into chunks of at most ``most_rows`` rows that hold at
+    most ``limit`` text bytes, or of one row."""
     for batch in batches:
         sizes = batch.column(batch.schema.get_field_index(text)).cast(pa.large_binary())
         ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset + 1 : sizes.offset + len(sizes) + 1]
         at, done = 0, int(np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset]) if len(sizes) else 0
         while at < len(sizes):
-            upto = max(int(np.searchsorted(ends, done + limit, "right")), at + 1)
+            upto = min(max(int(np.searchsorted(ends, done + limit, "right")), at + 1), at + most_rows)
             yield Chunk(batch.slice(at, upto - at), text)
             at, done = upto, int(ends[upto - 1])
