@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, size: int) -> np.ndarray:
     schema = "slot long, counts binary"
     merged = docs.select("text").mapInArrow(count, schema).repartition(_SLOTS // 4, "slot").mapInArrow(merge, schema)
     totals = np.zeros((_SLOTS, 2 * SKETCH // _SLOTS), np.int64)
-    for slot, counts in merged.toLocalIterator():
+    for slot, counts in merged.collect():
         totals[slot] = np.frombuffer(counts, np.int64)
     return totals.reshape(2, SKETCH)
 
