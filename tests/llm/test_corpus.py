@@ -214,3 +214,25 @@ def test_languages_and_quality_on_held_out_texts(spark, docs, nothing):
     scores = score_quality(made, fit_quality(made, labels.where("doc_id < 150"))).join(labels, "doc_id").where("doc_id >= 150")
     assert scores.where("(score >= 0.5) = (quality = 1)").count() >= 48
     assert score_quality(docs, fit_quality(docs, labels.limit(0))).where("score <> 0.5").count() == 0
+
+
+def test_models_do_not_depend_on_partitions(spark, docs):
+    labels = spark.createDataFrame([(n, n % 2) for n in range(len(made_up_texts()))], "doc_id long, quality int")
+    spread = docs.repartition(5, "text")
+    scores = [{r["doc_id"]: r["score"] for r in score_quality(docs, fit_quality(d, labels)).collect()} for d in (docs, spread)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-6)
+    one, other = (fit_languages(d.withColumn("lang", F.lit("en"))) for d in (docs, spread))
+    assert (one.centroids == other.centroids).all()
+
+
+def test_foreign_texts_are_rejected(spark):
+    draw = random.Random(2)
+    words = "the of and to in is that for it with was on are by this from have not were which".split()
+    own = [" ".join(draw.choices(words, k=draw.choice((12, 60, 300)))) for _ in range(200)]
+    letters = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=k)) for k in (60, 300, 2000) for _ in range(10)]
+    script = ["".join(chr(draw.randrange(0x4E00, 0x9FFF)) for _ in range(k)) for k in (60, 300, 2000) for _ in range(10)]
+    model = fit_languages(spark.createDataFrame([(n, t, "en") for n, t in enumerate(own[:100])], "doc_id long, text string, lang string"))
+    rows = spark.createDataFrame(list(enumerate([*own[100:], *letters, *script])), "doc_id long, text string")
+    rejected = {r["doc_id"] for r in identify_languages(rows, model).where("rejected").collect()}
+    assert len([n for n in rejected if n < 100]) <= 2
+    assert len([n for n in rejected if n >= 100]) >= 57
