@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from batchledger.llm.fingerprints import let
 from batchledger.llm.textbytes import _BASE, _INVERSE, Chunk, chunks, mix, powers
 from batchledger.session import materialize
 
@@ -184,7 +185,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         F.collect_set("line").alias("gone"), F.count_if("edited").alias("n_edited")
     )
     lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, n: ~F.array_contains("gone", n)), "\n")
+    every = F.sequence(F.lit(0), F.size(lines) - 1)
+    stay = F.array_except(every, F.col("gone").cast("array<int>"))
+    kept = F.array_join(let(lines, lambda held: F.transform(stay, lambda n: F.get(held, n))), "\n")
     return (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .join(gone, "doc_id", "left")
