@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchledger.llm.fingerprints import let
 from batchledger.llm.textbytes import Chunk, chunks, mix
-from batchledger.session import materialize
+from batchledger.session import materialize, settle
 
 LENGTH = 400
 SEED = 100
@@ -169,19 +170,22 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
     nothing; a null text counts as empty.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = materialize(merge_spans(find_repeats(docs, length, seed)), "repeated-spans")
+    spans = settle(docs.sparkSession, "repeated-spans", lambda: merge_spans(find_repeats(docs, length, seed)))
     none = F.array().cast("array<struct<start:bigint,end:bigint>>")
     data = F.col("text").cast("binary")
-    inner = F.transform(
-        "removed",
-        lambda span, n: F.substring(
-            data,
-            F.when(n == 0, 1).otherwise(F.get("removed", n - 1)["end"] + 1).cast("int"),
-            (span["start"] - F.when(n == 0, 0).otherwise(F.get("removed", n - 1)["end"])).cast("int"),
+    inner = let(
+        data,
+        lambda whole: F.transform(
+            "removed",
+            lambda span, n: F.substring(
+                whole,
+                F.when(n == 0, 1).otherwise(F.get("removed", n - 1)["end"] + 1).cast("int"),
+                (span["start"] - F.when(n == 0, 0).otherwise(F.get("removed", n - 1)["end"])).cast("int"),
+            ),
         ),
     )
     tail = F.substring(data, (F.element_at("removed", -1)["end"] + 1).cast("int"), F.octet_length("text"))
-    kept = F.when(F.size("removed") == 0, data).otherwise(
-        F.concat(F.aggregate(inner, F.lit(b""), lambda whole, part: F.concat(whole, part)), tail)
-    )
+    # Joined as hexadecimal text: adding piece after piece would copy all before.
+    joined = F.unhex(F.array_join(F.transform(inner, F.hex), ""))
+    kept = F.when(F.size("removed") == 0, data).otherwise(F.concat(joined, tail))
     return docs.join(spans, "doc_id", "left").withColumn("removed", F.coalesce("removed", none)).select("doc_id", "removed", kept.alias("kept"), F.octet_length("text").alias("n_bytes"))
