@@ -111,7 +111,8 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
-    """What each document loses and keeps when repeated strings of 400 bytes go."""
+    """What each document loses and keeps when repeated strings of 400 bytes go.
+    ``text`` is what remains, with U+FFFD where a cut broke a character."""
     cleaned = remove_repeats(table(spark, tables, "documents"))
     lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return cleaned.select(
@@ -120,6 +121,7 @@ def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
         lost.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
