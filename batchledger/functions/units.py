@@ -12,18 +12,11 @@ BYTES_PER_GIB = float(1024**3)
 SIZE_TYPE = T.DecimalType(38, 2)
 
 
-# Listing sizes are exact to a hundredth of a byte.  Per-batch sums are taken
-# over whole hundredths as 64-bit integers: exact, and far cheaper than
-# 38-digit decimal arithmetic.  A batch would need 92 PB to overflow, and an
-# overflow fails the query rather than wrapping.
+# Listing sizes are exact to a hundredth of a byte.  Sums are taken over whole
+# hundredths, as decimals of 38 digits.
 HUNDREDTHS_PER_BYTE = 100
 
 
-def hundredths(size_bytes: Column) -> Column:
-    """An exact two-decimal byte size as a whole number of hundredths."""
-    return (size_bytes * F.lit(HUNDREDTHS_PER_BYTE)).cast("long")
-
-
 def gib_from_hundredths(total: Column) -> Column:
     """A sum of hundredths of bytes to GiB, 0 when there are none."""
     return F.coalesce(total.cast("double") / F.lit(HUNDREDTHS_PER_BYTE * BYTES_PER_GIB), F.lit(0.0))
