@@ -562,3 +562,21 @@ def archive_verification_job(spark: SparkSession, data_dir: str, as_of: _dt.date
     checks = read_table(spark, data_dir, "archive_checks")
     root = run_folder(spark, "archive_verification")
     return jobs.archive_verification_job(spark, _inv(spark, data_dir), checks, root, as_of, RULES)
+
+
+def image_backlog_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """List the images that lack one of their files in every store, into a fresh folder."""
+    return jobs.image_backlog_job(spark, _inv(spark, data_dir), run_folder(spark, "image_backlog"), as_of, RULES)
+
+
+def batch_history_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Replay all kept listings into each batch's status history, into a fresh folder."""
+    earlier = read_table(spark, data_dir, "listing_history")
+    return jobs.batch_history_job(spark, _inv(spark, data_dir), earlier, run_folder(spark, "batch_history"), as_of, RULES)
+
+
+def archive_cleanup_job(spark: SparkSession, data_dir: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """List the archive copies that another mount makes superfluous, into a fresh folder."""
+    checks = read_table(spark, data_dir, "archive_checks")
+    root = run_folder(spark, "archive_cleanup")
+    return jobs.archive_cleanup_job(spark, _inv(spark, data_dir), checks, root, as_of, RULES)

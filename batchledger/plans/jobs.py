@@ -10,6 +10,10 @@
   added, removed and resized.
 * ``archive_verification_job``: listing, walk and checks -> batches whose every
   file is safely archived.
+* ``image_backlog_job``: listing and walk -> images that lack one of their files.
+* ``batch_history_job``: all kept listings -> the stretches in which each batch
+  kept its status.
+* ``archive_cleanup_job``: walk and checks -> batch copies that can be deleted.
 
 Each job writes only under ``<out_root>/<name>/snapshot_date=<as_of>``, one
 folder per output, replaced whole on rerun.  Intermediate tables with several
@@ -26,7 +30,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchledger.operators import archive, changes, cloud, reconcile, reports, summary, verification
+from batchledger.operators import (
+    archive, changes, cleanup, cloud, history, images, reconcile, reports, summary, verification,
+)
 from batchledger.plans import views
 from batchledger.rules import DEFAULT_AS_OF, Rules
 from batchledger.schemas import DETAIL_TABLES
@@ -170,6 +176,38 @@ def archive_verification_job(
     return _write_result(verified, out_root, "archive_verification", as_of)
 
 
+def image_backlog_job(
+    spark: SparkSession, inv: Inventory, out_root: str, as_of: _dt.date = DEFAULT_AS_OF, rules: Rules = Rules()
+) -> DataFrame:
+    """Write the images that lack a file in every store as ``image_backlog`` and
+    return them.  The written table holds ``raw_on`` as a JSON array."""
+    lacking = materialize(images.image_backlog(inv.listing, inv.sites, inv.entries, inv.locations, rules), "image_backlog")
+    snapshots.write_table(lacking.withColumn("raw_on", F.to_json("raw_on")), out_root, "image_backlog", as_of)
+    return lacking
+
+
+def batch_history_job(
+    spark: SparkSession, inv: Inventory, earlier: DataFrame, out_root: str, as_of: _dt.date = DEFAULT_AS_OF,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Write the status history of every cloud batch as ``batch_history`` and
+    return it."""
+    found = settle(spark, "batch_history", lambda: history.batch_history(inv.listing, earlier, inv.sites, as_of, rules))
+    snapshots.write_table(found, out_root, "batch_history", as_of)
+    return found
+
+
+def archive_cleanup_job(
+    spark: SparkSession, inv: Inventory, checks: DataFrame, out_root: str, as_of: _dt.date = DEFAULT_AS_OF,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Write the batch copies that can be deleted as ``archive_cleanup`` and
+    return them."""
+    found = settle(spark, "archive_cleanup", lambda: cleanup.removable_copies(inv.entries, checks, inv.locations, rules))
+    snapshots.write_table(found, out_root, "archive_cleanup", as_of)
+    return found
+
+
 def _write_result(df: DataFrame, out_root: str, name: str, as_of: _dt.date) -> DataFrame:
     """Compute ``df`` once, write it as a dated table and return its rows."""
     rows = materialize(df, name)
