@@ -14,7 +14,7 @@ from batchledger.llm.filter_audit import audit_filters
 from batchledger.llm.fingerprints import changed_paragraphs, fingerprint, likeness, merkle_tree, with_next
 from batchledger.llm.language import fit_languages, identify_languages
 from batchledger.llm.lines import drop_repeated_lines
-from batchledger.llm.mixing import mix_sources
+from batchledger.llm.mixing import mix_sources, number_places
 from batchledger.llm.quality import fit_quality, score_quality
 from batchledger.llm.repetition import judge_repetition
 from batchledger.llm.sharding import shard_documents
@@ -22,6 +22,8 @@ from batchledger.llm.similarity import link_similar
 from batchledger.llm.substrings import remove_repeats
 from batchledger.llm.urls import judge_urls
 
+TARGET_WEIGHTS = {"src0": 5, "src1": 3}
+
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables, f"{name}.parquet"))
@@ -46,10 +48,14 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """The place of each document in a mix that lifts small sources."""
+def source_mix(
+    spark: SparkSession, tables: str, weights: dict[str | None, int] = TARGET_WEIGHTS, block_chars: int = 10_000
+) -> DataFrame:
+    """The place of each document in a mix of the sources by target weights;
+    sources without one weigh 1."""
     docs = table(spark, tables, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs).select("doc_id", "source", "block", "release", "deadline", "slot", "place")
+    mixed = mix_sources(docs, weights, block_chars).drop("text")
+    return number_places(mixed).select("doc_id", "source", "block", "release", "deadline", "slot", "place")
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -128,7 +134,7 @@ def repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_line_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that an earlier line repeats, exactly
     or but for one word."""
-    return drop_repeated_lines(table(spark, tables, "documents"))
+    return drop_repeated_lines(table(spark, tables, "documents")).select("doc_id", "text")
 
 
 def text_fingerprints(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,8 +6,6 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from fractions import Fraction
-from math import ceil, floor
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ import corpus_pipeline
 from batchledger.llm.decontamination import score_contamination
 from batchledger.llm.language import fit_languages, identify_languages
 from batchledger.llm.lines import drop_repeated_lines
-from batchledger.llm.mixing import mix_sources
+from batchledger.llm.mixing import mix_sources, number_places
 from batchledger.llm.quality import fit_quality, score_quality
 from batchledger.llm.repetition import judge_repetition
 from batchledger.llm.sharding import shard_documents
@@ -68,8 +66,8 @@ def test_shards_are_even_and_slots_gapless(docs, nothing):
 
 
 def test_mix_stays_within_a_block_of_its_weights(docs, nothing):
-    weights = {"s0": 5.0, "s1": 3.0, "s2": 1.0, None: 1.0}
-    rows = mix_sources(docs, weights, block_bytes=500).collect()
+    weights = {"s0": 5, "s1": 3, "absent": 9}
+    rows = mix_sources(docs, weights, block_chars=500).collect()
     assert len(rows) == docs.count()
     assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
     taken = {row["slot"]: row["source"] for row in rows}
@@ -81,18 +79,30 @@ def test_shards_follow_the_mix(spark, docs):
     docs = docs.select("doc_id", "source", "text")
     mixed = materialize(corpus_pipeline.mix(spark, docs, ""), "mixed")
     sharded = corpus_pipeline.shard(spark, mixed, "").orderBy("shard", "slot").collect()
-    wanted = mix_sources(docs).orderBy("slot", "source", "place").collect()
+    wanted = mix_sources(docs).orderBy("slot", "doc_id").collect()
     assert [r["doc_id"] for r in sharded] == [r["doc_id"] for r in wanted]
 
 
 def test_mix_keeps_exact_weights_over_a_long_run(docs):
-    weights = {"s0": 54.54, "s1": 31.7, "s2": 13.7555, None: 0.0045}
-    rows = mix_sources(docs, weights, block_bytes=7).collect()
+    weights = {"s0": 53, "s1": 31, "s2": 13, None: 2}
+    rows = number_places(mix_sources(docs, weights, block_chars=7).drop("text")).orderBy("doc_id").collect()
     assert max(row["slot"] for row in rows) > 10_000
+    texts, before = made_up_texts(), Counter()
     for row in rows:
-        step = sum(map(Fraction, weights.values())) / Fraction(weights[row["source"]])
-        assert (row["release"], row["deadline"]) == (floor(row["block"] * step), ceil((row["block"] + 1) * step))
+        weight = weights[row["source"]]
+        assert row["block"] == before[row["source"]] // 7
+        assert (row["release"], row["deadline"]) == (row["block"] * 99 // weight, -(-(row["block"] + 1) * 99 // weight))
         assert row["release"] <= row["slot"] < row["deadline"]
+        before[row["source"]] += len(texts[row["doc_id"]] or "")
+    assert [r["place"] for r in sorted(rows, key=lambda r: (r["slot"], r["doc_id"]))] == list(range(1, len(rows) + 1))
+
+
+def test_equal_slots_are_ranked_by_id(spark, nothing):
+    rows = [(n, None, "x") for n in range(500)] + [(None, "a", None), (None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    ranked = number_places(mix_sources(docs).drop("text")).where("source = 'x'").orderBy("place").collect()
+    assert [r["doc_id"] for r in ranked] == list(range(500)) and len({r["slot"] for r in ranked}) == 1
+    assert number_places(mix_sources(nothing)).count() == 0
 
 
 def test_url_rules(spark):
