@@ -55,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Put all documents in the order of the source mix: file after file, row
     after row, each source keeps to its target weight."""
     mixed = mix_sources(docs)
-    order = ["slot", "source", "place"]
+    order = ["slot", "doc_id"]
     return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
