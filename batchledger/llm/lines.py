@@ -1,6 +1,6 @@
 """Drop lines that an earlier line of the corpus repeats, exactly or with one
-word added, left out or replaced.  Short lines go for exact repeats alone: one
-word is too much of them for the rest to say the same.
+word added, left out or replaced.  At least three words must stay as they are;
+of shorter lines, one word is too much for the rest to say the same.
 
 Lines within one edit share a variant: each emits its text with every single
 word left out, as hashed keys, and equal keys meet.  A replaced word shows as
@@ -22,7 +22,9 @@ from batchledger.llm.fingerprints import let
 from batchledger.llm.textbytes import _BASE, _INVERSE, Chunk, chunks, mix, powers
 from batchledger.session import materialize
 
-MIN_WORDS = 5
+SAME_WORDS = 3
+# White space beyond ASCII, as Unicode defines it.
+WIDE_SPACES = "\u0085\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 WHOLE, SHORTENED, GAPPED = 0, 1, 2
 
 
@@ -60,12 +62,13 @@ class Lines:
             keys += [mix(self.span(first, first + half) + size), mix(self.span(end - half, end) ^ size)]
         return np.stack(keys, 1)
 
-    def variants(self, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    def variants(self, chosen: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
         """Line index, kind, key and second hash of the whole and of each
-        variant of the chosen lines."""
+        variant of at least ``least`` words of the chosen lines."""
         first, count = self.first[chosen], self.count[chosen]
-        of = np.repeat(np.arange(len(chosen)), count)
-        place = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+        gaps = np.where(count > least, count, 0)
+        of = np.repeat(np.arange(len(chosen)), gaps)
+        place = np.arange(len(of)) - np.repeat(np.cumsum(gaps) - gaps, gaps)
         begin, end, gap = first[of], (first + count)[of], first[of] + place
         step = powers(_BASE, int(count.max(initial=0)) + 1)[place]
         whole = [mix(self.span(first, first + count, k)) for k in (0, 1)]
@@ -115,7 +118,7 @@ def list_variants(asked: DataFrame, least: int) -> DataFrame:
             place = lambda row, line: row.astype(np.int64) << 32 | line
             chosen = np.flatnonzero(np.isin(place(lines.rows, lines.line), place(rows, wanted.flatten().to_numpy())))
             for at in range(0, len(chosen), 2048):
-                index, kinds, keys, checks = lines.variants(chosen[at : at + 2048])
+                index, kinds, keys, checks = lines.variants(chosen[at : at + 2048], least)
                 yield pa.RecordBatch.from_arrays(
                     [
                         chunk.batch.column(0).take(pa.array(lines.rows[index])),
@@ -130,17 +133,18 @@ def list_variants(asked: DataFrame, least: int) -> DataFrame:
     return asked.select("doc_id", "text", "lines").mapInArrow(run, "doc_id long, line int, kind int, key long, check long")
 
 
-def find_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, same_words: int = SAME_WORDS) -> DataFrame:
     """(doc_id, line, edited) of every line to drop; lines count from 0.
 
     A line goes if an equal line, or one within one word's edit, stands earlier
-    in the corpus, by doc_id and line.  Words are split at ASCII white space;
-    lines without a word always stay, and only lines of at least ``min_words``
-    words are matched within an edit.  ``edited`` is true where the first line
+    in the corpus, by doc_id and line.  Words are split at white space of any
+    kind; lines without a word always stay, and an edit must leave at least
+    ``same_words`` words as they are.  ``edited`` is true where the first line
     of its text goes for a near one.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = materialize(list_lines(docs, min_words), "corpus-lines")
+    text = F.translate("text", WIDE_SPACES, " " * len(WIDE_SPACES))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    lines = materialize(list_lines(docs, same_words), "corpus-lines")
     here = F.struct("doc_id", "line")
     firsts = lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "halves")).alias("first"))
     firsts = materialize(firsts.select("whole", "first.*"), "distinct-lines")
@@ -148,7 +152,7 @@ def find_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     halves = firsts.select("doc_id", "line", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("found")).where("found > 1").select("half")
     close = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    variants = materialize(list_variants(docs.join(close, "doc_id"), min_words), "line-variants")
+    variants = materialize(list_variants(docs.join(close, "doc_id"), same_words), "line-variants")
 
     def earliest(kind: int) -> Column:
         return F.min(F.when(F.col("kind") == kind, F.struct("doc_id", "line", "check")))
@@ -178,10 +182,10 @@ def find_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, same_words: int = SAME_WORDS) -> DataFrame:
     """(doc_id, n_lines, n_repeated, n_edited, text) of every document, the
     text without its repeated lines.  A null text stays null, with no lines."""
-    gone = find_repeated_lines(docs, min_words).groupBy("doc_id").agg(
+    gone = find_repeated_lines(docs, same_words).groupBy("doc_id").agg(
         F.collect_set("line").alias("gone"), F.count_if("edited").alias("n_edited")
     )
     lines = F.split("text", "\n")

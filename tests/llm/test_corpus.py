@@ -167,6 +167,8 @@ def test_repeated_lines_go_but_for_the_first(docs, nothing):
     seen: list[list[str]] = []
 
     def near(a: list[str], b: list[str]) -> bool:
+        if max(len(a), len(b)) < 4:
+            return False
         if len(a) == len(b):
             return sum(x != y for x, y in zip(a, b)) <= 1
         short, long = sorted((a, b), key=len)
@@ -176,7 +178,7 @@ def test_repeated_lines_go_but_for_the_first(docs, nothing):
         kept = []
         for line in (text or "").split("\n"):
             words = WORD.findall(line)
-            if not any(words == other or min(len(words), len(other)) >= 5 and near(words, other) for other in seen):
+            if not any(words == other or near(words, other) for other in seen):
                 kept.append(line)
             if words:
                 seen.append(words)
@@ -184,11 +186,18 @@ def test_repeated_lines_go_but_for_the_first(docs, nothing):
     assert drop_repeated_lines(nothing).count() == 0
 
 
-def test_short_lines_go_for_exact_repeats_alone(spark):
-    texts = ["Menu\n\nRead more here\nMenu", "Home\n\n Read  more here\nRead more there", "Menu", "a b c d\na b c d e"]
-    rows = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    kept = {r["doc_id"]: (r["n_repeated"], r["text"]) for r in rows}
-    assert kept == {0: (1, "Menu\n\nRead more here"), 1: (1, "Home\n\nRead more there"), 2: (1, ""), 3: (0, texts[3])}
+def test_three_words_must_stay(spark):
+    cases = [
+        ("Menu\n\nRead more here\nMenu", "Menu\n\nRead more here"),
+        ("Home\n\n Read  more here\nRead more there", "Home\n\nRead more there"),
+        ("Menu", ""),
+        ("a b c d\na b c d e\na b x d\nb c d\nb c", "a b c d\nb c"),
+        ("k l m\nk l m n\nk l", "k l m\nk l"),
+        ("Read\u00a0more\u3000here\n\u2003\nb\x1cc", "\u2003\nb\x1cc"),
+        (None, None),
+    ]
+    docs = spark.createDataFrame([(n, text) for n, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert [r["text"] for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [kept for _, kept in cases]
 
 
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
