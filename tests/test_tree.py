@@ -150,3 +150,11 @@ def test_copy_without_sidecar_is_unknown(spark):
     copies = A.archive_copies(A.folder_stats(unique_entries(entries)))
     side = B.sidecars(spark, [])
     assert [r.format_type for r in A.copy_format_types(copies, side).collect()] == ["unknown"]
+
+
+def test_files_are_not_shuffled_by_mount(spark):
+    """The mounts here have no known size, so the planner would not broadcast them."""
+    entries = B.entries(spark, [("lts_a", "uploads", "MD_2023-07-04/a.ARW", 1), ("gone", "uploads", "MD_2023-07-04/b.ARW", 1)])
+    unique = unique_entries(entries, B.locations(spark))
+    assert {r.location for r in unique.collect()} == {"lts_a"}
+    assert "SortMergeJoin" not in unique._jdf.queryExecution().executedPlan().toString()
