@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchledger.operators.cloud import cloud_batch_key, site_allowlist
@@ -19,17 +19,33 @@ def accepted_lines(listing: DataFrame, rules: Rules, *carried: str) -> DataFrame
     return good.select("stage", "path", "size_bytes", *carried)
 
 
-def listed_stages(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The stages whose listing worked: at least one line of it parses."""
-    return accepted_lines(listing, rules).select("stage").distinct()
+def _containers(stage: str, rules: Rules) -> Column:
+    return F.col("container").isin([name for name, of in rules.containers if of == stage])
+
+
+def listed_stages(listing: DataFrame, rules: Rules = Rules()) -> list[str]:
+    """The stages whose listing worked: at least one line of it parses.
+
+    One such line settles a stage, so reading stops at the first.
+    """
+    stages = dict.fromkeys(stage for _, stage in rules.containers)
+    return [s for s in stages if not accepted_lines(listing.where(_containers(s, rules)), rules).isEmpty()]
 
 
 def last_listing(history: DataFrame, before: _dt.date, rules: Rules = Rules()) -> DataFrame:
     """Of each container, the accepted lines of its latest run before a date
-    that has any."""
-    lines = accepted_lines(history.where(F.col("run_date") < F.lit(before)), rules, "run_date")
-    latest = lines.groupBy("stage").agg(F.max("run_date").alias("run_date"))
-    return lines.join(F.broadcast(latest), ["stage", "run_date"], "left_semi").drop("run_date")
+    that has any.  Other runs are not parsed."""
+    runs = history.where(F.col("run_date") < F.lit(before)).select("run_date").distinct().collect()
+    latest: dict[str, _dt.date] = {}
+    for day in sorted((run["run_date"] for run in runs), reverse=True):
+        if len(latest) == len({stage for _, stage in rules.containers}):
+            break
+        for stage in listed_stages(history.where(F.col("run_date") == F.lit(day)), rules):
+            latest.setdefault(stage, day)
+    wanted = F.lit(False)
+    for stage, day in latest.items():
+        wanted = wanted | (_containers(stage, rules) & (F.col("run_date") == F.lit(day)))
+    return accepted_lines(history.where(wanted), rules)
 
 
 def listing_changes(
@@ -43,26 +59,31 @@ def listing_changes(
     whose listing failed this time has no changes; one that was never listed
     before has all its files added.
     """
-    unlisted = F.lit(None).cast("decimal(38,2)")
-    old = last_listing(history, as_of, rules).select("stage", "path", F.col("size_bytes").alias("old"), unlisted.alias("new"))
-    new = accepted_lines(listing, rules).select("stage", "path", unlisted.alias("old"), F.col("size_bytes").alias("new"))
-    # One shuffle by path serves both listings; a path counts with its largest size.
-    sizes = old.unionByName(new).groupBy("stage", "path").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    size, held = F.lit(None).cast("decimal(38,2)"), F.lit(False)
+    old = last_listing(history, as_of, rules).select("stage", "path", F.col("size_bytes").alias("old"), size.alias("new"), held.alias("archived"))
+    new = accepted_lines(listing, rules).select("stage", "path", size.alias("old"), F.col("size_bytes").alias("new"), held.alias("archived"))
+    files = entries.where(~F.col("is_dir")).select(
+        "stage", F.col("rel_path").alias("path"), size.alias("old"), size.alias("new"), F.lit(True).alias("archived")
+    )
+    # One shuffle by path serves both listings and the archive; a path counts with its largest size.
+    sizes = (
+        old.unionByName(new).unionByName(files)
+        .where(F.col("stage").isin(listed_stages(listing, rules)))
+        .repartition("stage", "path")
+        .groupBy("stage", "path")
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"), F.bool_or("archived").alias("archived"))
+    )
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("resized")
-    changed = (
-        sizes.where(~F.col("old").eqNullSafe(F.col("new")))
-        .join(F.broadcast(listed_stages(listing, rules)), "stage", "left_semi")
-        .select("stage", "path", change.alias("change"), F.col("new").alias("size_bytes"), "old", "new")
+    changed = sizes.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "stage", "path", change.alias("change"), F.col("new").alias("size_bytes"), "old", "new", "archived"
     )
-    allowed = site_allowlist(cloud_batch_key(changed), sites)
-    archived = entries.where(~F.col("is_dir")).select("stage", F.col("rel_path").alias("path"), F.lit(True).alias("held")).distinct()
-    return allowed.join(archived, ["stage", "path"], "left").select(
-        "stage", "batch", "path", "change", F.col("old").alias("old_size_bytes"), F.col("new").alias("new_size_bytes"),
-        F.coalesce("held", F.lit(False)).alias("archived"),
+    return site_allowlist(cloud_batch_key(changed), sites).select(
+        "stage", "batch", "path", "change", F.col("old").alias("old_size_bytes"), F.col("new").alias("new_size_bytes"), "archived"
     )
 
 
 def failed_containers(listing: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """(container, stage) of the known containers without any accepted line."""
-    known = listing.sparkSession.createDataFrame(list(rules.containers), "container string, stage string")
-    return known.join(listed_stages(listing, rules), "stage", "left_anti").select("container", "stage")
+    listed = listed_stages(listing, rules)
+    failed = [(container, stage) for container, stage in rules.containers if stage not in listed]
+    return listing.sparkSession.createDataFrame(failed, "container string, stage string")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from batchledger.operators.changes import failed_containers, listing_changes
+from batchledger.operators.changes import failed_containers, last_listing, listing_changes
 from batchledger.operators.cloud import unexpected_developed_files
 from batchledger.operators.species import species_distribution
 from batchledger.operators.verification import archive_verification
@@ -49,6 +49,14 @@ def test_changes_since_the_last_listing_that_worked(spark):
     assert [tuple(r) for r in failed_containers(now).collect()] == [("field-developed-images", "developed")]
 
 
+def test_only_the_last_listing_that_worked_is_parsed(spark):
+    earlier = history(spark, [(9, "uploads", size("older", "3 B")), (16, "uploads", size("last", "3 B")), (23, "uploads", "failed")])
+    last = last_listing(earlier, TODAY)
+    assert [r.path for r in last.collect()] == [f"{BATCH}/last"]
+    plan = last._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+
+
 def test_intact_copies_may_be_spread(spark):
     listed = B.listing(spark, [
         ("uploads", size("a", "10 B")), ("uploads", size("b", "0.12 KiB")), ("cutouts", size("lost", "1 B")),
