@@ -10,10 +10,22 @@ from batchledger.rules import Rules
 from batchledger.sources.archive import lts_batch_folders
 from batchledger.sources.listing import listing_clean, parse_lines
 
+#: Archive rows for one task of the work by file.
+TASK_ROWS = 200_000
 
-def copy_sizes(entries: DataFrame, checks: DataFrame) -> DataFrame:
+
+def file_tasks(entries: DataFrame, checks: DataFrame) -> int:
+    """Number of tasks for work by file.  It grows with the rows, so that the
+    memory of one task does not."""
+    return max(entries.sparkSession.sparkContext.defaultParallelism, (entries.count() + checks.count()) // TASK_ROWS)
+
+
+def copy_sizes(entries: DataFrame, checks: DataFrame, tasks: int | None = None) -> DataFrame:
     """(stage, location, rel_path, size_bytes) of every archived file: its
-    latest readable check, else the largest size of the walk, else null."""
+    latest readable check, else the largest size of the walk, else null.
+
+    All copies of a file lie in one of ``tasks`` partitions by (stage, rel_path).
+    """
     walked = entries.where(~F.col("is_dir")).select(
         "stage", "location", "rel_path", F.lit(True).alias("walked"), "size_bytes", F.lit(None).cast("timestamp").alias("checked_at")
     )
@@ -23,6 +35,7 @@ def copy_sizes(entries: DataFrame, checks: DataFrame) -> DataFrame:
     latest = F.max(F.when(~F.col("walked"), F.struct("checked_at", "size_bytes")))
     return (
         walked.unionByName(checked)
+        .repartition(tasks or file_tasks(entries, checks), "stage", "rel_path")
         .groupBy("stage", "location", "rel_path")
         .agg(
             F.bool_or("walked").alias("walked"),
@@ -56,24 +69,35 @@ def archive_size_drift(
     copies have another size, then ``azure`` if no listed size agrees within
     its printed precision.  Unknown sizes and absent copies are no difference.
     """
-    ranks = locations.groupBy("location").agg(F.min("location_rank").alias("rank"))
-    folders = lts_batch_folders(entries, rules).select("location", "stage", "batch").distinct()
+    tasks = file_tasks(entries, checks)
+    # The mounts are few.
+    ranks = F.broadcast(locations.groupBy("location").agg(F.min("location_rank").alias("rank")))
     copies = (
-        copy_sizes(entries, checks)
+        copy_sizes(entries, checks, tasks)
         .where(F.col("size_bytes").isNotNull() & F.col("rel_path").contains("/"))
-        .withColumn("batch", first_part("rel_path"))
-        .join(folders, ["location", "stage", "batch"], "left_semi")
         .join(ranks, "location")
     )
     agrees = F.abs(F.col("size_bytes") * 100 - F.col("listed")) <= F.col("slack")
     compared = (
-        copies.join(listed_sizes(listing, rules), ["stage", "rel_path"], "left")
-        .groupBy("stage", "rel_path", "batch", "rank", "location", "size_bytes")
+        copies.join(listed_sizes(listing, rules).repartition(tasks, "stage", "rel_path"), ["stage", "rel_path"], "left")
+        .groupBy("stage", "rel_path", "rank", "location", "size_bytes")
         .agg((~F.bool_or(agrees)).alias("off_cloud"))
     )
     # A file has at most one copy on each mount.
-    files = compared.groupBy("stage", "rel_path", "batch").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "location", "size_bytes", "off_cloud"))).alias("copies")
+    copy = F.struct("rank", "location", "size_bytes", "off_cloud")
+    differing = (
+        compared.groupBy("stage", "rel_path")
+        .agg(F.collect_list(copy).alias("copies"))
+        .where(F.exists("copies", lambda c: c["off_cloud"] | (c["size_bytes"] != F.get("copies", F.lit(0))["size_bytes"])))
+    )
+    # Batch folders are looked up for differing files alone.  Copies outside
+    # them take no part, so the rest is compared again below.
+    folders = lts_batch_folders(entries, rules).select("location", "stage", "batch")
+    files = (
+        differing.select("stage", "rel_path", first_part("rel_path").alias("batch"), F.inline("copies"))
+        .join(folders, ["location", "stage", "batch"], "left_semi")
+        .groupBy("stage", "rel_path", "batch")
+        .agg(F.array_sort(F.collect_list(copy)).alias("copies"))
     )
 
     def others(own: Column) -> Column:

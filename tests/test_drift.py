@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from batchledger.operators import drift
 from batchledger.operators.cloud import cloud_stage_totals, stale_listing_batches
-from batchledger.operators.drift import archive_size_drift
+from batchledger.operators.drift import archive_size_drift, copy_sizes
 from batchledger.operators.summary import capture_calendar
 from batchledger.sources.tables import ARCHIVE_CHECKS, LISTING_HISTORY, OBJECT_LISTING
 from tests import builders as B
@@ -33,6 +34,21 @@ def test_size_drift(spark):
     ]
 
 
+def test_tasks_by_file_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(drift, "TASK_ROWS", 2)
+    files = B.entries(spark, [("lts_a", "uploads", f"MD_2023-07-04/{n}.jpg", n) for n in range(100)])
+    sizes = copy_sizes(files, spark.createDataFrame([], ARCHIVE_CHECKS))
+    assert sizes.rdd.getNumPartitions() == files.count() // 2 and sizes.count() == 100
+
+
+def test_a_copy_outside_batch_folders_is_not_compared(spark):
+    path = "MD_2023-07-04/a.jpg"
+    files = B.entries(spark, [("lts_a", "uploads", path, 1), ("lts_b", "uploads", path, 1), ("lts_c", "uploads", path, 2)])
+    files = files.where("location != 'lts_c' or not is_dir")
+    listed = B.listing(spark, [("uploads", f"{path}; Content Length: 1 B")])
+    assert archive_size_drift(files, spark.createDataFrame([], ARCHIVE_CHECKS), B.locations(spark), listed).count() == 0
+
+
 def test_stale_batches(spark):
     def line(batch, day, size="1 B"):
         return "field-uploads", dt.datetime(2025, 6, day, 23, 59, tzinfo=dt.timezone.utc), f"{batch}/a.jpg; Content Length: {size}"
