@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from batchledger.llm.quality import fit_quality, score_quality
 from batchledger.llm.repetition import judge_repetition
 from batchledger.llm.sharding import shard_documents
 from batchledger.llm.similarity import link_similar
-from batchledger.llm.substrings import remove_repeats
+from batchledger.llm.substrings import LENGTH, SEED, find_repeats, remove_repeats
 from batchledger.llm.urls import judge_urls
-from batchledger.session import materialize
+from batchledger.session import checkpoint_root, materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, slot string, rule string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -162,6 +163,14 @@ def test_repeated_strings_go_whole(docs, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_rank_tables_go_with_their_round(spark, docs):
+    runs = Path(checkpoint_root(spark).removeprefix("file:"), "runs")
+    before = {*runs.glob("string-*")}
+    assert find_repeats(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), LENGTH, SEED).count() > 0
+    left = {*runs.glob("string-*")} - before
+    assert left and all(path.name.startswith("string-stretches-") for path in left)
+
+
 def test_repeated_lines_go_but_for_the_first(docs, nothing):
     rows = {r["doc_id"]: r for r in drop_repeated_lines(docs).collect()}
     seen: list[list[str]] = []
